@@ -34,6 +34,15 @@ TERMS = {
 ESTIMATES = "effect string, effect_key string, estimate double, n bigint"
 
 
+def effect_lookups(effects: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Effect tables as `lookup_each` takes them: by key, with the estimate named for its term."""
+    return {
+        term.key: effects[name].selectExpr(term.key, f"estimate AS {term.column}")
+        for name, term in TERMS.items()
+        if name in effects
+    }
+
+
 @dataclass(frozen=True)
 class BiasModel:
     """The mean `mu` of `n` ratings and, per name in `TERMS`, a table of (key, estimate, n).
@@ -56,11 +65,7 @@ class BiasModel:
         """
         if "week" in self.effects:
             rows = rows.withColumn("week", nearest_week())
-        tables = {
-            term.key: self.effects[name].selectExpr(term.key, f"estimate AS {term.column}")
-            for name, term in TERMS.items()
-            if name in self.effects
-        }
+        tables = effect_lookups(self.effects)
         if movies is not None:
             # The genres travel with the film effect, so the rows are joined by film only once.
             genres = movies.select("item_id", "genres")

@@ -90,8 +90,10 @@ def rmse_by_support(train: DataFrame, test: DataFrame, penalties: Penalties = SH
     return fit.attach(test).groupBy(*exprs(*bands)).agg(*exprs("count(*) AS n", *errors))
 
 
-def calibration(predictions: DataFrame) -> DataFrame:
+def calibration(train: DataFrame, test: DataFrame, penalties: Penalties = SHRUNK) -> DataFrame:
     """Per predicted number of half stars: the mean prediction, the mean rating and the error."""
+    fit = fit_items_and_users(train, penalties)
+    predictions = fit.attach(test).selectExpr("rating", f"{fit.prediction(penalties)} AS pred")
     level = F.expr("CAST(floor(2 * pred + 0.5D + 1e-9) AS int) AS half_stars")
     return predictions.groupBy(level).agg(
         *exprs(

@@ -8,6 +8,7 @@ from halfstar.functions.columns import double, exprs
 from halfstar.functions.films import genre_tags, release_year
 from halfstar.functions.metrics import rmse
 from halfstar.functions.time import utc_year
+from halfstar.models.bias import effect_lookups
 from halfstar.models.fitting import (
     PLAIN,
     SHRUNK,
@@ -42,13 +43,8 @@ def age_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per number of years from release to rating, the mean `b_age` of what all effects leave."""
     fit = fit_items_and_users(ratings, PLAIN, details=_details(movies))
     cells = residual_cells(_with_age(fit.residuals(ratings, PLAIN)), "age")
-    context = fit_week_and_genres(cells)
-    effects = {
-        "week": context["week"].selectExpr("week", "estimate AS b_t"),
-        "genres": context["genres"].selectExpr("genres", "estimate AS b_g"),
-    }
     return (
-        lookup_each(cells, effects)
+        lookup_each(cells, effect_lookups(fit_week_and_genres(cells)))
         .groupBy("age")
         .agg(*exprs("sum(n) AS n", "sum(total - n * (b_t + b_g)) / sum(n) AS b_age"))
     )

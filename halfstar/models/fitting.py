@@ -61,8 +61,8 @@ class ItemFit:
         )
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that the SQL of this fit refers to; null for an unseen key."""
-        return lookup(rows, self.items, "item_id")
+        """The rows whose keys the fit knows, with the columns that its SQL refers to."""
+        return lookup(rows, self.items, "item_id", "inner")
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class ItemUserFit(ItemFit):
         )
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        return lookup_each(rows, {"item_id": self.items, "user_id": self.users})
+        return lookup_each(rows, {"item_id": self.items, "user_id": self.users}, "inner")
 
     def residuals(self, ratings: DataFrame, penalties: Penalties) -> DataFrame:
         """Add `residual`: what the mean and the film and user effects leave of each rating."""

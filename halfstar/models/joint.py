@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.time import nearest_week
-from halfstar.models.bias import TERMS, BiasModel
+from halfstar.models.bias import TERMS, BiasModel, effect_lookups
 from halfstar.models.fitting import SHRUNK, Penalties, fit_items
 from halfstar.operators.joins import lookup, lookup_each
 from halfstar.sources.scratch import materialize, materialize_measured
@@ -80,11 +80,8 @@ def _refit(
     rows: DataFrame, mu: float | None, effects: Mapping[str, DataFrame], name: str, penalty: float
 ) -> DataFrame:
     """The effect `name`, fitted on what the mean and all other `effects` leave."""
-    others = {TERMS[other]: table for other, table in effects.items() if other != name}
-    tables = {
-        term.key: table.selectExpr(term.key, f"estimate AS {term.column}")
-        for term, table in others.items()
-    }
-    residual = " - ".join(["rating", double(mu), *(term.column for term in others)])
+    others = {other: table for other, table in effects.items() if other != name}
+    residual = " - ".join(["rating", double(mu), *(TERMS[other].column for other in others)])
     estimate = f"sum({residual}) / (count(*) + {double(penalty)}) AS estimate"
-    return lookup_each(rows, tables).groupBy(TERMS[name].key).agg(*exprs(estimate, "count(*) AS n"))
+    keys = lookup_each(rows, effect_lookups(others)).groupBy(TERMS[name].key)
+    return keys.agg(*exprs(estimate, "count(*) AS n"))

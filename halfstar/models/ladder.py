@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import double
 from halfstar.functions.metrics import error_summary
 from halfstar.functions.time import nearest_week
-from halfstar.models.bias import BiasModel
+from halfstar.models.bias import BiasModel, effect_lookups
 from halfstar.models.fitting import (
     PLAIN,
     SHRUNK,
@@ -20,6 +20,7 @@ from halfstar.models.fitting import (
     fit_users,
 )
 from halfstar.models.selection import mark_best
+from halfstar.operators.concurrency import concurrently
 from halfstar.operators.joins import lookup_each
 from halfstar.operators.splits import NestedSplit
 
@@ -63,15 +64,10 @@ class Ladder(NamedTuple):
     penalties: Penalties
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add every step's prediction, as `pred_1` to `pred_10`, with each table joined once."""
-        tables = {
-            "item_id": self.fit.items,
-            "user_id": self.fit.users,
-            "week": self.context["week"].selectExpr("week", "estimate AS b_t"),
-            "genres": self.context["genres"].selectExpr("genres", "estimate AS b_g"),
-        }
+        """The rows with a known film and user, with each step's prediction in `pred_<step>`."""
+        known = self.fit.attach(rows).withColumn("week", nearest_week())
         steps = ladder_steps(self.fit, self.penalties)
-        return lookup_each(rows.withColumn("week", nearest_week()), tables).selectExpr(
+        return lookup_each(known, effect_lookups(self.context)).selectExpr(
             *rows.columns, *[f"{step.prediction} AS pred_{i}" for i, step in steps.items()]
         )
 
@@ -90,20 +86,25 @@ def fit_ladder(train: DataFrame, movies: DataFrame, penalties: Penalties = SHRUN
     return Ladder(*fit_four_effects(train, movies, penalties), penalties)
 
 
-def refit_on_dev(ladder: Ladder, dev: DataFrame, penalties: Penalties = SHRUNK) -> BiasModel:
-    """The final model: shrunk film and user effects from all of `dev`, the rest from the ladder.
-
-    The mean and the week and genres effects deliberately stay those of the training rows.
-    """
-    items = replace(fit_items(dev), mu=ladder.fit.mu, n=ladder.fit.n)
-    return fit_users(dev, items, [penalties.item]).model(penalties).with_effects(**ladder.context)
+def refit_on_dev(dev: DataFrame, train: DataFrame, penalties: Penalties = SHRUNK) -> BiasModel:
+    """Shrunk film and user effects from all of `dev`, around the mean of `train`."""
+    mu, n = train.selectExpr("avg(rating)", "count(*)").first()
+    return fit_users(dev, replace(fit_items(dev), mu=mu, n=n), [penalties.item]).model(penalties)
 
 
 def fit_final_model(
     split: NestedSplit, movies: DataFrame, penalties: Penalties = SHRUNK
 ) -> BiasModel:
-    """Fit the final model. It sees no validation row."""
-    return refit_on_dev(fit_ladder(split.train, movies, PLAIN), split.dev, penalties)
+    """The top of the ladder with its film and user effects refitted. It sees no validation row.
+
+    The mean and the week and genres effects deliberately stay those of the training rows.
+    """
+    ladder, refitted = concurrently(
+        movies.sparkSession,
+        lambda: fit_ladder(split.train, movies, PLAIN),
+        lambda: refit_on_dev(split.dev, split.train, penalties),
+    )
+    return refitted.with_effects(**ladder.context)
 
 
 def score(predictions: DataFrame) -> DataFrame:

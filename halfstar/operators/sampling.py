@@ -1,7 +1,7 @@
 """Samples of ratings that depend only on `rating_id` and a seed, not on order or partitioning."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from halfstar.operators.quantiles import exact_quantiles
 
 _DIGEST_LENGTH = 32
+_TICKET_LENGTH = 4
 _DIGESTS = 16**_DIGEST_LENGTH
 _HIGHEST_ID = 2**63 - 1
 
@@ -51,25 +52,51 @@ class _Band(NamedTuple):
         return _Band(*(int(prefix.ljust(_DIGEST_LENGTH, digit), 16) for digit in "0f"))
 
 
+class _Lottery(NamedTuple):
+    """Where a draw gets its digests from."""
+
+    salt: str
+    ticket_column: str | None
+
+    def digest_near(self, prefixes: Sequence[str]) -> str:
+        """SQL for a value that compares with everything between these as the true digest does."""
+        if self.ticket_column is None:
+            return digest(self.salt)
+        tickets = [int(prefix[:_TICKET_LENGTH], 16) for prefix in prefixes]
+        return (
+            f"CASE WHEN {self.ticket_column} > {max(tickets)} THEN '{_AFTER_ALL}'"
+            f" WHEN {self.ticket_column} < {min(tickets)} THEN '{_BEFORE_ALL}'"
+            f" ELSE {digest(self.salt)} END"
+        )
+
+
 def digest(salt: str) -> str:
     """SQL for the hexadecimal MD5 of `salt` and the row's `rating_id`: its lottery number."""
     return f"md5(concat(X'{salt.encode().hex()}', CAST(CAST(rating_id AS string) AS binary)))"
 
 
+def ticket(salt: str) -> str:
+    """SQL for the first two bytes of `digest`, which are cheap to store and settle most rows."""
+    return f"CAST(conv(left({digest(salt)}, {_TICKET_LENGTH}), 16, 10) AS int)"
+
+
 def bernoulli_sample(ratings: DataFrame, chance: float = 0.1, seed: int = 1) -> DataFrame:
     """Keep each row with the given chance, so every group of rows keeps about that share."""
-    tickets = 2**32
-    ticket = F.pmod(F.xxhash64(F.lit(seed), "rating_id"), F.lit(tickets))
-    return ratings.where(ticket < int(chance * tickets))
+    lots = 2**32
+    lot = F.pmod(F.xxhash64(F.lit(seed), "rating_id"), F.lit(lots))
+    return ratings.where(lot < int(chance * lots))
 
 
-def stratified_draw(ratings: DataFrame, share: Fraction, salt: str) -> DataFrame:
+def stratified_draw(
+    ratings: DataFrame, share: Fraction, salt: str, ticket_column: str | None = None
+) -> DataFrame:
     """Add `stratum`, the quartile band of the rating, and `held`, whether the row is drawn.
 
     From each stratum of n rows, exactly the `ceil(share * n)` with the smallest `digest` are
     drawn; ties go to the lower `rating_id`. All ratings must lie on the scale. The rows are
     neither sorted nor shuffled: counting passes find each stratum's last drawn digest, after
-    which `held` is a plain comparison.
+    which `held` is a plain comparison. If `ticket_column` holds the stored `ticket` of this salt,
+    only the rows close to a cutoff are hashed again.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
@@ -77,12 +104,14 @@ def stratified_draw(ratings: DataFrame, share: Fraction, salt: str) -> DataFrame
     stratified = ratings.withColumn("stratum", F.expr(stratum))
     if not sizes:
         return stratified.withColumn("held", F.lit(False))
-    tickets = stratified.selectExpr("stratum", f"{digest(salt)} AS digest", "rating_id")
-    cutoffs = " ".join(
+    lottery = _Lottery(salt, ticket_column)
+    cutoffs = _cutoffs(stratified, lottery, sizes, Fraction(str(share)))
+    own = lottery.digest_near([last_digest for last_digest, _ in cutoffs.values()])
+    last_drawn = " ".join(
         f"WHEN {number} THEN struct('{last_digest}' AS digest, {last_id}L AS rating_id)"
-        for number, (last_digest, last_id) in sorted(_cutoffs(tickets, sizes, share).items())
+        for number, (last_digest, last_id) in sorted(cutoffs.items())
     )
-    held = f"struct({digest(salt)} AS digest, rating_id) <= CASE stratum {cutoffs} END"
+    held = f"struct({own} AS digest, rating_id) <= CASE stratum {last_drawn} END"
     return stratified.withColumn("held", F.expr(held))
 
 
@@ -99,19 +128,21 @@ def _strata(ratings: DataFrame) -> tuple[str, dict[int, int]]:
 
 
 def _cutoffs(
-    tickets: DataFrame, sizes: Mapping[int, int], share: Fraction
+    stratified: DataFrame, lottery: _Lottery, sizes: Mapping[int, int], share: Fraction
 ) -> dict[int, tuple[str, int]]:
     """Per stratum, a (digest, rating_id) that exactly the rows to draw do not exceed."""
     quotas = {stratum: math.ceil(share * n) for stratum, n in sizes.items()}
     bands = {stratum: _likely_band(quotas[stratum], n) for stratum, n in sizes.items()}
     cutoffs = {}
     while bands:
-        found, searched, bands = _prefixes_at_quota(tickets, bands, quotas), bands, {}
+        own = lottery.digest_near([end for band in bands.values() for end in band.prefixes()])
+        digests = stratified.selectExpr("stratum", f"{own} AS digest", "rating_id")
+        found, searched, bands = _prefixes_at_quota(digests, bands, quotas), bands, {}
         for stratum, prefix, n, still_needed in found:
             if still_needed == n and prefix not in (_BEFORE_ALL, _AFTER_ALL):
                 cutoffs[stratum] = (prefix + _AFTER_ALL, _HIGHEST_ID)
             elif len(prefix) == _DIGEST_LENGTH:
-                tied = tickets.where(f"stratum = {stratum} AND digest = '{prefix}'")
+                tied = digests.where(f"stratum = {stratum} AND digest = '{prefix}'")
                 drawn = tied.orderBy("rating_id").limit(still_needed)
                 cutoffs[stratum] = (prefix, drawn.agg(F.max("rating_id")).first()[0])
             else:
@@ -127,7 +158,7 @@ def _likely_band(quota: int, n: int) -> _Band:
 
 
 def _prefixes_at_quota(
-    tickets: DataFrame, bands: Mapping[int, _Band], quotas: Mapping[int, int]
+    digests: DataFrame, bands: Mapping[int, _Band], quotas: Mapping[int, int]
 ) -> list[Row]:
     """Per stratum: the prefix at which the quota fills, its rows, and how many are needed."""
     prefix_cases, quota_cases = [], []
@@ -138,7 +169,7 @@ def _prefixes_at_quota(
             f" WHEN digest < '{first}' THEN '{_BEFORE_ALL}' ELSE left(digest, {len(first)}) END"
         )
         quota_cases.append(f"WHEN {stratum} THEN {quotas[stratum]}L")
-    counts = tickets.groupBy(
+    counts = digests.groupBy(
         "stratum", F.expr(f"CASE stratum {' '.join(prefix_cases)} END AS prefix")
     ).agg(F.count("*").alias("n"))
     through = F.sum("n").over(Window.partitionBy("stratum").orderBy("prefix"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup_each, union_all
-from halfstar.operators.sampling import stratified_draw
+from halfstar.operators.sampling import stratified_draw, ticket
 from halfstar.sources.scratch import materialize
 
 # The share of all ratings kept for final validation, and the share of the rest kept for testing.
@@ -46,6 +46,14 @@ class NestedSplit:
         """The rows of `dev` to fit on."""
         return self._drawn_dev.where("NOT held").drop("held")
 
+    @property
+    def held_out(self) -> DataFrame:
+        """`test` and `dropped` together, which take no shuffle to find.
+
+        Attaching a film and user fit of `train` to them keeps exactly the rows of `test`.
+        """
+        return self._drawn_dev.where("held").drop("held")
+
     @property
     def test(self) -> DataFrame:
         """The rows of `dev` to compare models on."""
@@ -71,20 +79,14 @@ def validation_draw(
     ratings: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED
 ) -> DataFrame:
     """The `stratified_draw` from which the validation rows come."""
-    return stratified_draw(ratings, share, f"{seed}:outer:")
+    return stratified_draw(ratings, share, _salt(seed, "outer"))
 
 
 def holdout_split(
     ratings: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED
 ) -> HoldoutSplit:
     """Hold out `share` of on-scale ratings. A row whose user or film would be unseen goes back."""
-    drawn = validation_draw(ratings, share, seed).drop("stratum")
-    held = _held_rows(drawn)
-    handed_back = held.where("NOT known").drop("known")
-    return HoldoutSplit(
-        dev=drawn.where("NOT held").drop("held").unionByName(handed_back),
-        validation=held.where("known").drop("known"),
-    )
+    return _hand_back_unseen(validation_draw(ratings, share, seed).drop("stratum"))
 
 
 def nested_split(
@@ -95,12 +97,31 @@ def nested_split(
 ) -> NestedSplit:
     """Hold out validation rows, then draw test rows from the rest. Pass only needed columns.
 
-    The draws have different salts. With one salt, the rows handed back by the first draw would
-    have the smallest digests and always be drawn again.
+    The ratings are stored once, with their tickets for both draws. The large sets are cheap
+    filters on that one table, however often a model reads them.
     """
-    outer = holdout_split(ratings, validation_share, seed)
-    drawn = stratified_draw(outer.dev, test_share, f"{seed}:inner:").drop("stratum")
-    return NestedSplit(outer.validation, materialize(drawn))
+    outer, inner = _salt(seed, "outer"), _salt(seed, "inner")
+    stored = materialize(
+        ratings.selectExpr("*", f"{ticket(outer)} AS _outer", f"{ticket(inner)} AS _inner")
+    )
+    drawn = stratified_draw(stored, validation_share, outer, "_outer").drop("stratum", "_outer")
+    holdout = _hand_back_unseen(drawn)
+    drawn = stratified_draw(holdout.dev, test_share, inner, "_inner").drop("stratum", "_inner")
+    return NestedSplit(holdout.validation.drop("_inner"), drawn)
+
+
+def _salt(seed: int, draw: str) -> str:
+    """With one salt for both draws, the rows handed back by the first would always be redrawn."""
+    return f"{seed}:{draw}:"
+
+
+def _hand_back_unseen(drawn: DataFrame) -> HoldoutSplit:
+    held = _held_rows(drawn)
+    handed_back = held.where("NOT known").drop("known")
+    return HoldoutSplit(
+        dev=drawn.where("NOT held").drop("held").unionByName(handed_back),
+        validation=held.where("known").drop("known"),
+    )
 
 
 def _held_rows(drawn: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def run_study(
     ladder = cache(lambda: fit_ladder(rows("train"), movies, penalties))
     leaderboard = stages.result("leaderboard", lambda: ladder().leaderboard(rows("test")))
     if not stages.is_done("model"):
-        final = refit_on_dev(ladder(), rows("train", "test", "dropped"), penalties)
+        refitted = refit_on_dev(rows("train", "test", "dropped"), rows("train"), penalties)
+        final = refitted.with_effects(**ladder().context)
         final.save(stages.path("model"), penalties=penalties, **stages.notes)
     model = BiasModel.load(spark, stages.path("model"))
     validation = stages.result("validation", lambda: score(model.predict(rows("validation"), movies)))

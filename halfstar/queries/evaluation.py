@@ -24,7 +24,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of each of the ten models, with the best one marked."""
     data = Dataset(spark, data_dir)
     split = nested_split(data.usable_ratings)
-    return ladder.fit_ladder(split.train, data.movies).leaderboard(split.test)
+    return ladder.fit_ladder(split.train, data.movies).leaderboard(split.held_out)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating with the plain and the mixed four-effect prediction."""
     data = Dataset(spark, data_dir)
     split = nested_split(data.usable_ratings)
-    predictions = ladder.fit_ladder(split.train, data.movies).predict(split.test)
+    predictions = ladder.fit_ladder(split.train, data.movies).predict(split.held_out)
     return predictions.selectExpr(
         "rating_id",
         "rating",
@@ -108,26 +108,26 @@ def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain and shrunk test errors for rarely and often seen films and users."""
     split = _timeless_split(spark, data_dir)
-    return diagnostics.rmse_by_support(split.train, split.test)
+    return diagnostics.rmse_by_support(split.train, split.held_out)
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the shrunk model's predictions come true on average at each predicted level."""
     split = _timeless_split(spark, data_dir)
-    return diagnostics.calibration(fit_shrunk_model(split.train).predict(split.test))
+    return diagnostics.calibration(split.train, split.held_out)
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals on the test errors, which tell real gains between models from noise."""
     split = _timeless_split(spark, data_dir)
-    return diagnostics.bootstrap_intervals(split.train, split.test)
+    return diagnostics.bootstrap_intervals(split.train, split.held_out)
 
 
 def extended_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether release year, age, genre combination or single genres improve the shrunk model."""
     data = Dataset(spark, data_dir)
     split = nested_split(data.usable_ratings)
-    return extensions.compare_extensions(split.train, split.test, data.movies)
+    return extensions.compare_extensions(split.train, split.held_out, data.movies)
 
 
 def learned_effect_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 COMMON_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -17,7 +19,7 @@ COMMON_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
 }
 

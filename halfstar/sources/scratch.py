@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.files import Location
 
+# These tables hold mostly ids and sums. Delta encoding packs those tighter and faster than a
+# dictionary, which pays only for the columns with few values.
+_PARQUET_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#rating": "true",
+    "parquet.enable.dictionary#genres": "true",
+}
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 
@@ -45,8 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return a scan of the stored result."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    # These tables hold mostly ids and sums, for which a dictionary costs time and saves nothing.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
