@@ -62,10 +62,11 @@ class _Lottery(NamedTuple):
         """SQL for a value that compares with everything between these as the true digest does."""
         if self.ticket_column is None:
             return digest(self.salt)
-        tickets = [int(prefix[:_TICKET_LENGTH], 16) for prefix in prefixes]
+        first = min(prefixes).ljust(_TICKET_LENGTH, "0")[:_TICKET_LENGTH]
+        last = max(prefix.ljust(_TICKET_LENGTH, "f") for prefix in prefixes)[:_TICKET_LENGTH]
         return (
-            f"CASE WHEN {self.ticket_column} > {max(tickets)} THEN '{_AFTER_ALL}'"
-            f" WHEN {self.ticket_column} < {min(tickets)} THEN '{_BEFORE_ALL}'"
+            f"CASE WHEN {self.ticket_column} > {int(last, 16)} THEN '{_AFTER_ALL}'"
+            f" WHEN {self.ticket_column} < {int(first, 16)} THEN '{_BEFORE_ALL}'"
             f" ELSE {digest(self.salt)} END"
         )
 
@@ -140,7 +141,7 @@ def _cutoffs(
         found, searched, bands = _prefixes_at_quota(digests, bands, quotas), bands, {}
         for stratum, prefix, n, still_needed in found:
             if still_needed == n and prefix not in (_BEFORE_ALL, _AFTER_ALL):
-                cutoffs[stratum] = (prefix + _AFTER_ALL, _HIGHEST_ID)
+                cutoffs[stratum] = (prefix.ljust(_DIGEST_LENGTH, "f"), _HIGHEST_ID)
             elif len(prefix) == _DIGEST_LENGTH:
                 tied = digests.where(f"stratum = {stratum} AND digest = '{prefix}'")
                 drawn = tied.orderBy("rating_id").limit(still_needed)

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double, exprs
@@ -58,64 +59,63 @@ def loess(series: DataFrame, x: str, y: str, span: float = 0.75, points: int = 8
     )
 
 
+def _basis(x: str) -> list[str]:
+    """SQL for a constant, a line and a parabola that are orthogonal under a place's weights."""
+    z = f"({x} - place - centre)"
+    return ["1", z, f"({z} * ({z} - lean) - variance)"]
+
+
 def _parabola_at(x: str) -> str:
-    z = f"(({x} - centre) / spread)"
-    return f"(b0 + b1 * {z} + b2 * {z} * {z})"
+    return f"(level + {' + '.join(f'b{k} * {term}' for k, term in enumerate(_basis(x)))})"
 
 
 def _local_parabolas(pairs: DataFrame, places: Sequence[float], neighbours: int) -> DataFrame:
-    """Per place: the parabola `b0`, `b1`, `b2`, and the standard error there for unit noise."""
+    """Per place: its basis, the coefficients `b0` to `b2`, and the fit's error for unit noise.
+
+    In an orthogonal basis each coefficient is a ratio of two sums. Solving the normal equations
+    instead would lose most digits next to an isolated point.
+    """
+    at_row, at_place = _basis("x"), _basis("place")
+    crossed = list(combinations_with_replacement(range(3), 2))
+    keys = ["point", "place", "level", "centre", "variance", "lean"]
+    sums = exprs(
+        *[f"sum(w * {term} * {term}) AS norm{k}" for k, term in enumerate(at_row)],
+        *[f"sum(w * {term} * (y - level)) AS along{k}" for k, term in enumerate(at_row)],
+        *[f"sum(w * w * {at_row[i]} * {at_row[j]}) AS noise{i}{j}" for i, j in crossed],
+    )
+    gains = [f"try_divide({term}, norm{k})" for k, term in enumerate(at_place)]
+    spread = " + ".join(f"{1 + (i < j)} * {gains[i]} * {gains[j]} * noise{i}{j}" for i, j in crossed)
+    return (
+        _neighbourhoods(pairs, places, neighbours)
+        .groupBy(*keys)
+        .agg(*sums)
+        .selectExpr(
+            *keys,
+            *[f"try_divide(along{k}, norm{k}) AS b{k}" for k in range(3)],
+            f"sqrt({spread}) AS unit_error",
+        )
+    )
+
+
+def _neighbourhoods(pairs: DataFrame, places: Sequence[float], neighbours: int) -> DataFrame:
+    """Each place's nearest points with their weights `w`, and the moments that fix its basis."""
     every_place = f"posexplode(array({', '.join(map(double, places))})) AS (point, place)"
     by_distance = (
         Window.partitionBy("point")
         .orderBy("distance")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    neighbourhoods = (
+
+    def mean(term: str) -> Column:
+        return F.expr(f"sum(w * ({term}))").over(by_distance) / F.sum("w").over(by_distance)
+
+    return (
         pairs.selectExpr("x", "y", every_place)
         .withColumn("distance", F.expr("abs(x - place)"))
         .withColumn("reach", F.nth_value("distance", neighbours).over(by_distance))
         .where("distance < reach")
-        # Centring on the neighbours keeps the equations well conditioned inside a gap.
-        .withColumns(
-            {"centre": F.avg("x").over(by_distance), "spread": F.stddev("x").over(by_distance)}
-        )
-        .selectExpr("*", "(x - centre) / spread AS z", "pow(1 - pow(distance / reach, 3), 3) AS w")
-    )
-    moments = neighbourhoods.groupBy("point", "place", "centre", "spread").agg(
-        *exprs(
-            *[f"sum(w{' * z' * k}) AS s{k}" for k in range(5)],
-            *[f"sum(w * y{' * z' * k}) AS t{k}" for k in range(3)],
-            *[f"sum(w * w{' * z' * k}) AS v{k}" for k in range(5)],
-        )
-    )
-    return _solve(moments)
-
-
-def _solve(moments: DataFrame) -> DataFrame:
-    """Solve each row's symmetric 3 x 3 normal equations by cofactors."""
-    cofactors = moments.selectExpr(
-        "*",
-        "s2 * s4 - s3 * s3 AS c00",
-        "s2 * s3 - s1 * s4 AS c01",
-        "s1 * s3 - s2 * s2 AS c02",
-        "s0 * s4 - s2 * s2 AS c11",
-        "s1 * s2 - s0 * s3 AS c12",
-        "s0 * s2 - s1 * s1 AS c22",
-        "(place - centre) / spread AS z",
-    )
-
-    def solution(name: str, right_side: Sequence[str]) -> list[str]:
-        sums = (
-            " + ".join(f"c{min(i, j)}{max(i, j)} * {term}" for j, term in enumerate(right_side))
-            for i in range(3)
-        )
-        determinant = "s0 * c00 + s1 * c01 + s2 * c02"
-        return [f"try_divide({total}, {determinant}) AS {name}{i}" for i, total in enumerate(sums)]
-
-    variance = " + ".join(f"l{i} * l{j} * v{i + j}" for i in range(3) for j in range(3))
-    return cofactors.selectExpr(
-        "*", *solution("b", ["t0", "t1", "t2"]), *solution("l", ["1", "z", "z * z"])
-    ).selectExpr(
-        "point", "place", "centre", "spread", "b0", "b1", "b2", f"sqrt({variance}) AS unit_error"
+        .withColumn("w", F.expr("pow(1 - pow(distance / reach, 3), 3)"))
+        .withColumns({"level": mean("y"), "centre": mean("x - place")})
+        .withColumn("z", F.expr("x - place - centre"))
+        .withColumns({"variance": mean("z * z"), "lean": mean("z * z * z") / mean("z * z")})
     )

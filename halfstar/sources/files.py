@@ -22,13 +22,16 @@ class Location:
 
     def fingerprint(self) -> list[list]:
         """Name, total size and time of last change of everything that this path matches."""
+        matches = self._system.globStatus(self._path)
+        if not matches:
+            raise FileNotFoundError(self._path.toString())
         return [
             [
                 status.getPath().toString(),
                 self._system.getContentSummary(status.getPath()).getLength(),
                 status.getModificationTime(),
             ]
-            for status in self._system.globStatus(self._path) or []
+            for status in matches
         ]
 
     def read_text(self) -> str:
