@@ -1,6 +1,9 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+import contextlib
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
@@ -50,6 +53,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(frame, rows)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """The plan has no cross join, no row-wise Python and no window over a whole table."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*SinglePartition", plan), plan
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
