@@ -36,8 +36,9 @@ def test_users_who_have_seen_the_whole_head_get_the_next_films(spark, monkeypatc
 
 def test_pruned_search_finds_the_best_scores_of_all_blocks(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "BLOCK_FILMS", 16)
-    monkeypatch.setattr(inner_product, "SHARD_USERS", 25)
-    monkeypatch.setattr(kernels, "STEP_SIZE", 100)
+    monkeypatch.setattr(inner_product, "FIRST_BLOCK_FILMS", 9)
+    monkeypatch.setattr(inner_product, "MAX_SHARD_USERS", 25)
+    monkeypatch.setattr(kernels, "USERS_PER_STEP", 6)
     rng = np.random.default_rng(4)
     tastes = rng.normal(0, 1, (60, 3)) * rng.uniform(0, 1, (60, 1))
     traits, biases = rng.normal(0, 0.4, (150, 3)), rng.normal(0, 1, 150)
