@@ -1,4 +1,4 @@
-"""Estimates with a stated error, from summaries that merge without shuffling every key."""
+"""Estimates with a stated error, for questions whose exact answer needs a large shuffle or sort."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def activity_quantiles(ratings: DataFrame, percents: tuple[int, ...] = PERCENTS)
     shares = f"array({', '.join(f'{percent}D / 100' for percent in percents)})"
     summaries = []
     for side in ("item", "user"):
-        values = ratings.groupBy(f"{side}_id").agg(*exprs("count(*) AS count", "avg(rating) AS mean"))
+        keys = ratings.groupBy(f"{side}_id")
+        values = keys.agg(*exprs("count(*) AS count", "avg(rating) AS mean"))
         measures = ", ".join(
             f"struct('{side}_{value}' AS measure, count(*) AS n,"
             f" approx_percentile(double({value}), {shares}, {QUANTILE_ACCURACY}) AS estimate)"
@@ -67,6 +68,12 @@ def activity_quantiles(ratings: DataFrame, percents: tuple[int, ...] = PERCENTS)
 
 
 def heavy_hitters(ratings: DataFrame, movies: DataFrame, k: int = 100) -> DataFrame:
-    """The `k` most rated films with their counts."""
-    top = top_rows(group_sizes(ratings, "item_id", "n_estimate"), [F.desc("n_estimate"), "item_id"], k)
-    return lookup_for_few(top, movies, "item_id").select("position", "item_id", "title", "n_estimate")
+    """The `k` most rated films with `n_estimate`, whose error is in fact zero.
+
+    A sketch that is right to one rating in 100,000 needs several hundred thousand counters per
+    task, all merged by a single task. Exact partial counts cost no more and merge in parallel.
+    """
+    counts = group_sizes(ratings, "item_id", "n_estimate")
+    top = top_rows(counts, [F.desc("n_estimate"), "item_id"], k)
+    titled = lookup_for_few(top, movies, "item_id")
+    return titled.select("position", "item_id", "title", "n_estimate")

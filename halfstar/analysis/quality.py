@@ -33,7 +33,8 @@ def flagged_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.expr("coalesce(genres, '') != '' AS has_genres"),
     )
     failed = F.array(*[F.when(fails, rule) for rule, fails in _single_row_rules().items()])
-    single = lookup(ratings, films, "item_id").select(*ratings.columns, F.explode(failed).alias("rule"))
+    with_film = lookup(ratings, films, "item_id")
+    single = with_film.select(*ratings.columns, F.explode(failed).alias("rule"))
 
     # Only the few rows that share their user and film with another can repeat a whole row.
     shared = materialize(_with_first_of_repeats(ratings, ("user_id", "item_id")))

@@ -35,8 +35,8 @@ def exploration_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_piece = per_film.withColumn("genre", F.explode_outer(genre_pieces()))
     rolled_up = union_all(
         [
-            _labelled(per_time, **{section: F.col(section) for section in times}),
-            _labelled(per_film, all=F.lit("all"), release_year=release_year(), genres=F.col("genres")),
+            _labelled(per_time, all=F.lit("all"), **{section: F.col(section) for section in times}),
+            _labelled(per_film, release_year=release_year(), genres=F.col("genres")),
             _labelled(per_piece, genre=F.col("genre")),
         ]
     )

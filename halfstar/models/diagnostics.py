@@ -28,8 +28,8 @@ def largest_residuals(
     train: DataFrame, test: DataFrame, movies: DataFrame, k: int = 40
 ) -> DataFrame:
     """The `k` test ratings furthest from their film's training mean, with the sign kept."""
-    residuals = fit_items(train).attach(test)
-    residuals = residuals.selectExpr("rating_id", "item_id", "rating - item_sum / item_n AS residual")
+    residual = "rating - item_sum / item_n AS residual"
+    residuals = fit_items(train).attach(test).selectExpr("rating_id", "item_id", residual)
     worst = top_rows(residuals, [comparable(F.abs("residual")).desc(), "rating_id"], k)
     titled = lookup_for_few(worst, movies, "item_id")
     return titled.select("position", "rating_id", "item_id", "title", "residual")
@@ -57,9 +57,7 @@ def item_effect_histogram(ratings: DataFrame, bins: int = 10) -> DataFrame:
 def shrinkage_path(ratings: DataFrame, grid: Sequence[float] = FINE_GRID) -> DataFrame:
     """Per penalty `lam`, the mean and the greatest size of the film effects."""
     fit = fit_items(ratings)
-    sizes = [
-        f"struct({double(lam)} AS lam, abs({fit.item_effect(lam)}) AS size)" for lam in grid
-    ]
+    sizes = [f"struct({double(lam)} AS lam, abs({fit.item_effect(lam)}) AS size)" for lam in grid]
     per_penalty = fit.items.selectExpr(f"inline(array({', '.join(sizes)}))").groupBy("lam")
     return per_penalty.agg(*exprs("avg(size) AS mean_size", "max(size) AS max_size"))
 

@@ -30,12 +30,13 @@ def single_genre_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     fit, context = fit_four_effects(ratings, movies)
     films = fit.items.groupBy("genres").agg(F.count("*").alias("n_items"))
     # A tag's mean is the weighted mean of the effects of the combinations that contain it.
+    b_tag = "sum(n * estimate) / sum(n) AS b_tag"
     return (
         context["genres"]
         .unionByName(films, allowMissingColumns=True)
         .withColumn("genre", F.explode(genre_tags()))
         .groupBy("genre")
-        .agg(*exprs("sum(n) AS n", "sum(n_items) AS n_items", "sum(n * estimate) / sum(n) AS b_tag"))
+        .agg(*exprs("sum(n) AS n", "sum(n_items) AS n_items", b_tag))
     )
 
 

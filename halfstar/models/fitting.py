@@ -177,7 +177,9 @@ def fit_four_effects(
     return fit, fit_week_and_genres(residual_cells(fit.residuals(ratings, PLAIN)))
 
 
-def fit_full_model(ratings: DataFrame, movies: DataFrame, penalties: Penalties = PLAIN) -> BiasModel:
+def fit_full_model(
+    ratings: DataFrame, movies: DataFrame, penalties: Penalties = PLAIN
+) -> BiasModel:
     """The four-effect model. With penalties, it mixes shrunk and plain effects."""
     fit, context = fit_four_effects(ratings, movies, penalties)
     return fit.model(penalties).with_effects(**context)

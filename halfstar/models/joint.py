@@ -5,7 +5,7 @@ plan has the same size in the last cycle as in the first.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from halfstar.functions.time import nearest_week
 from halfstar.models.bias import TERMS, BiasModel, effect_lookups
 from halfstar.models.fitting import SHRUNK, Penalties, fit_items
 from halfstar.operators.joins import lookup, lookup_each
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 
 def backfit(
@@ -24,16 +24,30 @@ def backfit(
     if cycles < 1:
         raise ValueError("backfitting takes at least one cycle")
     with_genres = lookup(ratings, movies.select("item_id", "genres"), "item_id")
-    rows, measured = materialize_measured(
+    stored, measured = materialize_measured(
         with_genres.select("item_id", "user_id", nearest_week().alias("week"), "genres", "rating"),
         mu="avg(rating)",
         n="count(*)",
     )
-    penalty_of = {"item": penalties.item, "user": penalties.user, "week": 0.0, "genres": 0.0}
+    rows = _centred(stored, measured["mu"])
     effects: dict[str, DataFrame] = {}
+
+    def refit(name: str, source: DataFrame, given: Iterable[str], penalty: float) -> None:
+        others = {other: effects[other] for other in given if other in effects}
+        earlier = effects.get(name)
+        effects[name] = materialize(_refit(source, others, name, penalty))
+        discard(earlier)
+
     for _ in range(cycles):
-        for name, penalty in penalty_of.items():
-            effects[name] = materialize(_refit(rows, measured["mu"], effects, name, penalty))
+        refit("item", rows, ("user", "week", "genres"), penalties.item)
+        refit("user", rows, ("item", "week", "genres"), penalties.user)
+        # The week and genres steps share one pass over the ratings.
+        fixed = {name: effects[name] for name in ("item", "user")}
+        cells = materialize(_leftover(rows, fixed, "week", "genres"))
+        refit("week", cells, ("genres",), 0)
+        refit("genres", cells, ("week",), 0)
+        discard(cells)
+    discard(stored)
     return BiasModel(measured["mu"], measured["n"], effects)
 
 
@@ -52,14 +66,15 @@ def fit_jointly(
     # How much of a shift in its residuals a shrunk effect takes up.
     item_uptake, user_uptake = (f"n / (n + {double(penalty)})" for penalty in penalties)
     start = fit_items(ratings)
+    rows = _centred(ratings, start.mu)
     items, last_move, balancing = start.item_effects(penalties.item), math.inf, True
     while True:
         users, of_users = materialize_measured(
-            _refit(ratings, start.mu, {"item": items}, "user", penalties.user),
+            _refit(rows, {"item": items}, "user", penalties.user),
             total="sum(estimate)",
             uptake=f"sum({user_uptake})",
         )
-        refitted = _refit(ratings, start.mu, {"user": users}, "item", penalties.item)
+        refitted = _refit(rows, {"user": users}, "item", penalties.item)
         refitted, of_items = materialize_measured(
             refitted.join(items.selectExpr("item_id", "estimate AS before"), "item_id"),
             move="coalesce(max(abs(estimate - before)), 0)",
@@ -68,6 +83,7 @@ def fit_jointly(
         )
         if of_items["move"] <= tolerance:
             return BiasModel(start.mu, start.n, {"item": items, "user": users})
+        discard(users)
         # Plain alternation always converges, so it takes over if a shift ever fails to help.
         balancing, last_move = balancing and of_items["move"] < last_move, of_items["move"]
         gap = penalties.user * of_users["total"] - penalties.item * of_items["total"]
@@ -76,12 +92,22 @@ def fit_jointly(
         items = refitted.selectExpr("item_id", f"estimate + {shift} AS estimate", "n")
 
 
+def _centred(ratings: DataFrame, mu: float | None) -> DataFrame:
+    """Each rating as a group of one, with a count `n` and a `total` like any larger group."""
+    return ratings.selectExpr("*", "1L AS n", f"rating - {double(mu)} AS total")
+
+
+def _leftover(groups: DataFrame, effects: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """Per `keys`, the count `n` and the `total` that `effects` leave unexplained."""
+    explained = " + ".join(TERMS[name].column for name in effects) or "0"
+    regrouped = lookup_each(groups, effect_lookups(effects)).groupBy(*keys)
+    return regrouped.agg(*exprs("sum(n) AS n", f"sum(total - n * ({explained})) AS total"))
+
+
 def _refit(
-    rows: DataFrame, mu: float | None, effects: Mapping[str, DataFrame], name: str, penalty: float
+    groups: DataFrame, others: Mapping[str, DataFrame], name: str, penalty: float
 ) -> DataFrame:
-    """The effect `name`, fitted on what the mean and all other `effects` leave."""
-    others = {other: table for other, table in effects.items() if other != name}
-    residual = " - ".join(["rating", double(mu), *(TERMS[other].column for other in others)])
-    estimate = f"sum({residual}) / (count(*) + {double(penalty)}) AS estimate"
-    keys = lookup_each(rows, effect_lookups(others)).groupBy(TERMS[name].key)
-    return keys.agg(*exprs(estimate, "count(*) AS n"))
+    """The effect `name`, fitted on what the `others` leave."""
+    key = TERMS[name].key
+    estimate = f"total / (n + {double(penalty)}) AS estimate"
+    return _leftover(groups, others, key).selectExpr(key, estimate, "n")

@@ -1,8 +1,8 @@
 """Cross-validation and backtesting of the shrunk film and user model.
 
 Both cut the ratings into parts and score each part with a model fitted on some of the others. All
-of these models are fitted and scored together, by one aggregation per film and one per user. The
-user effects are never joined back: the squared errors follow from each user's sums.
+of these models are fitted and scored together, in two passes over the ratings. The user effects
+are never joined back: the squared errors follow from each user's sums.
 """
 
 from collections.abc import Sequence
@@ -20,10 +20,11 @@ from halfstar.operators.sampling import digest
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 
-# Each part takes four aggregates per user, and Spark generates no code for over 100 columns.
-PARTS_PER_PASS = 16
+# Each part adds a column to every rating, so a long list of parts is scored in several passes.
+PARTS_PER_PASS = 20
 
 _SCORES = "part int, n_train bigint, n bigint, n_cold bigint, rmse double"
+_SCORED_SUMS = ("n", "n_new_item", "errors", "squares")
 
 
 class _Trial(NamedTuple):
@@ -91,34 +92,11 @@ def _one_pass(
         for t in trials
     ]
     items = materialize(cells.groupBy("item_id").agg(*exprs(*item_effects)))
-
-    # A rating takes part in the trials that fit on it and in the one that scores it.
-    roles = [
-        f"struct({t.part} AS trial, {t.fits} AS fits, b_{t.part} IS NULL AS new_item,"
-        f" rating - {double(t.mu)} - coalesce(b_{t.part}, 0) AS error)"
-        for t in trials
-    ]
-    per_user = (
-        lookup(rows, items, "item_id")
-        .selectExpr("user_id", "part", f"inline(array({', '.join(roles)}))")
-        .where("fits OR part = trial")
-        .groupBy("user_id", "trial")
-        .agg(
-            *exprs(
-                "count_if(fits) AS user_n",
-                "sum(if(fits, error, 0)) AS user_sum",
-                "count_if(NOT fits) AS n",
-                "count_if(new_item) AS n_new_item",
-                "sum(if(fits, NULL, error)) AS errors",
-                "sum(if(fits, NULL, error * error)) AS squares",
-            )
-        )
-    )
+    per_user = _user_sums(lookup(rows, items, "item_id"), trials)
     b_u = f"coalesce(try_divide(user_sum, user_n + {double(penalties.user)}), 0)"
     n_train = " ".join(f"WHEN {t.part} THEN {t.n_train}L" for t in trials)
     return (
-        per_user.where("n > 0")
-        .withColumn("b_u", F.expr(b_u))
+        per_user.withColumn("b_u", F.expr(b_u))
         .groupBy(*exprs("trial AS part", f"CASE trial {n_train} END AS n_train"))
         .agg(
             *exprs(
@@ -128,3 +106,37 @@ def _one_pass(
             )
         )
     )
+
+
+def _user_sums(rows: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
+    """Per trial and user whom it scores, the errors before the user effect, summed on each side."""
+    errors = {t.part: f"rating - {double(t.mu)} - coalesce(b_{t.part}, 0)" for t in trials}
+    own_error = " ".join(f"WHEN {part} THEN {error}" for part, error in errors.items())
+    own_effect = " ".join(f"WHEN {part} THEN b_{part}" for part in errors)
+    per_part = rows.groupBy("user_id", "part").agg(
+        *exprs(
+            "count(*) AS n",
+            f"count_if(CASE part {own_effect} END IS NULL) AS n_new_item",
+            f"sum(pow(CASE part {own_error} END, 2)) AS squares",
+            *[f"sum({error}) AS errors_{part}" for part, error in errors.items()],
+        )
+    )
+    # A part's sums serve the trials that fit on it and the one that scores it. They are copied
+    # for those only after the shuffle, by when even the heaviest user has one row per part.
+    roles = [
+        f"struct({t.part} AS trial, {t.fits} AS fits, errors_{t.part} AS errors)" for t in trials
+    ]
+    return (
+        per_part.repartition("user_id")
+        .selectExpr("*", f"inline(array({', '.join(roles)}))")
+        .where("fits OR part = trial")
+        .groupBy("user_id", "trial")
+        .agg(
+            *exprs(
+                "sum(if(fits, n, 0)) AS user_n",
+                "sum(if(fits, errors, 0)) AS user_sum",
+                *[f"sum(if(fits, NULL, {name})) AS {name}" for name in _SCORED_SUMS],
+            )
+        )
+        .where("n > 0")
+    )

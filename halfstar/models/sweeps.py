@@ -19,13 +19,15 @@ from halfstar.functions.columns import double, exprs
 from halfstar.models.fitting import SHRUNK, ItemFit, Penalties
 from halfstar.models.selection import best_of, mark_best
 from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.skew import cluster_by, hot_keys
 from halfstar.sources.local import local_table
 
 # Each film penalty takes two aggregates, and Spark generates no code for over 100 columns.
 ITEM_PENALTIES_PER_PASS = 44
 
-# With more film penalties than this, a rating is far smaller than its user's partial sums.
-NARROW_PASS = 4
+# With more film penalties than this, shuffling a rating is far cheaper than shuffling its partial
+# sums, so each user's ratings are brought together before they are summed.
+NARROW_PASS = 12
 
 
 def penalty_grid(start: float, stop: float, step: float) -> tuple[float, ...]:
@@ -119,10 +121,10 @@ class PenaltySweep:
 
     def _user_terms(self, penalties: Sequence[float]) -> DataFrame:
         """Per film penalty and `user_n`, the `overlap` and `size` of the user effects."""
-        rows = lookup(self._rows, self._fit.items.select("item_id", "item_n", "item_sum"), "item_id")
+        items = self._fit.items.select("item_id", "item_n", "item_sum")
+        rows = lookup(self._rows, items, "item_id")
         if len(penalties) > NARROW_PASS:
-            # Bring each user's ratings together first. Rebalancing splits up a hot user.
-            rows = rows.hint("rebalance", "user_id")
+            rows = cluster_by(rows, "user_id", hot_keys(self._rows, ["user_id"]))
         errors = [
             f"rating - {self._fit.item_prediction(lam)} AS e{i}" for i, lam in enumerate(penalties)
         ]

@@ -53,5 +53,5 @@ def _with_side(rows: DataFrame, frequencies: DataFrame, value: str, by: str) ->
         .selectExpr(by, "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
     )
     reach = f"{double(WHISKER_REACH)} * (q3 - q1)"
-    side = f"CASE WHEN {value} < q1 - {reach} THEN 'low' WHEN {value} > q3 + {reach} THEN 'high' END"
-    return lookup(rows, quartiles, by).withColumn("side", F.expr(side))
+    low, high = exprs(f"{value} < q1 - {reach}", f"{value} > q3 + {reach}")
+    return lookup(rows, quartiles, by).withColumn("side", F.when(low, "low").when(high, "high"))

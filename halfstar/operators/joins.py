@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
+from halfstar.operators.skew import HotKeys, hot_keys, shuffle_partitions
+
 Keys = str | tuple[str, ...]
 
 # A null id identifies nobody and matches nothing. Any other null key is a value of its own.
@@ -21,9 +23,8 @@ IDENTIFIERS = frozenset({"user_id", "item_id", "rating_id"})
 MEMORY_TO_FILE_RATIO = 16
 HASH_ENTRY_BYTES = 32
 
-# A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.001
-HOT_KEY_SAMPLE = 0.05
+# If a task's part of a shuffled table is no larger, it is hashed and the rows need no sorting.
+MAX_HASH_BYTES = 64 * 2**20
 
 
 def lookup(
@@ -48,7 +49,7 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "l
         else:
             # Where it can, the search for hot keys reads the input and not the earlier joins.
             source = rows if set(keys) <= set(rows.columns) else joined
-            joined = _salted_join(joined, table, keys, how, hot_key_hashes(source, keys))
+            joined = _salted_join(joined, table, keys, how, hot_keys(source, keys))
     return joined
 
 
@@ -74,17 +75,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if _size_of_files(table) <= limit:
         return True
     sizes = [_size_in_memory(f"`{field.name}`", field.dataType) for field in table.schema]
     measured = table.selectExpr(f"sum({HASH_ENTRY_BYTES} + {' + '.join(sizes)})").first()[0]
     return (measured or 0) <= limit * MEMORY_TO_FILE_RATIO
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that look hot in a sample. They steer placement, never results."""
-    hashes = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("h"))
-    return hashes.freqItems(["h"], HOT_SHARE).first()[0]
+def _size_of_files(table: DataFrame) -> int:
+    """The optimizer's figure: the bytes that a scan reads, and an overestimate for a join."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _size_in_memory(value: str, data_type: DataType) -> str:
@@ -97,22 +97,13 @@ def _size_in_memory(value: str, data_type: DataType) -> str:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_hashes: list[int]
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    if not hot_hashes:
-        return _join(rows, table, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Both sides must hash a key as the same type to agree on whether it is hot.
-    typed = [f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
-    is_hot = f"xxhash64({', '.join(typed)}) IN ({', '.join(f'{h}L' for h in hot_hashes)})"
-    # Unlike a hash of the row, the partition id also spreads identical copies; unlike a random
-    # number, it gives a retried task the same salts.
-    salt = F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    salted = _join(
-        rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"], how
-    )
-    return salted.drop("_salt")
+    salted = rows.withColumn("_salt", hot.salt(rows))
+    replicated = table.withColumn("_salt", hot.every_salt())
+    if _size_of_files(table) * MEMORY_TO_FILE_RATIO <= MAX_HASH_BYTES * shuffle_partitions(rows):
+        replicated = replicated.hint("shuffle_hash")
+    return _join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

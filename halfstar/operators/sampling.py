@@ -1,7 +1,7 @@
 """Samples of ratings that depend only on `rating_id` and a seed, not on order or partitioning."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,62 +13,16 @@ from halfstar.functions.columns import double
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from halfstar.operators.quantiles import exact_quantiles
 
-_DIGEST_LENGTH = 32
-_TICKET_LENGTH = 4
-_DIGESTS = 16**_DIGEST_LENGTH
-_HIGHEST_ID = 2**63 - 1
-
-# These sort before and after every hexadecimal digest.
-_BEFORE_ALL = ""
-_AFTER_ALL = "g"
-
 # A search pass counts the rows of at most this many digest prefixes per stratum.
 MAX_PREFIXES = 2**22
 
 # The first pass looks this many standard deviations to each side of the expected cutoff.
 BAND_DEVIATIONS = 6
 
-
-class _Band(NamedTuple):
-    """The digests, as numbers, among which a stratum's cutoff is looked for."""
-
-    first: int
-    last: int
-
-    def prefixes(self) -> tuple[str, str]:
-        """The first and last prefix of the greatest length that stays within `MAX_PREFIXES`."""
-        dropped = 0
-        while (self.last - self.first) // 16**dropped >= MAX_PREFIXES:
-            dropped += 1
-        length = _DIGEST_LENGTH - dropped
-        return f"{self.first:032x}"[:length], f"{self.last:032x}"[:length]
-
-    def narrowed_to(self, prefix: str) -> "_Band":
-        """The band for the next pass, given where this one found the cutoff."""
-        if prefix == _BEFORE_ALL:
-            return _Band(0, self.first)
-        if prefix == _AFTER_ALL:
-            return _Band(self.last, _DIGESTS - 1)
-        return _Band(*(int(prefix.ljust(_DIGEST_LENGTH, digit), 16) for digit in "0f"))
-
-
-class _Lottery(NamedTuple):
-    """Where a draw gets its digests from."""
-
-    salt: str
-    ticket_column: str | None
-
-    def digest_near(self, prefixes: Sequence[str]) -> str:
-        """SQL for a value that compares with everything between these as the true digest does."""
-        if self.ticket_column is None:
-            return digest(self.salt)
-        first = min(prefixes).ljust(_TICKET_LENGTH, "0")[:_TICKET_LENGTH]
-        last = max(prefix.ljust(_TICKET_LENGTH, "f") for prefix in prefixes)[:_TICKET_LENGTH]
-        return (
-            f"CASE WHEN {self.ticket_column} > {int(last, 16)} THEN '{_AFTER_ALL}'"
-            f" WHEN {self.ticket_column} < {int(first, 16)} THEN '{_BEFORE_ALL}'"
-            f" ELSE {digest(self.salt)} END"
-        )
+_DIGEST_LENGTH = 32
+_TICKET_LENGTH = 4
+_LAST_DIGEST = 16**_DIGEST_LENGTH - 1
+_LAST_ID = 2**63 - 1
 
 
 def digest(salt: str) -> str:
@@ -89,7 +43,7 @@ def bernoulli_sample(ratings: DataFrame, chance: float = 0.1, seed: int = 1) ->
 
 
 def stratified_draw(
-    ratings: DataFrame, share: Fraction, salt: str, ticket_column: str | None = None
+    ratings: DataFrame, share: Fraction | float, salt: str, ticket_column: str | None = None
 ) -> DataFrame:
     """Add `stratum`, the quartile band of the rating, and `held`, whether the row is drawn.
 
@@ -107,13 +61,65 @@ def stratified_draw(
         return stratified.withColumn("held", F.lit(False))
     lottery = _Lottery(salt, ticket_column)
     cutoffs = _cutoffs(stratified, lottery, sizes, Fraction(str(share)))
-    own = lottery.digest_near([last_digest for last_digest, _ in cutoffs.values()])
     last_drawn = " ".join(
-        f"WHEN {number} THEN struct('{last_digest}' AS digest, {last_id}L AS rating_id)"
-        for number, (last_digest, last_id) in sorted(cutoffs.items())
+        f"WHEN {number} THEN struct('{cutoff.digest}' AS digest, {cutoff.rating_id}L AS rating_id)"
+        for number, cutoff in sorted(cutoffs.items())
     )
-    held = f"struct({own} AS digest, rating_id) <= CASE stratum {last_drawn} END"
-    return stratified.withColumn("held", F.expr(held))
+    exact = f"struct({digest(salt)} AS digest, rating_id) <= CASE stratum {last_drawn} END"
+    surely = lottery.surely_before(min(cutoffs.values()).digest)
+    possibly = lottery.possibly_up_to(max(cutoffs.values()).digest)
+    return stratified.withColumn("held", F.expr(f"{possibly} AND ({surely} OR {exact})"))
+
+
+class _Cutoff(NamedTuple):
+    """A digest and an id that exactly the rows to draw do not exceed."""
+
+    digest: str
+    rating_id: int = _LAST_ID
+
+
+class _Lottery(NamedTuple):
+    """Cheap SQL tests of a row's digest, which read the stored ticket if there is one."""
+
+    salt: str
+    ticket_column: str | None
+
+    def surely_before(self, limit: str) -> str:
+        return self._compare("<", limit)
+
+    def possibly_up_to(self, limit: str) -> str:
+        return self._compare("<=", limit)
+
+    def _compare(self, operator: str, limit: str) -> str:
+        if self.ticket_column:
+            return f"{self.ticket_column} {operator} {int(limit[:_TICKET_LENGTH], 16)}"
+        return f"{digest(self.salt)} {operator} '{limit}'"
+
+
+class _Band(NamedTuple):
+    """The digests among which a cutoff is looked for, by counting their prefixes of `length`."""
+
+    first: str
+    last: str
+    length: int
+
+    @classmethod
+    def covering(cls, first: int, last: int) -> "_Band":
+        """A band of whole prefixes that are as long as `MAX_PREFIXES` allows."""
+        first, last, length = max(first, 0), min(last, _LAST_DIGEST), _DIGEST_LENGTH
+        while (last - first) // 16 ** (_DIGEST_LENGTH - length) >= MAX_PREFIXES:
+            length -= 1
+        return cls(_pad(f"{first:032x}"[:length], "0"), _pad(f"{last:032x}"[:length], "f"), length)
+
+    @classmethod
+    def likely(cls, quota: int, n: int) -> "_Band":
+        """Digests are uniform, so the last drawn one lies close to `quota / n` of their range."""
+        margin = math.ceil(BAND_DEVIATIONS * (math.sqrt(quota) + 1))
+        return cls.covering(*(_LAST_DIGEST * (quota + side * margin) // n for side in (-1, 1)))
+
+
+def _pad(prefix: str, digit: str) -> str:
+    return prefix.ljust(_DIGEST_LENGTH, digit)
 
 
 def _strata(ratings: DataFrame) -> tuple[str, dict[int, int]]:
@@ -130,50 +136,52 @@ def _strata(ratings: DataFrame) -> tuple[str, dict[int, int]]:
 
 def _cutoffs(
     stratified: DataFrame, lottery: _Lottery, sizes: Mapping[int, int], share: Fraction
-) -> dict[int, tuple[str, int]]:
-    """Per stratum, a (digest, rating_id) that exactly the rows to draw do not exceed."""
+) -> dict[int, _Cutoff]:
+    """Each stratum's cutoff. One pass nearly always finds it; otherwise the band is moved."""
     quotas = {stratum: math.ceil(share * n) for stratum, n in sizes.items()}
-    bands = {stratum: _likely_band(quotas[stratum], n) for stratum, n in sizes.items()}
+    bands = {stratum: _Band.likely(quotas[stratum], n) for stratum, n in sizes.items()}
     cutoffs = {}
     while bands:
-        own = lottery.digest_near([end for band in bands.values() for end in band.prefixes()])
-        digests = stratified.selectExpr("stratum", f"{own} AS digest", "rating_id")
-        found, searched, bands = _prefixes_at_quota(digests, bands, quotas), bands, {}
-        for stratum, prefix, n, still_needed in found:
-            if still_needed == n and prefix not in (_BEFORE_ALL, _AFTER_ALL):
-                cutoffs[stratum] = (prefix.ljust(_DIGEST_LENGTH, "f"), _HIGHEST_ID)
-            elif len(prefix) == _DIGEST_LENGTH:
-                tied = digests.where(f"stratum = {stratum} AND digest = '{prefix}'")
-                drawn = tied.orderBy("rating_id").limit(still_needed)
-                cutoffs[stratum] = (prefix, drawn.agg(F.max("rating_id")).first()[0])
+        found, searched, bands = _prefixes_at_quota(stratified, lottery, bands, quotas), bands, {}
+        for stratum, band in searched.items():
+            at = found.get(stratum)
+            if at is None:
+                bands[stratum] = _Band.covering(int(band.last, 16), _LAST_DIGEST)
+            elif at.prefix is None:
+                bands[stratum] = _Band.covering(0, int(band.first, 16))
+            elif at.still_needed == at.n:
+                cutoffs[stratum] = _Cutoff(_pad(at.prefix, "f"))
+            elif band.length < _DIGEST_LENGTH:
+                bands[stratum] = _Band.covering(*(int(_pad(at.prefix, end), 16) for end in "0f"))
             else:
-                bands[stratum] = searched[stratum].narrowed_to(prefix)
+                tied = f"stratum = {stratum} AND {digest(lottery.salt)} = '{at.prefix}'"
+                drawn = stratified.where(tied).orderBy("rating_id").limit(at.still_needed)
+                cutoffs[stratum] = _Cutoff(at.prefix, drawn.agg(F.max("rating_id")).first()[0])
     return cutoffs
 
 
-def _likely_band(quota: int, n: int) -> _Band:
-    """Digests are uniform, so the last drawn one lies close to `quota / n` of their range."""
-    margin = math.ceil(BAND_DEVIATIONS * (math.sqrt(quota) + 1))
-    first, last = (_DIGESTS * (quota + side * margin) // n for side in (-1, 1))
-    return _Band(min(max(first, 0), _DIGESTS - 1), min(last, _DIGESTS - 1))
-
-
 def _prefixes_at_quota(
-    digests: DataFrame, bands: Mapping[int, _Band], quotas: Mapping[int, int]
-) -> list[Row]:
-    """Per stratum: the prefix at which the quota fills, its rows, and how many are needed."""
-    prefix_cases, quota_cases = [], []
-    for stratum, band in bands.items():
-        first, last = band.prefixes()
-        prefix_cases.append(
-            f"WHEN {stratum} THEN CASE WHEN digest > '{last}{_AFTER_ALL}' THEN '{_AFTER_ALL}'"
-            f" WHEN digest < '{first}' THEN '{_BEFORE_ALL}' ELSE left(digest, {len(first)}) END"
-        )
-        quota_cases.append(f"WHEN {stratum} THEN {quotas[stratum]}L")
-    counts = digests.groupBy(
-        "stratum", F.expr(f"CASE stratum {' '.join(prefix_cases)} END AS prefix")
-    ).agg(F.count("*").alias("n"))
-    through = F.sum("n").over(Window.partitionBy("stratum").orderBy("prefix"))
-    quota = F.expr(f"CASE stratum {' '.join(quota_cases)} END")
+    stratified: DataFrame, lottery: _Lottery, bands: Mapping[int, _Band], quotas: Mapping[int, int]
+) -> dict[int, Row]:
+    """Per stratum: the `prefix` at which the quota fills, its `n` rows and those `still_needed`.
+
+    The prefix is null if the quota fills before the band, and the stratum is absent if after it.
+    """
+    prefix_cases = " ".join(
+        f"WHEN stratum = {stratum} AND digest >= '{band.first}' THEN left(digest, {band.length})"
+        for stratum, band in bands.items()
+    )
+    last_cases = " ".join(f"WHEN {stratum} THEN '{band.last}'" for stratum, band in bands.items())
+    quota_cases = " ".join(f"WHEN {stratum} THEN {quotas[stratum]}L" for stratum in bands)
+    before_all = lottery.surely_before(min(band.first for band in bands.values()))
+    counts = (
+        stratified.where(lottery.possibly_up_to(max(band.last for band in bands.values())))
+        .selectExpr("stratum", f"if({before_all}, '', {digest(lottery.salt)}) AS digest")
+        .where(f"digest <= CASE stratum {last_cases} END")
+        .groupBy("stratum", F.expr(f"CASE {prefix_cases} END AS prefix"))
+        .agg(F.expr("count(*) AS n"))
+    )
+    through = F.sum("n").over(Window.partitionBy("stratum").orderBy(F.asc_nulls_first("prefix")))
+    quota = F.expr(f"CASE stratum {quota_cases} END")
     needed = counts.withColumn("still_needed", quota - through + F.col("n"))
-    return needed.where("still_needed BETWEEN 1 AND n").collect()
+    return {row.stratum: row for row in needed.where("still_needed BETWEEN 1 AND n").collect()}

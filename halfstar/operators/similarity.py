@@ -51,7 +51,8 @@ def item_correlations(ratings: DataFrame, min_common: int = 50) -> DataFrame:
 
     Of a user's ratings of one film, the last stored one counts.
     """
-    latest = ratings.groupBy("user_id", "item_id").agg(F.expr("max_by(rating, rating_id) AS rating"))
+    last_rating = F.max_by("rating", "rating_id").alias("rating")
+    latest = ratings.groupBy("user_id", "item_id").agg(last_rating)
     segments = _segments(materialize(latest), min_common)
     heavy = _heaviest_users(segments, at_most=min_common // 2)
     is_heavy = F.col("user_id").isin(heavy)
@@ -127,7 +128,7 @@ def _heavy_parts(parts: DataFrame, segments: DataFrame, heavy: list[int]) -> Dat
 def _correlations(parts: DataFrame, min_common: int) -> DataFrame:
     """Merge each pair's parts: the spread within them plus the spread between their means."""
     pair = Window.partitionBy("item_id", "other_item_id")
-    offsets = {f"d{axis}": F.col(f"mean_{axis}") - F.min(f"mean_{axis}").over(pair) for axis in "xy"}
+    offsets = {f"d{a}": F.col(f"mean_{a}") - F.min(f"mean_{a}").over(pair) for a in "xy"}
     moments = [
         f"sum({a}{b} + n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n) AS {a}{b}"
         for a, b in ("xx", "yy", "xy")

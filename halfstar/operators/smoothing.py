@@ -84,7 +84,9 @@ def _local_parabolas(pairs: DataFrame, places: Sequence[float], neighbours: int)
         *[f"sum(w * w * {at_row[i]} * {at_row[j]}) AS noise{i}{j}" for i, j in crossed],
     )
     gains = [f"try_divide({term}, norm{k})" for k, term in enumerate(at_place)]
-    spread = " + ".join(f"{1 + (i < j)} * {gains[i]} * {gains[j]} * noise{i}{j}" for i, j in crossed)
+    spread = " + ".join(
+        f"{1 if i == j else 2} * {gains[i]} * {gains[j]} * noise{i}{j}" for i, j in crossed
+    )
     return (
         _neighbourhoods(pairs, places, neighbours)
         .groupBy(*keys)

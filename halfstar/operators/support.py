@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, lookup_each
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 # While peeling, the surviving rows are stored anew once they are down to this share of those read.
 REWRITE_SHARE = 0.5
@@ -26,7 +26,7 @@ def with_group_size(rows: DataFrame, key: str, name: str = "n", at_least: int =
 
 
 def with_support(ratings: DataFrame, min_user_n: int = 1, min_item_n: int = 1) -> DataFrame:
-    """Add `user_n` and `item_n`, both counted over all rows, and keep rows that reach the minima."""
+    """Add `user_n` and `item_n`, counted over all rows, and keep rows that reach the minima."""
     return _supported(ratings, materialize(_support(ratings)), min_user_n, min_item_n)
 
 
@@ -37,20 +37,25 @@ def dense_core(ratings: DataFrame, min_n: int = 10) -> DataFrame:
     off until there is none. A pass stores only the counts. As a removed key never returns, the
     latest counts alone say which rows survive, and the plan does not grow from pass to pass.
     """
-    stored, stored_n, survivors = ratings, None, ratings
+    columns = ratings.columns
+    source = survivors = ratings.select(*columns)
+    source_n = support = None
     while True:
+        earlier = support
         support, measured = materialize_measured(
             _support(survivors),
             n_thin=f"count_if(n < {min_n})",
             n_rows="sum(if(user_id IS NULL, n, 0))",
         )
-        survivors = _supported(stored, support, min_n, min_n)
+        discard(earlier)
+        survivors = _supported(source, support, min_n, min_n)
         if not measured["n_thin"]:
             return survivors
-        stored_n = stored_n or measured["n_rows"]
-        if measured["n_rows"] <= REWRITE_SHARE * stored_n:
-            stored = survivors = materialize(survivors.select(*ratings.columns))
-            stored_n = None
+        source_n = source_n or measured["n_rows"]
+        if measured["n_rows"] <= REWRITE_SHARE * source_n:
+            survivors = materialize(survivors.select(*columns))
+            discard(source)
+            source, source_n = survivors, None
 
 
 def _support(ratings: DataFrame) -> DataFrame:
@@ -59,7 +64,9 @@ def _support(ratings: DataFrame) -> DataFrame:
     return per_key.agg(F.count("*").alias("n"))
 
 
-def _supported(ratings: DataFrame, support: DataFrame, min_user_n: int, min_item_n: int) -> DataFrame:
+def _supported(
+    ratings: DataFrame, support: DataFrame, min_user_n: int, min_item_n: int
+) -> DataFrame:
     users = support.where(f"user_id IS NOT NULL AND n >= {min_user_n}")
     items = support.where(f"item_id IS NOT NULL AND n >= {min_item_n}")
     counts = {

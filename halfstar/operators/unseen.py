@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import Order, top_per_group, top_rows, with_position
+from halfstar.operators.skew import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_measured
 
 HEAD_LENGTH = 512
@@ -63,12 +64,11 @@ def _beyond_head(
     )
     page_starts = f"explode(sequence(1L, depth, {PAGE_LENGTH}L)) AS first"
     page = f"explode(sequence(first, least(first + {PAGE_LENGTH - 1}, depth))) AS place"
-    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     free = (
         taken.groupBy("user_id")
         .agg(F.expr(f"count(*) + {k} AS depth"))
         .selectExpr("user_id", "depth", page_starts)
-        .repartition(tasks, "user_id", "first")
+        .repartition(shuffle_partitions(users), "user_id", "first")
         .selectExpr("user_id", page)
         .join(taken, ["user_id", "place"], "anti")
     )

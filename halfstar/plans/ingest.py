@@ -12,7 +12,7 @@ from halfstar.sources.tables import Table
 
 
 def ingest_ratings(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Store the readable lines at `path` as `ratings` and all others, unchanged, as `quarantine`."""
+    """Store the readable lines at `path` as `ratings`, and the rest unchanged as `quarantine`."""
     lines = raw.read_lines(spark, path)
     Table(spark, f"{output}/quarantine").replace(raw.unreadable_ratings(lines))
     return Table(spark, f"{output}/ratings").replace(raw.parse_ratings(lines))

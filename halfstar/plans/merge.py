@@ -98,7 +98,8 @@ def merge_catalogue(movies: DataFrame, movie_lines: DataFrame, output: str) -> D
         "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'"
         " WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS outcome"
     )
-    merged = old.join(new, "item_id", "full").selectExpr("item_id", "nvl(new, old) AS film", outcome)
+    both = old.join(new, "item_id", "full")
+    merged = both.selectExpr("item_id", "coalesce(new, old) AS film", outcome)
     return table.replace(merged.select("item_id", "film.*", "outcome"))
 
 
@@ -110,4 +111,5 @@ def _candidates(rows: DataFrame, id_column: str, from_feed: bool) -> DataFrame:
 
 def _winners(candidates: DataFrame, pending: bool) -> DataFrame:
     best = F.expr("max(struct(ts, from_feed, source_id, rating)) AS best")
-    return candidates.groupBy(*_PAIR).agg(best).selectExpr(*_PAIR, "best.*", f"{pending} AS pending")
+    winners = candidates.groupBy(*_PAIR).agg(best)
+    return winners.selectExpr(*_PAIR, "best.*", f"{pending} AS pending")

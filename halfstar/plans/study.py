@@ -15,6 +15,7 @@ from halfstar.functions.ratings import on_scale, unusable
 from halfstar.models.bias import BiasModel
 from halfstar.models.fitting import SHRUNK, Penalties
 from halfstar.models.ladder import fit_ladder, refit_on_dev, score
+from halfstar.operators.concurrency import concurrently
 from halfstar.operators.splits import nested_split
 from halfstar.plans.ingest import read_numbered_lines
 from halfstar.sources import raw, schemas
@@ -74,22 +75,30 @@ def run_study(
             return spark.read.schema(schemas.NUMBERED_LINES).parquet(path)
         return read_numbered_lines(spark, path)
 
-    stages.result("quarantine", lambda: raw.unreadable_ratings(lines(ratings_path)))
-    ratings = stages.result("ratings", lambda: raw.identified_ratings(lines(ratings_path)))
-    movies = stages.result("catalogue", lambda: raw.catalogue_edition(lines(movies_path)))
+    def load_ratings() -> DataFrame:
+        stages.result("quarantine", lambda: raw.unreadable_ratings(lines(ratings_path)))
+        return stages.result("ratings", lambda: raw.identified_ratings(lines(ratings_path)))
+
+    def load_catalogue() -> DataFrame:
+        return stages.result("catalogue", lambda: raw.catalogue_edition(lines(movies_path)))
+
+    ratings, movies = concurrently(spark, load_ratings, load_catalogue)
     facts = stages.result("facts", lambda: rating_facts(_with_split(ratings), movies), ["split"])
 
     def rows(*splits: str) -> DataFrame:
         return facts.where(F.col("split").isin(*splits)).select(*ratings.columns)
 
+    def validate() -> DataFrame:
+        saved = BiasModel.load(spark, stages.path("model"))
+        return score(saved.predict(rows("validation"), movies))
+
     ladder = cache(lambda: fit_ladder(rows("train"), movies, penalties))
     leaderboard = stages.result("leaderboard", lambda: ladder().leaderboard(rows("test")))
     if not stages.is_done("model"):
         refitted = refit_on_dev(rows("train", "test", "dropped"), rows("train"), penalties)
         final = refitted.with_effects(**ladder().context)
         final.save(stages.path("model"), penalties=penalties, **stages.notes)
-    model = BiasModel.load(spark, stages.path("model"))
-    validation = stages.result("validation", lambda: score(model.predict(rows("validation"), movies)))
+    validation = stages.result("validation", validate)
 
     return leaderboard.selectExpr("step", "'test' AS scored_on", *validation.columns).unionByName(
         validation.selectExpr(f"{FINAL_STEP} AS step", "'validation' AS scored_on", "*")

@@ -75,7 +75,8 @@ def stored_and_delivered_ratings(spark: SparkSession, data_dir: str) -> DataFram
 def events_with_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ratings whose user and film both occur among the stored ones."""
     data = Dataset(spark, data_dir)
-    known = {key: materialize(data.ratings.select(key).distinct()) for key in ("item_id", "user_id")}
+    keys = "item_id", "user_id"
+    known = {key: materialize(data.ratings.select(key).distinct()) for key in keys}
     return joins.lookup_each(data.rating_feed.drop("received_at"), known, "semi")
 
 

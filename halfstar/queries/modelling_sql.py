@@ -82,7 +82,8 @@ REGULARIZED_MODEL = f"WITH {_SHRUNK} {estimates('shrunk')}"
 
 REFRESHED_MODEL = f"""
 WITH {_SHRUNK}, {EVENTS}, together AS (
-    SELECT user_id, item_id, rating FROM used UNION ALL SELECT user_id, item_id, rating FROM events),
+    SELECT user_id, item_id, rating FROM used
+    UNION ALL SELECT user_id, item_id, rating FROM events),
 {item_user_model("refreshed", "together", 2.5, 5)}
 SELECT effect, effect_key, earlier.estimate AS old_estimate, later.estimate, later.n
 FROM ({estimates("refreshed")}) AS later

@@ -20,7 +20,8 @@ scores AS (
     SELECT ranker, item_id, coalesce(sum(rating - mu) / (count(*) + lam), count(*)) AS score
     FROM train, (SELECT avg(rating) AS mu FROM train), rankers GROUP BY ranker, lam, item_id),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY ranker ORDER BY round(score, 9) DESC, item_id) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY ranker ORDER BY round(score, 9) DESC, item_id) AS place
     FROM scores),
 liked AS (
     SELECT user_id, item_id FROM test WHERE rating >= 4 EXCEPT SELECT user_id, item_id FROM train),

@@ -24,6 +24,11 @@ LOCAL_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

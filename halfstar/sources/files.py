@@ -61,3 +61,7 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove this folder. Only scratch space calls this, on tables that it made itself."""
+        self._system.delete(self._path, True)

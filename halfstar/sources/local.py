@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Build a table through Arrow, so that Spark knows its size and needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -8,10 +8,12 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.session import is_local
 from halfstar.sources.files import Location
 
 # These tables hold mostly ids and sums. Delta encoding packs those tighter and faster than a
@@ -25,6 +27,7 @@ _PARQUET_OPTIONS = {
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file://{tempfile.gettempdir()}"
 
@@ -55,7 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -64,3 +69,10 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     stored = materialize(rows.observe(observation, *measures))
     return stored, observation.get
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Free results of `materialize` that a loop has superseded. Anything else is left alone."""
+    for table in tables:
+        if table in _table_paths:
+            Location(table.sparkSession, _table_paths.pop(table)).remove()

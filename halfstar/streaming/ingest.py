@@ -14,7 +14,7 @@ _FACT = f"event_id bigint, {_RATING}, title string, genres string, week bigint,
 
 
 class RatingFileIngest(StreamingJob):
-    """Appends the readable lines of a stream of raw files to `ratings`, the rest to `quarantine`."""
+    """Appends the readable lines of arriving raw files to `ratings`, the rest to `quarantine`."""
 
     def __init__(self, lines: DataFrame, output: str):
         super().__init__(lines.sparkSession, output)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.session import is_local
 from halfstar.sources.tables import Table
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A cluster may grow after the first start, so its state is split at least this finely.
+MIN_CLUSTER_PARTITIONS = 200
+
 
 class StreamingJob(ABC):
     """A streaming query with its checkpoint and its stored tables in one `output` folder.
@@ -45,7 +49,8 @@ class StreamingJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process a batch `every` interval, such as `1 minute`, or else just what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_defaults(self.spark, STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _session_defaults(self.spark, STATE_SETTINGS | partitions):
             return (
                 self.changes()
                 .writeStream.outputMode(self.output_mode)
@@ -79,6 +84,12 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, {"batch_id": batch_id})
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. Each costs a commit in every batch, and their number can never change."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that are unset for a while. A query copies its session's when it starts."""

@@ -14,6 +14,9 @@ from halfstar.streaming.events import distinct_events
 from halfstar.streaming.job import StreamingJob, append_once
 from halfstar.streaming.totals import RunningTotals
 
+# A stream cannot be searched for hot keys in advance, so every request is kept once per salt.
+JOIN_SALTS = 4
+
 
 def frozen_model(history: DataFrame, path: str) -> BiasModel:
     """The shrunk model of on-scale ratings, fitted on first use, so a restart scores alike."""
@@ -86,8 +89,8 @@ class RequestOutcomes(StreamingJob):
     """Appends to `outcomes` each request's prediction beside every rating that follows in time.
 
     Time is part of the join key, in periods as long as the longest wait. A rating is thus compared
-    only with the requests of its own and the previous period, and a busy pair of user and film is
-    spread over its periods.
+    only with the requests of its own and the previous period. A busy pair of user and film is
+    spread over its periods, and within each over `JOIN_SALTS` tasks.
     """
 
     def __init__(
@@ -115,9 +118,12 @@ class RequestOutcomes(StreamingJob):
             "request_id", *keys, "ts AS asked", f"explode(array({period}, {period} + 1)) AS period"
         )
         dated = self._feed.where(on_scale()).where("ts IS NOT NULL").drop("received_at")
-        events = distinct_events(dated).selectExpr("*", f"{period} AS period")
+        events = distinct_events(dated).selectExpr(
+            "*", f"{period} AS period", f"pmod(hash(event_id), {JOIN_SALTS}) AS salt"
+        )
         return (
-            requests.join(events, [*keys, "period"])
+            requests.withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
+            .join(events, [*keys, "period", "salt"])
             .withColumn("wait_seconds", F.expr("ts - asked"))
             .where(f"wait_seconds BETWEEN 0 AND {self._max_wait}")
         )

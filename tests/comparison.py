@@ -64,7 +64,8 @@ def assert_scalable_plan(frame: DataFrame) -> None:
     """The plan has no cross join, no row-wise Python and no window over a whole table."""
     plan = physical_plan(frame)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
-    assert not re.search(r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*SinglePartition", plan), plan
+    global_window = r"Window .*\n(.*(Sort|WindowGroupLimit) .*\n)*.*SinglePartition"
+    assert not re.search(global_window, plan), plan
 
 
 def _plain(value):

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from halfstar.plans.ingest import ingest_catalogue, ingest_ratings, read_numbered_lines
-from halfstar.sources.scratch import materialize, materialize_measured, shared_folder
+from halfstar.sources.scratch import discard, materialize, materialize_measured, shared_folder
 from halfstar.sources.tables import Table
 from tests.comparison import assert_same_rows
 
@@ -97,6 +98,15 @@ def test_measuring_sees_every_stored_row(spark):
     assert (stored.count(), measured) == (5, {"n": 5, "top": 4})
 
 
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    scratch, kept = materialize(spark.range(1)), Table(spark, str(tmp_path)).replace(spark.range(1))
+    files = [Path(urlparse(file).path) for file in scratch.inputFiles()]
+    assert all(file.exists() for file in files)
+    discard(scratch, kept, None)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
