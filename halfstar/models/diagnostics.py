@@ -57,9 +57,14 @@ def item_effect_histogram(ratings: DataFrame, bins: int = 10) -> DataFrame:
 def shrinkage_path(ratings: DataFrame, grid: Sequence[float] = FINE_GRID) -> DataFrame:
     """Per penalty `lam`, the mean and the greatest size of the film effects."""
     fit = fit_items(ratings)
-    sizes = [f"struct({double(lam)} AS lam, abs({fit.item_effect(lam)}) AS size)" for lam in grid]
-    per_penalty = fit.items.selectExpr(f"inline(array({', '.join(sizes)}))").groupBy("lam")
-    return per_penalty.agg(*exprs("avg(size) AS mean_size", "max(size) AS max_size"))
+    size = f"abs({fit.item_effect(PLAIN.item)})"
+    per_count = fit.items.groupBy("item_n").agg(
+        *exprs("count(*) AS films", f"sum({size}) AS total", f"max({size}) AS largest")
+    )
+    kept = "item_n / (item_n + lam)"
+    sizes = f"sum(total * {kept}) / sum(films) AS mean_size", f"max(largest * {kept}) AS max_size"
+    every_penalty = f"explode(array({', '.join(map(double, grid))})) AS lam"
+    return per_count.selectExpr("*", every_penalty).groupBy("lam").agg(*exprs(*sizes))
 
 
 def shrinkage_comparison(ratings: DataFrame, penalty: float = UNTUNED_ITEM_PENALTY) -> DataFrame:

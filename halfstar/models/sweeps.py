@@ -121,36 +121,33 @@ class PenaltySweep:
 
     def _user_terms(self, penalties: Sequence[float]) -> DataFrame:
         """Per film penalty and `user_n`, the `overlap` and `size` of the user effects."""
-        items = self._fit.items.select("item_id", "item_n", "item_sum")
-        rows = lookup(self._rows, items, "item_id")
+        mu = double(self._fit.mu)
+        items = self._fit.items.selectExpr("item_id", "item_n", f"item_sum - item_n * {mu} AS s")
+        rows = lookup(self._rows, items, "item_id", "inner")
         if len(penalties) > NARROW_PASS:
             rows = cluster_by(rows, "user_id", hot_keys(self._rows, ["user_id"]))
-        errors = [
-            f"rating - {self._fit.item_prediction(lam)} AS e{i}" for i, lam in enumerate(penalties)
-        ]
+        # Projecting all errors first would generate one method too long for the JVM to compile.
+        errors = [f"rating - {mu} - s / (item_n + {double(lam)})" for lam in penalties]
+        per_user = rows.groupBy("user_id").agg(
+            *exprs(
+                "count_if(fits) AS user_n",
+                "count_if(NOT fits) AS test_n",
+                *[f"sum(if(fits, {error}, 0)) AS s{i}" for i, error in enumerate(errors)],
+                *[f"sum(if(fits, 0, {error})) AS t{i}" for i, error in enumerate(errors)],
+            )
+        )
         indices = range(len(penalties))
-        per_user = (
-            rows.selectExpr("user_id", "fits", *errors)
-            .groupBy("user_id")
-            .agg(
-                *exprs(
-                    "count_if(fits) AS user_n",
-                    "count_if(NOT fits) AS test_n",
-                    *[f"sum(if(fits, e{i}, 0)) AS s{i}" for i in indices],
-                    *[f"sum(if(fits, 0, e{i})) AS t{i}" for i in indices],
-                )
+        per_count = per_user.groupBy("user_n").agg(
+            *exprs(
+                *[f"sum(s{i} * t{i}) AS overlap{i}" for i in indices],
+                *[f"sum(test_n * s{i} * s{i}) AS size{i}" for i in indices],
             )
         )
         terms = [
-            f"struct({double(lam)} AS lam, s{i} * t{i} AS overlap, test_n * s{i} * s{i} AS size)"
+            f"struct({double(lam)} AS lam, overlap{i} AS overlap, size{i} AS size)"
             for i, lam in enumerate(penalties)
         ]
-        return (
-            per_user.where("test_n > 0")
-            .selectExpr("user_n", f"inline(array({', '.join(terms)}))")
-            .groupBy("lam", "user_n")
-            .agg(*exprs("sum(overlap) AS overlap", "sum(size) AS size"))
-        )
+        return per_count.selectExpr("user_n", f"inline(array({', '.join(terms)}))")
 
 
 def _change(count: str, penalty: str) -> str:
