@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.ratings import on_scale
 from halfstar.sources import schemas
 
-# A backlog is worked off in micro-batches of at most this much input.
-MAX_BYTES_PER_BATCH = 8 * 2**30
+# A backlog is worked off in batches of bounded size. By default a file stream would silently skip
+# a file that is a week older than the newest one, such as a restored archive.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(8 * 2**30), "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """Follow one table as a stream: its present files first, then any that are added."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**FILE_STREAM_OPTIONS)
         # A file stream rejects the plain path of a single file, but accepts a pattern for it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 

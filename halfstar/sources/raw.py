@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources import schemas
-from halfstar.sources.dataset import MAX_BYTES_PER_BATCH
+from halfstar.sources.dataset import FILE_STREAM_OPTIONS
 from halfstar.sources.scratch import scratch_path
 
 DELIMITER = "::"
@@ -30,8 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the text files in `folder`, as they land there."""
-    reader = spark.readStream.schema(schemas.LINES)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(folder)
+    return spark.readStream.schema(schemas.LINES).options(**FILE_STREAM_OPTIONS).text(folder)
 
 
 def as_text_files(lines: DataFrame) -> str:

@@ -80,7 +80,10 @@ class StreamingJob(ABC):
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch unless the table has it. The rows and the batch id are committed together."""
-    if table.notes().get("batch_id", -1) < batch_id:
+    stored_id = table.notes().get("batch_id", -1)
+    if stored_id > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of its checkpoint, which may have been lost")
+    if stored_id < batch_id:
         table.append(rows, {"batch_id": batch_id})
 
 

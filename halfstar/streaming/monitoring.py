@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.ratings import on_scale
@@ -37,10 +38,14 @@ class ItemEffects(StreamingJob):
     ):
         super().__init__(feed.sparkSession, output)
         self._feed = feed
+        self._history = history
         self._penalty = penalty
         table = self.table("item_totals", "item_id bigint, item_n bigint, item_sum double")
         self._totals = RunningTotals(table, "item_id")
-        self._totals.start_from(item_totals(history))
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._totals.start_from(item_totals(self._history))
+        return super().start(every)
 
     def changes(self) -> DataFrame:
         return distinct_events(self._feed.where(on_scale()).select("event_id", "item_id", "rating"))

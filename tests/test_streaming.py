@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer across batches, redeliveries, crashes and restarts."""
 
+import os
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from halfstar.functions.ratings import unusable
 from halfstar.queries import streams, streams_sql
 from halfstar.sources import raw
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.tables import Table
 from halfstar.streaming import job, totals
 from halfstar.streaming.ingest import FeedFacts, RatingFileIngest
 from halfstar.streaming.trends import WeeklyMeans
@@ -63,10 +65,11 @@ def test_a_crash_between_the_two_tables_loses_and_repeats_no_line(spark, tmp_pat
     ingest = RatingFileIngest(raw.stream_lines(spark, str(landing)), f"{tmp_path}/out")
     assert ingest.catch_up().isEmpty()
 
-    # The same made-up lines, one of them corrupted, arrive in two files.
+    # The same made-up lines, one of them corrupted, arrive in two files. The second is old.
     (landing / "a.txt").write_text("1::2::3::4\nbroken\n")
     ingest.catch_up()
     (landing / "b.txt").write_text("1::2::3::4\nbroken\n")
+    os.utime(landing / "b.txt", (10**9, 10**9))
     with stopping_before_commit("ratings"), pytest.raises(StreamingQueryException):
         ingest.catch_up()
     for _ in range(2):
@@ -74,6 +77,13 @@ def test_a_crash_between_the_two_tables_loses_and_repeats_no_line(spark, tmp_pat
         assert_same_rows(ingest.quarantine.read(), [("broken",)] * 2)
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_job(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    job.append_once(table, spark.range(1), batch_id=3)
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        job.append_once(table, spark.range(1), batch_id=0)
+
+
 def test_a_running_job_keeps_its_state_on_disk_and_leaves_the_session_alone(
     spark, sample_dir, tmp_path
 ):
