@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from halfstar.models import factors
 from halfstar.models.fitting import fit_shrunk_model
+from halfstar.operators.factorization import factorize
 from halfstar.operators.splits import nested_split
 from halfstar.queries import evaluation
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.local import local_table
 from tests.comparison import assert_same_rows
 from tests.datasets import ratings_table
 
@@ -33,7 +35,9 @@ def test_saved_factors_beat_the_effects_alone_on_the_test_set(spark, sample_dir,
     assert_same_rows(lengths, split.train.select("user_id", F.lit(8)).distinct())
 
 
-def test_hot_keys_trained_in_slots_still_recover_planted_tastes(spark, monkeypatch):
+@pytest.mark.parametrize("max_slots", [factors.MAX_SLOTS, 100], ids=["in slots", "by joins"])
+def test_planted_tastes_are_recovered_with_hot_keys(spark, monkeypatch, max_slots):
+    monkeypatch.setattr(factors, "MAX_SLOTS", max_slots)
     monkeypatch.setattr(factors, "MAX_RATINGS_PER_SLOT", 60)
     rng = np.random.default_rng(3)
     stars = 3 + rng.uniform(-1, 1, (300, 2)) @ rng.uniform(-1, 1, (2, 20))
@@ -48,6 +52,19 @@ def test_hot_keys_trained_in_slots_still_recover_planted_tastes(spark, monkeypat
     assert error_ratio(model.predict(ratings.where("rating_id % 7 = 0"))) < 0.4
 
 
+def test_each_film_vector_of_the_join_solver_is_its_ridge_regression(spark):
+    rng = np.random.default_rng(6)
+    residuals = rng.normal(0, 1, (9, 4))
+    cells = [(user, film, float(value)) for (user, film), value in np.ndenumerate(residuals)]
+    rows = local_table(spark, cells, "user_id bigint, item_id bigint, residual double")
+    users, films = (
+        np.array([row.vector for row in sorted(side.collect())])
+        for side in factorize(rows, rank=3, penalty=0.1, iterations=2)
+    )
+    expected = np.linalg.solve(users.T @ users + 9 * 0.1 * np.eye(3), users.T @ residuals)
+    np.testing.assert_allclose(films, expected.T)
+
+
 def test_predictions_on_awkward_data_are_finite(spark, awkward_dir):
     found = evaluation.latent_factor_predictions(spark, awkward_dir).toPandas()
     assert len(found) > 0
