@@ -17,7 +17,11 @@ class Location:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        # Joined in the JVM: a call per name would slow a stream down as its commits pile up.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def fingerprint(self) -> list[list]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import joins, ranking
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, assert_scalable_plan, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,8 @@ def test_positions_and_ranks_equal_those_of_one_global_window(spark, large_scale
     order = [F.desc("n"), "id"]
     expected = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     assert_same_rows(ranking.with_position(rows, order), expected)
+    with pytest.raises(AssertionError):
+        assert_scalable_plan(expected.select("*"))
     expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n"))))
     assert_same_rows(ranking.with_rank(rows, "n", "rank"), expected)
 
