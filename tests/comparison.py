@@ -1,7 +1,5 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
-import contextlib
-import io
 import math
 import re
 from collections.abc import Iterable, Sequence
@@ -55,9 +53,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable_plan(frame: DataFrame) -> None:
