@@ -9,9 +9,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
 
 from halfstar.operators.skew import HotKeys, hot_keys, shuffle_partitions
+from halfstar.sources.sizes import size_in_memory
 
 Keys = str | tuple[str, ...]
 
@@ -21,7 +21,6 @@ IDENTIFIERS = frozenset({"user_id", "item_id", "rating_id"})
 # `spark.sql.autoBroadcastJoinThreshold` is applied to compressed file sizes. Rows that were
 # measured as they will lie in memory may take this many times as much.
 MEMORY_TO_FILE_RATIO = 16
-HASH_ENTRY_BYTES = 32
 
 # If a task's part of a shuffled table is no larger, it is hashed and the rows need no sorting.
 MAX_HASH_BYTES = 64 * 2**20
@@ -32,8 +31,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table`, which has at most one row per key: `on`, or all shared columns.
 
-    `how` is `left`, `inner`, `semi` or `anti`. A large `table` is read once more to measure it,
-    so pass a stored one.
+    `how` is `left`, `inner`, `semi` or `anti`. A `table` that is not a scratch table is computed
+    once more to measure it.
     """
     on = on or tuple(column for column in rows.columns if column in table.columns)
     return lookup_each(rows, {on: table}, how)
@@ -71,29 +70,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Check `table` against the session's broadcast limit: by its files, else by measuring it."""
+    """Check the size that `table` has in memory against the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit <= 0:
-        return False
-    if _size_of_files(table) <= limit:
-        return True
-    sizes = [_size_in_memory(f"`{field.name}`", field.dataType) for field in table.schema]
-    measured = table.selectExpr(f"sum({HASH_ENTRY_BYTES} + {' + '.join(sizes)})").first()[0]
-    return (measured or 0) <= limit * MEMORY_TO_FILE_RATIO
-
-
-def _size_of_files(table: DataFrame) -> int:
-    """The optimizer's figure: the bytes that a scan reads, and an overestimate for a join."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _size_in_memory(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
-        return f"16 + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, ArrayType):
-        element = _size_in_memory("element", data_type.elementType)
-        return f"24 + coalesce(aggregate({value}, 0L, (bytes, element) -> bytes + {element}), 0)"
-    return "8"
+    return limit > 0 and size_in_memory(table) <= limit * MEMORY_TO_FILE_RATIO
 
 
 def _salted_join(
@@ -101,8 +80,9 @@ def _salted_join(
 ) -> DataFrame:
     salted = rows.withColumn("_salt", hot.salt(rows))
     replicated = table.withColumn("_salt", hot.every_salt())
-    if _size_of_files(table) * MEMORY_TO_FILE_RATIO <= MAX_HASH_BYTES * shuffle_partitions(rows):
-        replicated = replicated.hint("shuffle_hash")
+    # Either hint also keeps Spark from broadcasting the table on the strength of its file size.
+    hashable = size_in_memory(table) <= MAX_HASH_BYTES * shuffle_partitions(rows)
+    replicated = replicated.hint("shuffle_hash" if hashable else "merge")
     return _join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,26 +1,31 @@
 """Finding hot keys, and salting their rows so that a shuffle spreads them over many tasks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds this share of a sample, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.001
+# A key is hot if its rows would fill more than this part of an average task. So there are fewer
+# hot keys than `1 / TASK_SHARE` per shuffle partition, however large the data.
+TASK_SHARE = 0.5
 SAMPLE_SHARE = 0.05
 
+# Fewer sampled rows than this say nothing about a key's share.
+MIN_SAMPLED_ROWS = 8
+
 # An iterative fit joins the same rows again and again, and needs to search them only once.
 _found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], "HotKeys"]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """SQL that recognises the hot keys, and the number of salts. It never affects a result."""
+    """SQL for a key's hash, and the salts of each hot hash. It never affects a result."""
 
-    is_hot: str
-    salts: int
+    key_hash: str
+    salts: Mapping[int, int]
 
     def salt(self, rows: DataFrame) -> Column:
         """One of the salts for a row with a hot key, and 0 for any other.
@@ -30,11 +35,18 @@ class HotKeys:
         """
         ids = [column for column in ("user_id", "item_id") if column in rows.columns]
         spread = f"hash({', '.join(['spark_partition_id()', *ids])})"
-        return F.expr(f"if({self.is_hot}, pmod({spread}, {self.salts}), 0)")
+        return F.expr(f"pmod({spread}, {self._count()})")
 
     def every_salt(self) -> Column:
         """One copy of the row for each salt that its key can have."""
-        return F.expr(f"explode(sequence(0, if({self.is_hot}, {self.salts - 1}, 0)))")
+        return F.expr(f"explode(sequence(0, {self._count()} - 1))")
+
+    def _count(self) -> str:
+        count = "1"
+        for salts in sorted(set(self.salts.values())):
+            hashes = ", ".join(f"{value}L" for value, own in self.salts.items() if own == salts)
+            count = f"if({self.key_hash} IN ({hashes}), {salts}, {count})"
+        return count
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -60,8 +72,11 @@ def _search(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     typed = [f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed)})"
     sample = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).selectExpr(f"{key_hash} AS hash")
-    # One task merges the summaries, so there is one per core and not one per piece of input.
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
-    hashes = sample.coalesce(cores).freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
-    return HotKeys(is_hot, shuffle_partitions(rows))
+    shares = math.ceil(shuffle_partitions(rows) / TASK_SHARE)
+    # The rollup's row for the whole sample comes first.
+    counts = sample.rollup("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    counts = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(shares + 1)
+    needed = {value: shares * n / counts[0]["count"] for value, n in counts[1:]}
+    # Powers of two keep the expression short however many keys are hot.
+    salts = {value: 2 ** math.ceil(math.log2(n)) for value, n in needed.items() if n > 1}
+    return HotKeys(key_hash, salts)

@@ -7,6 +7,8 @@ keeps column pruning for later steps and tells the optimizer how large the resul
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.session import is_local
 from halfstar.sources.files import Location
+from halfstar.sources.sizes import record_size, variable_widths
 
 # These tables hold mostly ids and sums. Delta encoding packs those tighter and faster than a
 # dictionary, which pays only for the columns with few values.
@@ -24,10 +27,12 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary#rating": "true",
     "parquet.enable.dictionary#genres": "true",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
+_lock = threading.Lock()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_writers: dict[SparkSession, tuple[int, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +50,7 @@ def scratch_path(spark: SparkSession) -> str:
     """A new path inside this application's own folder, which is removed when Spark exits."""
     shared = shared_folder(spark).rstrip("/")
     key = (spark.sparkContext.applicationId, shared)
-    with _run_folders_lock:
+    with _lock:
         if key not in _run_folders:
             folder = f"{shared}/halfstar-{uuid.uuid4().hex}"
             Location(spark, folder).create_temporary_folder()
@@ -55,24 +60,47 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return a scan of the stored result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[stored] = path
-    return stored
+    return materialize_measured(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the named SQL aggregates in the same pass."""
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    widths = variable_widths(rows)
+    sizes = {f"_bytes_{i}": f"coalesce(sum({width}), 0)" for i, width in enumerate(widths.values())}
+    measures = {**aggregates, **sizes, "_rows": "count(*)"}
     observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    stored = materialize(rows.observe(observation, *measures))
-    return stored, observation.get
+    observed = rows.observe(observation, *[F.expr(f"{v} AS {k}") for k, v in measures.items()])
+    with _freeing_shuffle_files(spark):
+        observed.write.options(**_PARQUET_OPTIONS).parquet(path)
+    found = observation.get
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[stored] = path
+    record_size(path, found["_rows"], dict(zip(widths, map(found.get, sizes), strict=True)))
+    return stored, {name: found[name] for name in aggregates}
 
 
 def discard(*tables: DataFrame | None) -> None:
-    """Free results of `materialize` that a loop has superseded. Anything else is left alone."""
+    """Free results of `materialize` that are no longer needed. Anything else is left alone."""
     for table in tables:
         if table in _table_paths:
             Location(table.sparkSession, _table_paths.pop(table)).remove()
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so Spark may drop them at once."""
+    with _lock:
+        writers, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = writers + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            writers, before = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = writers - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
