@@ -133,7 +133,7 @@ def test_vector_groups_equal_brute_force(spark):
         if a == b or label is None or label != other_label or not x or not y or len(x) != len(y):
             return False
         x, y = np.array(x, float), np.array(y, float)
-        scale = np.linalg.norm(x) * np.linalg.norm(y)
+        scale = math.hypot(*x) * math.hypot(*y)
         return bool(0 < scale < math.inf and x @ y / scale >= 0.98)
 
     cells = Cells(count=12, margin=math.inf, block=16)

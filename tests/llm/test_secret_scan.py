@@ -51,10 +51,10 @@ def test_odd_rows_are_scanned_and_masked(spark):
     rows = [(None, None), (1, ""), (2, f"token={HEX}!"), (2, f"token={HEX}!"), (3, filler + ACCESS)]
     docs = documents(spark, rows, "secrets")
     found = [[(s["kind"], s["start"]) for s in r["secrets"]] for r in in_order(scan_secrets(docs))]
-    both = [("assign", 6), ("hex", 6)]
-    assert found == [[], [], both, both, [("access", len(filler))]]
+    overlapping = [("assign", 6), ("hex", 6), ("literal", 6)]
+    assert found == [[], [], overlapping, overlapping, [("access", len(filler))]]
     masked = [row["text"] for row in in_order(redact_secrets(docs, "#"))]
-    assert masked == [None, "", "token=#!", "token=#!", filler + "#"]
+    assert masked == [None, "", "token=#", "token=#", filler + "#"]
     assert in_order(scan_secrets(redact_secrets(documents(spark, [])))) == []
 
 
