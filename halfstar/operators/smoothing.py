@@ -1,7 +1,6 @@
 """Locally weighted quadratic regression (LOESS; Cleveland and Devlin, 1988) through a series."""
 
 import math
-from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -22,16 +21,13 @@ BAND_ERRORS = 1.96
 # With fewer neighbours, ties at the edge could leave too few points to smooth a parabola through.
 MIN_NEIGHBOURS = 6
 
-# Up to this many points, each has its own local fit for its residual. In a longer series, runs of
-# adjacent points share the parabola of their first, which keeps the work linear in the series.
-MAX_ANCHORS = 1024
-
 
 def loess(series: DataFrame, x: str, y: str, span: float = 0.75, points: int = 80) -> DataFrame:
     """The curve `fit` and its 95% band at evenly spaced `points`; no rows for too short a series.
 
     `series` is an aggregate with one row per `x`, such as weekly means. At each place, the nearest
-    `span` of its rows are weighed by the tricube of their distance.
+    `span` of its rows are weighed by the tricube of their distance. The band rests on the residual
+    of every row under a fit of its own, so the work grows with the square of the series' length.
     """
     if not 0 < span <= 1:
         raise ValueError(f"span must be above 0 and at most 1, not {span}")
@@ -43,12 +39,14 @@ def loess(series: DataFrame, x: str, y: str, span: float = 0.75, points: int = 8
     if neighbours < MIN_NEIGHBOURS:
         return local_table(series.sparkSession, [], CURVE)
 
-    stride = math.ceil(extent["m"] / MAX_ANCHORS)
-    anchors = sorted(row.x for row in pairs.where(f"(position - 1) % {stride} = 0").collect())
-    grid = np.linspace(extent["low"], extent["high"], points).tolist()
-    parabolas = materialize(_local_parabolas(pairs, grid + anchors, neighbours))
+    grid = enumerate(np.linspace(extent["low"], extent["high"], points).tolist())
+    anchored = pairs.selectExpr("x", "y", f"int({points} + position - 1) AS point")
+    places = local_table(series.sparkSession, grid, "point int, place double")
+    places = places.union(anchored.select("point", "x"))
+    every_point = f"explode(sequence(0, {points + extent['m'] - 1})) AS point"
+    around = lookup(pairs.selectExpr("x", "y", every_point), places, "point")
+    parabolas = materialize(_local_parabolas(around, neighbours))
 
-    anchored = pairs.selectExpr("x", "y", f"{points} + (position - 1) div {stride} AS point")
     residual = f"y - {_parabola_at('x')}"
     noise = lookup(anchored, parabolas, "point").selectExpr(f"sqrt(avg(pow({residual}, 2)))")
     margin = f"{double(BAND_ERRORS)} * {double(noise.first()[0])} * unit_error"
@@ -69,7 +67,7 @@ def _parabola_at(x: str) -> str:
     return f"(level + {' + '.join(f'b{k} * {term}' for k, term in enumerate(_basis(x)))})"
 
 
-def _local_parabolas(pairs: DataFrame, places: Sequence[float], neighbours: int) -> DataFrame:
+def _local_parabolas(around: DataFrame, neighbours: int) -> DataFrame:
     """Per place: its basis, the coefficients `b0` to `b2`, and the fit's error for unit noise.
 
     In an orthogonal basis each coefficient is a ratio of two sums. Solving the normal equations
@@ -88,7 +86,7 @@ def _local_parabolas(pairs: DataFrame, places: Sequence[float], neighbours: int)
         f"{1 if i == j else 2} * {gains[i]} * {gains[j]} * noise{i}{j}" for i, j in crossed
     )
     return (
-        _neighbourhoods(pairs, places, neighbours)
+        _neighbourhoods(around, neighbours)
         .groupBy(*keys)
         .agg(*sums)
         .selectExpr(
@@ -99,9 +97,8 @@ def _local_parabolas(pairs: DataFrame, places: Sequence[float], neighbours: int)
     )
 
 
-def _neighbourhoods(pairs: DataFrame, places: Sequence[float], neighbours: int) -> DataFrame:
+def _neighbourhoods(around: DataFrame, neighbours: int) -> DataFrame:
     """Each place's nearest points with their weights `w`, and the moments that fix its basis."""
-    every_place = f"posexplode(array({', '.join(map(double, places))})) AS (point, place)"
     by_distance = (
         Window.partitionBy("point")
         .orderBy("distance")
@@ -112,8 +109,7 @@ def _neighbourhoods(pairs: DataFrame, places: Sequence[float], neighbours: int)
         return F.expr(f"sum(w * ({term}))").over(by_distance) / F.sum("w").over(by_distance)
 
     return (
-        pairs.selectExpr("x", "y", every_place)
-        .withColumn("distance", F.expr("abs(x - place)"))
+        around.withColumn("distance", F.expr("abs(x - place)"))
         .withColumn("reach", F.nth_value("distance", neighbours).over(by_distance))
         .where("distance < reach")
         .withColumn("w", F.expr("pow(1 - pow(distance / reach, 3), 3)"))

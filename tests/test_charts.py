@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pytest
 
+from halfstar.functions.time import WEEK
 from halfstar.operators import smoothing
 from halfstar.operators.boxplot import boxplot, outliers
 from halfstar.operators.histogram import histogram
 from halfstar.queries import charts, exploration
 from halfstar.sources.local import local_table
+from tests import datasets
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -60,15 +62,18 @@ def curve(spark, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.array(sorted(rows_of(smoothing.loess(series, "t", "v"))))
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_the_weekly_trend_equals_brute_force(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def assert_trend_equals_brute_force(spark, data_dir: str) -> None:
     weeks = exploration.weekly_mean_rating(spark, data_dir).where("week >= 365 * 86400")
     x, _, y = np.array(rows_of(weeks)).T
     found = sorted(rows_of(charts.weekly_trend_smooth(spark, data_dir)))
     np.testing.assert_allclose(found, brute_force_curve(x, y), rtol=1e-7)
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_the_weekly_trend_equals_brute_force(spark, request, data):
+    assert_trend_equals_brute_force(spark, request.getfixturevalue(data))
+
+
 def test_the_shortest_series_on_a_parabola_is_reproduced_and_a_shorter_gives_no_curve(spark):
     x = np.arange(8.0)
     _, grid, *fit_and_band = curve(spark, x, 2 * x * x - x).T
@@ -76,11 +81,8 @@ def test_the_shortest_series_on_a_parabola_is_reproduced_and_a_shorter_gives_no_
     assert len(curve(spark, x[:7], x[:7])) == 0
 
 
-def test_shared_parabolas_leave_the_fit_exact_and_the_band_close(spark, monkeypatch):
-    monkeypatch.setattr(smoothing, "MAX_ANCHORS", 100)
-    rng = np.random.default_rng(2)
-    x = np.cumsum(rng.uniform(1, 5, 400))
-    y = np.sin(x / 300) + rng.normal(0, 0.1, 400)
-    found, expected = curve(spark, x, y), brute_force_curve(x, y)
-    np.testing.assert_allclose(found[:, 2], expected[:, 2], atol=1e-10)
-    np.testing.assert_allclose(np.diff(found[:, 3:]), np.diff(expected[:, 3:]), rtol=0.005)
+def test_a_long_series_with_a_stray_timestamp_equals_brute_force(spark, tmp_path):
+    times = [datasets.NEW_YEAR_2009 - WEEK * i for i in range(1025)] + [9_999_999_999]
+    stars = np.random.default_rng(2).integers(1, 11, len(times)) / 2
+    ratings = [(i, 1, 1, stars[i], ts) for i, ts in enumerate(times)]
+    assert_trend_equals_brute_force(spark, datasets.write(tmp_path, ratings=ratings))
