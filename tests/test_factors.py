@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.models import factors
 from halfstar.models.fitting import fit_shrunk_model
 from halfstar.operators.factorization import factorize
+from halfstar.operators.skew import hot_keys
 from halfstar.operators.splits import nested_split
 from halfstar.queries import evaluation
 from halfstar.sources.dataset import Dataset
@@ -35,10 +36,7 @@ def test_saved_factors_beat_the_effects_alone_on_the_test_set(spark, sample_dir,
     assert_same_rows(lengths, split.train.select("user_id", F.lit(8)).distinct())
 
 
-@pytest.mark.parametrize("max_slots", [factors.MAX_SLOTS, 100], ids=["in slots", "by joins"])
-def test_planted_tastes_are_recovered_with_hot_keys(spark, monkeypatch, max_slots):
-    monkeypatch.setattr(factors, "MAX_SLOTS", max_slots)
-    monkeypatch.setattr(factors, "MAX_RATINGS_PER_SLOT", 60)
+def test_planted_tastes_are_recovered(spark):
     rng = np.random.default_rng(3)
     stars = 3 + rng.uniform(-1, 1, (300, 2)) @ rng.uniform(-1, 1, (2, 20))
     rows = [
@@ -52,17 +50,24 @@ def test_planted_tastes_are_recovered_with_hot_keys(spark, monkeypatch, max_slot
     assert error_ratio(model.predict(ratings.where("rating_id % 7 = 0"))) < 0.4
 
 
-def test_each_film_vector_of_the_join_solver_is_its_ridge_regression(spark):
+def test_each_film_vector_is_its_ridge_regression_even_for_a_salted_hit(spark, large_scale):
     rng = np.random.default_rng(6)
-    residuals = rng.normal(0, 1, (9, 4))
-    cells = [(user, film, float(value)) for (user, film), value in np.ndenumerate(residuals)]
+    raters = [np.arange(1500), *(rng.choice(1500, 60, replace=False) for _ in range(30))]
+    residuals = [rng.normal(0, 1, len(own)) for own in raters]
+    cells = [
+        (int(user), film, float(value))
+        for film, own in enumerate(raters)
+        for user, value in zip(own, residuals[film], strict=True)
+    ]
     rows = local_table(spark, cells, "user_id bigint, item_id bigint, residual double")
+    assert hot_keys(rows, ["item_id"]).salts
     users, films = (
         np.array([row.vector for row in sorted(side.collect())])
         for side in factorize(rows, rank=3, penalty=0.1, iterations=2)
     )
-    expected = np.linalg.solve(users.T @ users + 9 * 0.1 * np.eye(3), users.T @ residuals)
-    np.testing.assert_allclose(films, expected.T)
+    for vector, own, targets in zip(films, raters, residuals, strict=True):
+        equations = users[own].T @ users[own] + len(own) * 0.1 * np.eye(3)
+        np.testing.assert_allclose(vector, np.linalg.solve(equations, users[own].T @ targets))
 
 
 def test_predictions_on_awkward_data_are_finite(spark, awkward_dir):
