@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,6 @@ from halfstar.sources.local import local_table
 # The steps of the ladder that get a bootstrap interval.
 BOOTSTRAPPED_STEPS = (1, 2, 3, 7, 8)
 
-# A row is drawn more often than this in fewer than one of a billion resamples.
-_MOST_COPIES = 12
-
 
 def largest_residuals(
     train: DataFrame, test: DataFrame, movies: DataFrame, k: int = 40
@@ -159,5 +156,7 @@ def bootstrap_intervals(
 
 def _poisson_draw(ticket: str, tickets: int) -> str:
     """SQL that turns a uniform whole number below `tickets` into a Poisson count with mean 1."""
-    chances = accumulate(math.exp(-1) / math.factorial(k) for k in range(_MOST_COPIES))
-    return " + ".join(f"CAST({ticket} >= {int(chance * tickets)}L AS int)" for chance in chances)
+    shares = (tickets * math.exp(-1) / math.factorial(k) for k in count(1))
+    # Summed from the rarest count that a ticket can still express, so that no digits are lost.
+    at_least = accumulate(reversed(list(takewhile(lambda share: share >= 0.5, shares))))
+    return " + ".join(f"CAST({ticket} >= {tickets - math.ceil(n)}L AS int)" for n in at_least)

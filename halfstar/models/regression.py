@@ -3,7 +3,7 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double, exprs
@@ -13,14 +13,15 @@ from halfstar.models.bias import TERMS, BiasModel
 from halfstar.models.fitting import item_totals
 from halfstar.operators.joins import lookup
 from halfstar.sources.local import local_table
-from halfstar.sources.scratch import materialize_measured
+from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 TAG_PENALTY = 5.0
 
-# Up to this many tags, their normal equations are collected and solved directly.
-MAX_DIRECT_TAGS = 500
+# The equations of this many most used tags, solved exactly, steer each step of the solver. That
+# affects only the number of steps: one if there are no other tags.
+HEAD_TAGS = 256
 
-# The iterative solver stops once no weight can be further than this from its true value.
+# The solver stops once no weight can be further than this from its true value.
 WEIGHT_TOLERANCE = 1e-7
 
 # Directions in which the effects vary less than this, relatively, are rounding noise.
@@ -49,14 +50,13 @@ def genre_tag_weights(
     )
     members = combinations.withColumn("genre", F.explode(genre_tags()))
     # Centring the ratings and the features takes the intercept out of the equations.
-    tags, vocabulary = materialize_measured(
+    tags = materialize(
         members.groupBy("genre").agg(
             *exprs("sum(n) AS n", f"sum(total - n * {double(overall['mu'])}) AS target")
-        ),
-        size="count(*)",
+        )
     )
-    solve = _solve_directly if vocabulary["size"] <= MAX_DIRECT_TAGS else _solve_iteratively
-    weights = solve(members.drop("total"), tags, overall["n"], penalty)
+    weights = _solve(members.drop("total"), tags, max(overall["n"], 1), penalty)
+    discard(combinations, tags)
     intercept = weights.selectExpr(
         "CAST(NULL AS string) AS genre",
         f"{overall['n']}L AS n",
@@ -66,48 +66,56 @@ def genre_tag_weights(
     return weights.unionByName(intercept)
 
 
-def _solve_directly(members: DataFrame, tags: DataFrame, n: int, penalty: float) -> DataFrame:
-    known = sorted(tags.collect())
-    index = {row.genre: i for i, row in enumerate(known)}
-    counts = np.array([row.n for row in known], dtype=float)
-    equations = penalty * np.eye(len(known)) - np.outer(counts, counts) / max(n, 1)
-    together = members.withColumn("other", F.explode(genre_tags())).groupBy("genre", "other")
-    for genre, other, n_both in together.agg(F.sum("n")).collect():
-        equations[index[genre], index[other]] += n_both
-    weights = np.linalg.solve(equations, np.array([row.target for row in known]))
-    rows = [(row.genre, row.n, weight) for row, weight in zip(known, weights.tolist(), strict=True)]
-    return local_table(tags.sparkSession, rows, _WEIGHTS)
-
-
-def _solve_iteratively(members: DataFrame, tags: DataFrame, n: int, penalty: float) -> DataFrame:
+def _solve(members: DataFrame, tags: DataFrame, n: int, penalty: float) -> DataFrame:
     """Preconditioned conjugate gradients, in which every vector is a column of one table."""
+    head = tags.orderBy(F.desc("n"), "genre").take(HEAD_TAGS)
+    names = F.lit([row.genre for row in head]).cast("array<string>")
+    equations = _head_equations(members, names, [row.n for row in head], n, penalty)
     scaled = f"residual / (n * (1 - n / {double(n)}) + {double(penalty)})"
-    state = tags.selectExpr("genre", "n", "0D AS weight", "target AS residual", "0D AS direction")
-    previous = None
+    state = tags.withColumn("slot", F.array_position(names, F.col("genre"))).selectExpr(
+        "genre", "slot", "n", "0D AS weight", "target AS residual", "0D AS direction"
+    )
+    previous = stepped = None
     while True:
         state, sums = materialize_measured(
-            state, squares="sum(residual * residual)", progress=f"sum(residual * {scaled})"
+            state,
+            squares="coalesce(sum(residual * residual), 0)",
+            tail=f"sum(if(slot = 0, residual * {scaled}, 0))",
         )
+        discard(stepped)
         if sums["squares"] <= (penalty * WEIGHT_TOLERANCE) ** 2:
             return state.select("genre", "n", "weight")
-        carried = double(sums["progress"] / previous if previous else 0)
-        previous = sums["progress"]
-        state = state.withColumn("direction", F.expr(f"{scaled} + {carried} * direction"))
-        state, along = materialize_measured(
-            _times_equations(members, state, n, penalty), curvature="sum(direction * image)"
-        )
-        step = double(sums["progress"] / along["curvature"])
-        state = state.selectExpr(
-            "genre",
-            "n",
-            f"weight + {step} * direction AS weight",
-            f"residual - {step} * image AS residual",
-            "direction",
-        )
-
-
-def _times_equations(members: DataFrame, state: DataFrame, n: int, penalty: float) -> DataFrame:
-    """Add `image`: the matrix of the normal equations times `direction`, without forming it."""
+        ahead = sorted(state.where("slot > 0").select("slot", "residual").collect())
+        residuals = np.array([row.residual for row in ahead])
+        solved = np.linalg.solve(equations, residuals)
+        progress = sums["tail"] + float(residuals @ solved)
+        steered = F.coalesce(F.get(F.lit(solved), F.expr("int(slot) - 1")), F.expr(scaled))
+        direction = steered + (progress / previous if previous else 0) * F.col("direction")
+        stepped, curvature = _image(members, state.withColumn("direction", direction), n, penalty)
+        discard(state)
+        previous, step = progress, progress / curvature
+        moved = {
+            "weight": F.col("weight") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("image"),
+        }
+        state = stepped.withColumns(moved).drop("image")
+
+
+def _head_equations(
+    members: DataFrame, names: Column, counts: list[int], n: int, penalty: float
+) -> np.ndarray:
+    """The centred normal equations of the named tags alone."""
+    equations = penalty * np.eye(len(counts)) - np.outer(counts, np.divide(counts, n))
+    own, other = (F.array_position(names, F.col(tag)).alias(tag) for tag in ("genre", "other"))
+    known = members.where(F.array_contains(names, F.col("genre")))
+    together = known.withColumn("other", F.explode(F.array_intersect(genre_tags(), names)))
+    for i, j, n_both in together.groupBy(own, other).agg(F.sum("n")).collect():
+        equations[i - 1, j - 1] += n_both
+    return equations
+
+
+def _image(members: DataFrame, state: DataFrame, n: int, penalty: float) -> tuple[DataFrame, float]:
+    """Store `image`, the equations' matrix times `direction`, and return the product of the two."""
     predictions, overall = materialize_measured(
         lookup(members, state.select("genre", "direction"), "genre")
         .groupBy("genres")
@@ -120,7 +128,11 @@ def _times_equations(members: DataFrame, state: DataFrame, n: int, penalty: floa
         .agg(F.expr(f"sum(n * (pred - {double(overall['mean'])})) AS image"))
     )
     image = F.expr(f"image + {double(penalty)} * direction")
-    return state.join(sums, "genre").withColumn("image", image)
+    stored, along = materialize_measured(
+        state.join(sums, "genre").withColumn("image", image), curvature="sum(direction * image)"
+    )
+    discard(predictions)
+    return stored, along["curvature"]
 
 
 def learn_effect_weights(

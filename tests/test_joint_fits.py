@@ -47,11 +47,10 @@ def test_tag_weights_equal_a_dense_ridge_regression(data):
     assert_same_rows(found, brute_force_ridge(data.usable_ratings, data.movies))
 
 
-def test_the_solver_for_many_tags_finds_the_same_weights(spark, monkeypatch):
-    monkeypatch.setattr(regression, "MAX_DIRECT_TAGS", 2)
-    genres = ["A", "A|B", "B|C|D", "C|D", None]
+def test_weights_of_over_500_tags_equal_a_dense_ridge_regression(spark):
+    genres = [f"common {i % 4}|rare {i}|rare {i * 7 % 520}" for i in range(520)] + [None]
     movies = local_table(spark, [(i, "", text) for i, text in enumerate(genres)], schemas.MOVIES)
-    ratings = ratings_table(spark, [(1, i * i % 7, 1.0 + i * i % 7 / 2) for i in range(200)])
+    ratings = ratings_table(spark, [(1, i % 523, 1.0 + i * i % 7 / 2) for i in range(700)])
     found = regression.genre_tag_weights(ratings, movies)
     assert_same_rows(found, brute_force_ridge(ratings, movies), tolerance=1e-7)
 
