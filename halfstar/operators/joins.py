@@ -52,12 +52,25 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "l
     return joined
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Left lookup in a table that grows in step with `rows`, and is therefore never broadcast."""
+    return _salted_join(rows, table, [on], "left", hot_keys(rows, [on]))
+
+
 def lookup_for_few(few: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """Left lookup for a short, computed list such as a top ten: `table` is never shuffled."""
     needed = table.join(F.broadcast(few.select(on)), on, "semi")
     return few.join(F.broadcast(needed), on, "left")
 
 
+def all_matches(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key may repeat, and be hot, on either side."""
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    left = left.select("*", hot_left.salt(left).alias("_l"), hot_right.every_salt().alias("_r"))
+    right = right.select("*", hot_right.salt(right).alias("_r"), hot_left.every_salt().alias("_l"))
+    return left.join(right.hint("merge"), [*keys, "_l", "_r"]).drop("_l", "_r")
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Combine one-row aggregates with different columns into one row."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), single_rows)

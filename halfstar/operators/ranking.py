@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -15,6 +15,9 @@ from halfstar.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[ColumnOrName]
 
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
 
 def with_running_total(rows: DataFrame, order: Order, weight: ColumnOrName, name: str) -> DataFrame:
     """Add the sum of the whole-numbered `weight` up to and including each row, in unique `order`.
@@ -25,16 +28,17 @@ def with_running_total(rows: DataFrame, order: Order, weight: ColumnOrName, name
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # Range limits come from a sample, so they must be fixed before they are used twice.
     ranged = materialize(ranged)
-    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{total}L' for total in starts)})[_range]")
+    start = _range_start(ranged, weight)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, start + F.sum(weight).over(so_far)).drop("_range")
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1, without gaps, in a unique `order`."""
-    return with_running_total(rows, order, F.lit(1), name)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    within = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    ranged = materialize(ordered.withColumns({name: within, "_range": F.spark_partition_id()}))
+    return ranged.withColumn(name, _range_start(ranged, F.lit(1)) + F.col(name)).drop("_range")
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -93,3 +97,10 @@ def with_share(counts: DataFrame, count: str) -> DataFrame:
     counts, measured = materialize_measured(counts, total=f"coalesce(sum({count}), 0)")
     total = f"{measured['total']}L"
     return counts.selectExpr("*", f"{total} AS total", f"try_divide({count}, {total}) AS share")
+
+
+def _range_start(ranged: DataFrame, weight: ColumnOrName) -> Column:
+    """The total `weight` of all ranges before a row's own."""
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in starts)})[_range]")

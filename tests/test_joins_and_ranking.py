@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from halfstar.operators import joins, ranking
+from halfstar.operators.skew import hot_keys
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 from tests.comparison import assert_same_rows, assert_scalable_plan, physical_plan
@@ -56,6 +57,32 @@ def test_only_tables_of_checked_size_are_broadcast(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_a_small_file_of_very_many_ids_is_not_broadcast(spark):
+    ids = materialize(spark.range(50_000_000).toDF("user_id"))
+    assert not joins.fits_broadcast(ids)
+    assert not joins.fits_broadcast(ids.where("user_id > 5").selectExpr("user_id", "true AS known"))
+    assert "Broadcast" not in physical_plan(joins.lookup(spark.range(9).toDF("user_id"), ids))
+
+
+def test_unique_ids_have_no_hot_keys(spark):
+    assert hot_keys(spark.range(200_000), ["id"]).salts == {}
+
+
+@pytest.mark.parametrize(("partitions", "salts"), [(8, [8]), (2000, [2, 2048])])
+def test_hot_keys_and_their_salts_follow_the_number_of_tasks(spark, partitions, salts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 2400 = 1 THEN 1 ELSE id END AS key"
+    rows = session.range(0, 2_400_000, numPartitions=4).selectExpr(key)
+    assert sorted(hot_keys(rows, ["key"]).salts.values()) == salts
+
+
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_join(spark, large_scale):
+    left = spark.range(900).selectExpr("id AS a", "if(id % 3 = 0, 1, id) AS key")
+    right = spark.range(900).selectExpr("id AS b", "if(id % 3 = 2, id, 1 + id % 3) AS key")
+    assert_same_rows(joins.all_matches(left, right, ["key"]), left.join(right, "key"))
+
+
 def test_positions_and_ranks_equal_those_of_one_global_window(spark, large_scale):
     rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 1, id * 7 % 101) AS n")
     order = [F.desc("n"), "id"]
