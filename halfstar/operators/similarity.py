@@ -1,18 +1,15 @@
-"""Exact Pearson similarity between films, as a blocked sparse matrix product.
+"""Exact Pearson similarity between films, as a sparse matrix product taken row by row.
 
-Joining the ratings to themselves would shuffle one row for every two films of every user. Here no
-such rows exist; only the pairs of films with enough users in common ever leave a task.
+Joining the ratings to themselves would shuffle one row for every two films of every user. Here a
+user's films travel as lists, and only pairs of films with enough users in common leave a task.
 
 1. Films with too few raters cannot qualify and are left out.
-2. The others are packed into blocks with a bounded number of ratings. One task multiplies two
-   blocks, and gets only the users who have ratings in both. A hit film is a block of its own, and
-   the product of two such blocks is split by user.
-3. The few heaviest users, whose cost is quadratic, stay out of the product. The threshold is
-   lowered by their number, and their ratings are added to the pairs that remain.
+2. The others are packed into blocks of bounded work. A task gets the lists of a block's raters,
+   and pairs each of its films with the more popular ones. A hit film is split over many tasks.
+3. A film's few heaviest raters, if they would be most of its work, stay out of its product. Its
+   threshold is lowered by their number, and their ratings are added to the pairs that remain.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,28 +17,25 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.functions.columns import exprs
 from halfstar.functions.metrics import comparable
 from halfstar.operators import kernels
-from halfstar.operators.joins import lookup, lookup_each
+from halfstar.operators.joins import lookup
+from halfstar.operators.lists import PagedLists, list_lengths
 from halfstar.operators.ranking import top_per_group, with_running_total
 from halfstar.operators.support import group_sizes
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import discard, materialize, materialize_measured
 
-# Blocks are as large as keeps all cores busy, within these numbers of ratings.
-MIN_BLOCK_RATINGS = 20_000
-MAX_BLOCK_RATINGS = 2_000_000
+# Blocks are as large as keeps all cores busy, within these numbers of products of two ratings.
+MIN_BLOCK_WORK = 2**18
+MAX_BLOCK_WORK = 2**22
 
-# A user with more films than this is heavy.
-HEAVY_USER_FILMS = 2_000
+# Looking up one rating costs about as much as this many products.
+LOOKUP_COST = 32
 
 
 def similar_items(ratings: DataFrame, k: int = 10, min_common: int = 50) -> DataFrame:
     """For each film, the `k` films that the same users rate most alike."""
-    both_ways = item_correlations(ratings, min_common).selectExpr(
-        "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)",
-        "n_common",
-        "similarity",
-    )
+    pairs = both_ways(item_correlations(ratings, min_common))
     order = [comparable("similarity").desc(), "other_item_id"]
-    return top_per_group(both_ways, ["item_id"], order, k).select(
+    return top_per_group(pairs, ["item_id"], order, k).select(
         "item_id", "position", "other_item_id", "n_common", "similarity"
     )
 
@@ -51,77 +45,84 @@ def item_correlations(ratings: DataFrame, min_common: int = 50) -> DataFrame:
 
     Of a user's ratings of one film, the last stored one counts.
     """
+    latest = latest_ratings(ratings)
+    popular = materialize(group_sizes(latest, "item_id").where(f"n >= {min_common}"))
+    rated = lookup(latest, popular, "item_id", "inner")
+    lengths = list_lengths(rated, "user_id")
+    rated = materialize(lookup(rated, lengths, "user_id"))
+    lists = PagedLists.of(rated.drop("length"), "user_id", lengths)
+    films = _film_blocks(rated, min_common)
+    products = _tiles(rated, films, lists).groupBy("block", "shard")
+    schema = from_arrow_schema(kernels.CO_MOMENTS)
+    parts = materialize(products.applyInArrow(kernels.co_moments, schema))
+    discard(latest, popular, lengths, lists.pages)
+    return _correlations(parts.unionByName(_heavy_parts(parts, films, rated)), min_common)
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Store each user's last `rating` of each film."""
     last_rating = F.max_by("rating", "rating_id").alias("rating")
-    latest = ratings.groupBy("user_id", "item_id").agg(last_rating)
-    segments = _segments(materialize(latest), min_common)
-    heavy = _heaviest_users(segments, at_most=min_common // 2)
-    is_heavy = F.col("user_id").isin(heavy)
-    parts = _block_products(segments.where(~is_heavy), min_common - len(heavy))
-    if heavy:
-        parts = materialize(parts)
-        parts = parts.unionByName(_heavy_parts(parts, segments.where(is_heavy), heavy))
-    return _correlations(parts, min_common)
-
-
-def _segments(latest: DataFrame, min_common: int) -> DataFrame:
-    """Per user and block of films, the list of ratings. No list is longer than its block."""
-    films, measured = materialize_measured(
-        group_sizes(latest, "item_id").where(f"n >= {min_common}"), ratings="coalesce(sum(n), 0)"
-    )
-    n_blocks = math.ceil(2 * math.sqrt(latest.sparkSession.sparkContext.defaultParallelism))
-    size = min(max(measured["ratings"] // n_blocks + 1, MIN_BLOCK_RATINGS), MAX_BLOCK_RATINGS)
-    # In order of popularity, a film with more ratings than `size` is alone in its block.
-    blocks = with_running_total(films, [F.desc("n"), "item_id"], "n", "through").selectExpr(
-        "item_id", f"(through - n) div {size} AS block", f"ceil(n / {size}) AS shards"
-    )
-    return materialize(
-        lookup(latest, blocks, "item_id", "inner")
-        .groupBy("user_id", "block", "shards")
-        .agg(F.expr("collect_list(struct(item_id, rating)) AS rated"))
-    )
-
-
-def _heaviest_users(segments: DataFrame, at_most: int) -> list[int]:
-    films = segments.groupBy("user_id").agg(F.expr("sum(size(rated)) AS n"))
-    heavy = films.where(f"n > {HEAVY_USER_FILMS}").orderBy(F.desc("n"), "user_id").limit(at_most)
-    return [row.user_id for row in heavy.collect()]
+    return materialize(ratings.groupBy("user_id", "item_id").agg(last_rating))
 
 
-def _block_products(segments: DataFrame, min_common: int) -> DataFrame:
-    left = segments.selectExpr("user_id", "block AS left_block", "rated AS left")
-    right = segments.selectExpr("user_id", "block AS right_block", "rated AS right", "shards")
-    tiles = (
-        left.join(right, "user_id")
-        .where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
-        .selectExpr(
-            "left_block",
-            "right_block",
-            "pmod(xxhash64(user_id), shards) AS shard",
-            "left",
-            "right",
-            "left_block = right_block AS same_block",
-            f"if(shards = 1, {min_common}, 1) AS min_common",
-        )
-    )
-    return tiles.groupBy("left_block", "right_block", "shard").applyInArrow(
-        kernels.co_moments, from_arrow_schema(kernels.CO_MOMENTS)
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of `item_correlations` from the side of either film."""
+    return pairs.selectExpr(
+        "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)",
+        "n_common",
+        "similarity",
     )
 
 
-def _heavy_parts(parts: DataFrame, segments: DataFrame, heavy: list[int]) -> DataFrame:
-    """One further part for each pair in `parts` and each heavy user who rated both its films."""
-    by_user = ", ".join(f"max(if(user_id = {user}L, rating, NULL))" for user in heavy)
-    films = materialize(
-        segments.select("user_id", F.inline("rated"))
+def _film_blocks(rated: DataFrame, min_common: int) -> DataFrame:
+    """Per film: the `heavy` raters set aside, its `block`, and the block's number of `shards`.
+
+    A qualifying pair shares a user outside any `min_common - 1` raters, so those may be set aside.
+    """
+    busiest = top_per_group(rated, ["item_id"], [F.desc("length"), "user_id"], min_common - 1)
+    rater = "(user_id, rating, length) AS rater"
+    raters = busiest.selectExpr("item_id", rater, "-length AS length")
+    films, measured = materialize_measured(
+        raters.unionByName(rated.select("item_id", "length"), allowMissingColumns=True)
         .groupBy("item_id")
-        .agg(F.expr(f"array({by_user}) AS mean_x"))
+        .agg(*exprs("sum(length) AS light", "collect_list(rater) AS busiest"))
+        .withColumn("bar", F.col("light") * LOOKUP_COST)
+        .selectExpr(
+            "item_id",
+            "filter(busiest, rater -> rater.length > bar) AS heavy",
+            "aggregate(busiest.length, light, (work, n) -> work + if(n > bar, 0, n)) AS work",
+        ),
+        work="coalesce(sum(work), 0)",
     )
-    sides = {"item_id": films, "other_item_id": films.toDF("other_item_id", "mean_y")}
-    return (
-        lookup_each(parts.select("item_id", "other_item_id").distinct(), sides, "inner")
-        .selectExpr("item_id", "other_item_id", "inline(arrays_zip(mean_x, mean_y))")
-        .dropna()
-        .selectExpr("*", "1L AS n", "0D AS xx", "0D AS yy", "0D AS xy")
+    share = measured["work"] // (2 * rated.sparkSession.sparkContext.defaultParallelism)
+    size = min(max(share, MIN_BLOCK_WORK), MAX_BLOCK_WORK)
+    # In this order, a film with more work than `size` is alone in its block.
+    packed = with_running_total(films, [F.desc("work"), "item_id"], "work", "through")
+    placed = f"(through - work) div {size} AS block", f"ceil(work / {size}) AS shards"
+    return materialize(packed.selectExpr("item_id", "heavy", *placed, f"{min_common} AS needed"))
+
+
+def _tiles(rated: DataFrame, films: DataFrame, lists: PagedLists) -> DataFrame:
+    """Per block, user and page of that user's list: the ratings in the block and on the page."""
+    own = "(item_id, rating, n, if(shards = 1, needed - size(heavy), 1) AS needed)"
+    segments = materialize(
+        lookup(rated, films, "item_id")
+        .where("NOT array_contains(heavy.user_id, user_id)")
+        .groupBy("user_id", "length", "block", "shards")
+        .agg(F.expr(f"collect_list({own}) AS left"))
+    )
+    shard = "pmod(xxhash64(user_id, page), shards) AS shard"
+    return lists.attach(segments).selectExpr("block", shard, "left", "entries AS right")
+
+
+def _heavy_parts(parts: DataFrame, films: DataFrame, rated: DataFrame) -> DataFrame:
+    """One further part for each pair in `parts` and each set-aside rater who rated both films."""
+    pairs = parts.select("item_id", "other_item_id").distinct()
+    heavy = films.where("size(heavy) > 0").select("item_id", "heavy")
+    asked = lookup(pairs, heavy, "item_id", "inner").select(*pairs.columns, F.inline("heavy"))
+    others = rated.selectExpr("user_id", "item_id AS other_item_id", "rating AS mean_y")
+    return lookup(asked, others, ("user_id", "other_item_id"), "inner").selectExpr(
+        *pairs.columns, "1L AS n", "rating AS mean_x", "mean_y", "0D AS xx", "0D AS yy", "0D AS xy"
     )
 
 

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import inner_product, kernels, similarity, unseen
+from halfstar.models.fitting import fit_shrunk_model
+from halfstar.models.neighbours import predict_by_neighbours
+from halfstar.operators import inner_product, kernels, lists, similarity, unseen
 from halfstar.queries import recommendation
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.local import local_table
@@ -34,18 +36,23 @@ def test_users_who_have_seen_the_whole_head_get_the_next_films(spark, monkeypatc
     assert_same_rows(found, expected)
 
 
-def test_pruned_search_finds_the_best_scores_of_all_blocks(spark, monkeypatch):
-    monkeypatch.setattr(inner_product, "BLOCK_FILMS", 16)
+@pytest.mark.parametrize("distinct_films", [150, 6], ids=["distinct", "tied"])
+def test_pruned_search_finds_the_best_scores_of_all_blocks(spark, monkeypatch, distinct_films):
+    monkeypatch.setattr(inner_product, "BANDS", 3)
+    monkeypatch.setattr(inner_product, "MAX_BLOCK_FILMS", 16)
     monkeypatch.setattr(inner_product, "FIRST_BLOCK_FILMS", 9)
     monkeypatch.setattr(inner_product, "MAX_SHARD_USERS", 25)
     monkeypatch.setattr(kernels, "USERS_PER_STEP", 6)
     rng = np.random.default_rng(4)
     tastes = rng.normal(0, 1, (60, 3)) * rng.uniform(0, 1, (60, 1))
     traits, biases = rng.normal(0, 0.4, (150, 3)), rng.normal(0, 1, 150)
+    kinds = np.arange(150) % distinct_films
+    all_scores = (tastes @ traits.T + biases)[:, kinds]
+    traits, biases = traits[kinds], biases[kinds]
     seen = rng.random((60, 150)) < np.linspace(0, 1, 60)[:, None] ** 4
     expected = []
-    for user, scores in enumerate(tastes @ traits.T + biases):
-        best = [int(film) for film in np.argsort(scores)[::-1] if not seen[user, film]][:5]
+    for user, scores in enumerate(all_scores):
+        best = [int(film) for film in np.argsort(-scores, stable=True) if not seen[user, film]][:5]
         expected += [(user, film, float(scores[film]), place) for place, film in enumerate(best, 1)]
     users = local_table(spark, enumerate(tastes.tolist()), "user_id bigint, vector array<double>")
     films = local_table(
@@ -90,20 +97,68 @@ def crowd() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("block_ratings", "heavy_films"), [(10**6, 10**6), (100, 25)])
-def test_blocked_correlations_equal_brute_force(spark, monkeypatch, block_ratings, heavy_films):
-    monkeypatch.setattr(similarity, "MAX_BLOCK_RATINGS", block_ratings)
-    monkeypatch.setattr(similarity, "HEAVY_USER_FILMS", heavy_films)
-    monkeypatch.setattr(kernels, "STEP_SIZE", 500)
+def brute_force_correlations(rows: list[tuple], min_common: int) -> list[tuple]:
     last = defaultdict(dict)
-    for user, film, rating in crowd():
+    for user, film, rating in rows:
         last[film][user] = rating
     expected = []
     for a, b in combinations(sorted(last), 2):
         both = np.array([(x, last[b][user]) for user, x in last[a].items() if user in last[b]])
-        if len(both) >= 12 and np.ptp(both, axis=0).all():
+        if len(both) >= min_common and np.ptp(both, axis=0).all():
             expected.append((a, b, len(both), float(np.corrcoef(both.T)[0, 1])))
-    found = similarity.item_correlations(ratings_table(spark, crowd()), min_common=12)
+    return expected
+
+
+def assert_correlations(spark, rows: list[tuple], min_common: int) -> None:
+    expected = brute_force_correlations(rows, min_common)
+    found = similarity.item_correlations(ratings_table(spark, rows), min_common)
     pair = "item_id", "other_item_id"
     assert 100 < len(expected) < 400
     assert_same_rows(found.select(F.least(*pair), F.greatest(*pair), *found.columns[2:]), expected)
+
+
+@pytest.mark.parametrize(("block_work", "lookup_cost"), [(10**6, 10**6), (100, 0.5)])
+def test_blocked_correlations_equal_brute_force(spark, monkeypatch, block_work, lookup_cost):
+    monkeypatch.setattr(similarity, "MAX_BLOCK_WORK", block_work)
+    monkeypatch.setattr(similarity, "LOOKUP_COST", lookup_cost)
+    monkeypatch.setattr(lists, "PAGE_ROWS", 8)
+    monkeypatch.setattr(kernels, "STEP_SIZE", 500)
+    assert_correlations(spark, crowd(), min_common=12)
+
+
+def test_dozens_of_users_who_rate_everything_stay_out_of_the_product(spark, monkeypatch):
+    tiles, counted = similarity._tiles, []
+
+    def counting(*arguments):
+        counted.append(tiles(*arguments).selectExpr("sum(size(left) * size(right))").first()[0])
+        return tiles(*arguments)
+
+    monkeypatch.setattr(similarity, "_tiles", counting)
+    rng = random.Random(8)
+    pairs = [(user, film) for user in range(49) for film in range(120)]
+    pairs += [(100 + film // 3, film) for film in range(120)]
+    assert_correlations(spark, [(*pair, rng.randint(1, 10) / 2) for pair in pairs], min_common=50)
+    assert counted == [120 * 3]
+
+
+def test_neighbour_predictions_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lists, "PAGE_ROWS", 8)
+    train = ratings_table(spark, crowd())
+    test = ratings_table(spark, [(user, film, 3.0) for user in range(40) for film in range(30)])
+    baselines = fit_shrunk_model(train).predict(test).collect()
+    baseline = {(row.user_id, row.item_id): row.pred for row in baselines}
+    last = {(user, film): rating for user, film, rating in crowd()}
+    partners = defaultdict(list)
+    for a, b, _, value in brute_force_correlations(crowd(), 12):
+        if round(value, 9) > 0:
+            partners[a].append((-round(value, 9), b, value))
+            partners[b].append((-round(value, 9), a, value))
+    expected = []
+    for row in baselines:
+        user, ranked = row.user_id, sorted(partners[row.item_id])
+        near = [(film, w) for _, film, w in ranked if (user, film) in last][:3]
+        pull = sum(w * (last[user, film] - baseline[user, film]) for film, w in near)
+        pred = row.pred + pull / (1 + sum(w for _, w in near))
+        nearest = near[0][0] if near else None
+        expected.append((row.rating_id, 3.0, row.pred, len(near), nearest, pred))
+    assert_same_rows(predict_by_neighbours(train, test, k=3, min_common=12), expected)
