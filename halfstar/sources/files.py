@@ -15,9 +15,9 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
-        # Joined in the JVM: a call per name would slow a stream down as its commits pile up.
+        # Joined in the JVM: a call per name would be slow in a large folder.
         jvm = self._spark._jvm
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
@@ -25,18 +25,22 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def fingerprint(self) -> list[list]:
-        """Name, total size and time of last change of everything that this path matches."""
+        """Name, size and time of last change of every file at or below this path or pattern."""
         matches = self._system.globStatus(self._path)
         if not matches:
             raise FileNotFoundError(self._path.toString())
-        return [
-            [
-                status.getPath().toString(),
-                self._system.getContentSummary(status.getPath()).getLength(),
-                status.getModificationTime(),
-            ]
-            for status in matches
-        ]
+        pending, files = list(matches), []
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += self._system.listStatus(entry.getPath())
+            else:
+                files.append([str(entry.getPath()), entry.getLen(), entry.getModificationTime()])
+        return sorted(files)
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._system.exists(self._path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -61,11 +65,11 @@ class Location:
 
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when Spark exits."""
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove this folder. Only scratch space calls this, on tables that it made itself."""
+        """Remove this folder. It is called only on folders that this process made itself."""
         self._system.delete(self._path, True)

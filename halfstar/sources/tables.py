@@ -4,15 +4,18 @@
 nothing. Here each write goes to a new Parquet folder and counts only once its commit file exists:
 
     <table>/00000002-5f3a9c1e/part-*.parquet
-    <table>/_commits/00000002-5f3a9c1e
+    <table>/_commits/00000002
 
-Nothing is ever deleted; `Table.retired_folders` tells a retention job what is no longer read.
-A table takes one writer at a time and any number of readers.
+A commit lists the folders that make up the table. Appended folders are merged in tiers, so their
+number grows only with the logarithm of the number of appends. No write deletes anything, since a
+reader may still need the old folders. A table takes one writer at a time and any number of readers.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -24,11 +27,18 @@ from halfstar.sources.local import local_table
 
 Notes = Mapping[str, Any]
 
+# This many folders of one tier are merged into one folder of the next.
+MERGED_FOLDERS = 8
+
+# Per table, the folders that this process has written and not removed.
+_own_folders: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class _Version(NamedTuple):
-    """The folders that a reader sees, with the schema and notes of the last write."""
+    """The number of a commit, the tier of each folder that it lists, and its schema and notes."""
 
-    folders: list[str]
+    number: int
+    folders: dict[str, int]
     schema: StructType | None
     notes: Notes
 
@@ -69,8 +79,9 @@ class Table:
 
         `check` sees the written rows before any reader does, and rejects them by raising.
         """
-        folder = self._write(self._current(), rows, partition_by)
-        version = _Version([folder], rows.schema, notes or {})
+        number = self._last_commit() + 1
+        folder = self._write(number, rows, partition_by)
+        version = _Version(number, {folder: 0}, rows.schema, notes or {})
         stored = self._scan(version)
         if check:
             check(stored)
@@ -80,8 +91,11 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows` to an unpartitioned table."""
         current = self._current()
-        folder = self._write(current, rows, ())
-        self._commit(_Version([*current.folders, folder], rows.schema, notes or {}))
+        folders = {**current.folders, self._write(current.number + 1, rows): 0}
+        version = _Version(current.number + 1, folders, rows.schema, notes or {})
+        self._commit(version)
+        for tier in range(max(folders.values()) + 1):
+            version = self._merged(version, tier)
 
     def live_folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for readers outside this library."""
@@ -89,22 +103,59 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes. A write in progress is not among them."""
-        live = self._current().folders
-        names = Location(self.spark, self.path).names()
-        return self._paths(
-            [name for name in names if name not in live and _number([name]) <= _number(live)]
-        )
+        return self._paths(self._retired(Location(self.spark, self.path).names()))
+
+    def remove_retired(self) -> list[str]:
+        """Remove the retired folders that this process wrote, once no reader needs them any more.
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
+        Returns their paths. Folders of other runs stay, and `retired_folders` still lists them.
+        """
+        retired = self._retired(sorted(_own_folders[self.path]))
+        for path in self._paths(retired):
+            Location(self.spark, path).remove()
+        _own_folders[self.path].difference_update(retired)
+        return self._paths(retired)
+
+    def _retired(self, folders: Iterable[str]) -> list[str]:
+        current = self._current()
+        unlisted = [name for name in folders if name not in current.folders]
+        return [name for name in unlisted if int(name.split("-")[0]) <= current.number]
+
+    def _merged(self, version: _Version, tier: int) -> _Version:
+        """Merge the folders of a tier, if it is full, in a commit that changes no row."""
+        full = {name: own for name, own in version.folders.items() if own == tier}
+        if len(full) < MERGED_FOLDERS:
+            return version
+        folders = {name: own for name, own in version.folders.items() if own != tier}
+        rows = self._scan(version._replace(folders=full))
+        folders[self._write(version.number + 1, rows)] = tier + 1
+        merged = version._replace(number=version.number + 1, folders=folders)
+        self._commit(merged)
+        return merged
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
 
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:08d}")
+
+    def _last_commit(self) -> int:
+        """Commits are numbered from 1 without gaps, so bisection finds the last one."""
+
+        def is_free(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _current(self) -> _Version:
-        committed = Location(self.spark, f"{self.path}/_commits").names()
-        if not committed:
-            return _Version([], None, {})
-        last = json.loads(Location(self.spark, f"{self.path}/_commits/{committed[-1]}").read_text())
-        folders = [folder for folder in committed if folder >= last["first_folder"]]
-        return _Version(folders, StructType.fromJson(last["schema"]), last["notes"])
+        number = self._last_commit()
+        if not number:
+            return _Version(0, {}, None, {})
+        last = json.loads(self._commit_file(number).read_text())
+        return _Version(number, last["folders"], StructType.fromJson(last["schema"]), last["notes"])
 
     def _scan(self, version: _Version) -> DataFrame:
         if version.folders:
@@ -114,21 +165,16 @@ class Table:
             raise FileNotFoundError(f"no completed table at {self.path}")
         return local_table(self.spark, [], self.empty_schema)
 
-    def _write(self, current: _Version, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{_number(current.folders) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        _own_folders[self.path].add(folder)
         return folder
 
     def _commit(self, version: _Version) -> None:
         record = {
-            "first_folder": version.folders[0],
+            "folders": version.folders,
             "schema": version.schema.jsonValue(),
             "notes": dict(version.notes),
         }
-        commit = Location(self.spark, f"{self.path}/_commits/{version.folders[-1]}")
-        commit.create_text(json.dumps(record))
-
-
-def _number(folders: Sequence[str]) -> int:
-    """The number of the write that made the last of these folders; 0 if there is none."""
-    return int(folders[-1].split("-")[0]) if folders else 0
+        self._commit_file(version.number).create_text(json.dumps(record))

@@ -25,7 +25,7 @@ class RunningTotals:
     def add(self, sums: DataFrame, batch_id: int) -> None:
         """Add a batch's sums per key, once."""
         append_once(self._table, sums, batch_id)
-        if len(self._table.live_folders()) > MAX_PARTS:
+        if (batch_id + 1) % MAX_PARTS == 0:
             self._table.replace(self.read(), notes=self._table.notes())
 
     def read(self) -> DataFrame:

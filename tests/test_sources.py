@@ -1,5 +1,6 @@
 """Raw text files, stored tables and scratch space."""
 
+import os
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -7,6 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.plans.ingest import ingest_catalogue, ingest_ratings, read_numbered_lines
+from halfstar.sources import tables
+from halfstar.sources.files import Location
 from halfstar.sources.scratch import discard, materialize, materialize_measured, shared_folder
 from halfstar.sources.tables import Table
 from tests.comparison import assert_same_rows
@@ -82,6 +85,34 @@ def test_a_table_is_its_last_replacement_and_the_later_appends(spark, tmp_path):
     assert table.retired_folders() == first_folders
 
 
+def test_appended_folders_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_FOLDERS", 2)
+    table = Table(spark, str(tmp_path))
+    for n in range(1, 8):
+        table.append(spark.range(n, n + 1, numPartitions=1), {"last": n})
+        assert (len(table.live_folders()), table.notes()) == (n.bit_count(), {"last": n})
+    assert_same_rows(table.read(), zip(range(1, 8)))
+
+
+def test_only_retired_folders_of_this_run_are_removed(spark, tmp_path):
+    table, foreign = Table(spark, str(tmp_path)), tmp_path / "00000001-0ther0ne"
+    table.replace(spark.range(1))
+    replaced = table.live_folders()
+    table.replace(spark.range(2))
+    foreign.mkdir()
+    assert table.remove_retired() == replaced
+    assert (table.retired_folders(), table.read().count()) == ([str(foreign)], 2)
+
+
+def test_an_edit_of_equal_size_deep_in_a_folder_changes_its_fingerprint(spark, tmp_path):
+    path = write_lines(tmp_path / "day" / "a.txt", ["1::2::3::4"])
+    os.utime(path, (10**9, 10**9))
+    before = Location(spark, str(tmp_path)).fingerprint()
+    assert Location(spark, str(tmp_path)).fingerprint() == before
+    write_lines(Path(path), ["1::2::5::4"])
+    assert Location(spark, str(tmp_path)).fingerprint() != before
+
+
 def test_a_missing_table_is_an_error_unless_it_has_an_empty_schema(spark, tmp_path):
     assert Table(spark, str(tmp_path), "a int").read().dtypes == [("a", "int")]
     with pytest.raises(FileNotFoundError):
