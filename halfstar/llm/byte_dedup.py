@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.frames import attach, digest, per_text, utf8
 from halfstar.llm.repeats import BYTES, RepeatSearch, Sharding
 from halfstar.llm.suffix_array import permuted_common_prefixes, suffix_array
+from halfstar.operators.joins import shuffled_lookup
 
 
 def remove_repeated_bytes(
@@ -25,8 +26,8 @@ def remove_repeated_bytes(
     spans = RepeatSearch(length, BYTES, _repeated_starts, sharding).spans(docs)
     text = utf8("row.text")
     rest = per_text(_without, "binary")(F.when(F.col("spans").isNotNull(), text), "spans")
-    removed = F.coalesce("spans", F.array())
-    return attach(docs, digest(utf8()), spans, removed=removed, kept=F.coalesce(rest, text))
+    removed, kept = F.coalesce("spans", F.array()), F.coalesce(rest, text)
+    return attach(docs, digest(utf8()), spans, shuffled_lookup, removed=removed, kept=kept)
 
 
 def _repeated_starts(stretches: list[bytes], length: int) -> np.ndarray:

@@ -45,7 +45,9 @@ def distinct_texts(docs: DataFrame, *aggregates: Column) -> DataFrame:
     return materialize(counted.withColumns(ids))
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame, **outputs: Column) -> DataFrame:
+def attach(
+    rows: DataFrame, key: Column, results: DataFrame, join: Callable = lookup, **outputs: Column
+) -> DataFrame:
     """Add `outputs` to every row, from the row of `results` whose `digest` is its `key`, if any.
 
     The caller's columns cross the join inside the struct `row`, where no name can clash.
@@ -53,7 +55,7 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, **outputs: Column)
     packed = rows.select(F.struct("*").alias("row"), key.alias("digest"))
     own = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in outputs]
     added = [value.alias(name) for name, value in outputs.items()]
-    return lookup(packed, results, "digest").select(*own, *added)
+    return join(packed, results, "digest").select(*own, *added)
 
 
 def with_fields(rows: DataFrame, fields: Column, names: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.frames import attach, digest, per_text, utf8
 from halfstar.llm.hashing import scramble, window_hashes
 from halfstar.llm.repeats import WORDS, RepeatSearch, Sharding
+from halfstar.operators.joins import shuffled_lookup
 
 
 def remove_repeated_phrases(
@@ -36,7 +37,7 @@ def remove_repeated_phrases(
     text = utf8("row.text")
     rest = per_text(_without, "binary")(F.when(F.col("spans").isNotNull(), text), "spans")
     removed, kept = F.coalesce("spans", F.array()), F.coalesce(rest, text).cast("string")
-    return attach(docs, digest(utf8()), spans, removed=removed, kept=kept)
+    return attach(docs, digest(utf8()), spans, shuffled_lookup, removed=removed, kept=kept)
 
 
 def _phrase_starts(stretches: list[bytes], words: int) -> np.ndarray:
