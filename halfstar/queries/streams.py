@@ -13,10 +13,16 @@ from halfstar.streaming.monitoring import ItemEffects, ModelError, RequestOutcom
 from halfstar.streaming.trends import WeeklyChart, WeeklyMeans
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw rating lines from a folder of text files as a stream, each exactly once."""
-    files = raw.as_text_files(Dataset(spark, data_dir).rating_lines)
-    return RatingFileIngest(raw.stream_lines(spark, files), scratch_path(spark)).catch_up()
+def stream_ingest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Load the raw rating lines from a folder of text files as a stream, each exactly once.
+
+    Without a `landing` folder, the dataset's archived lines are restored into `output`, once.
+    """
+    output = output or scratch_path(spark)
+    landing = landing or raw.restored_once(Dataset(spark, data_dir).rating_lines, f"{output}/lines")
+    return RatingFileIngest(raw.stream_lines(spark, landing), output).catch_up()
 
 
 def stream_rating_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,11 +4,14 @@ Lines are read as text and cut by expressions. The CSV reader would treat a quot
 a title as quoting, lose whatever follows a surplus `::`, and skip blank lines.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources import schemas
 from halfstar.sources.dataset import FILE_STREAM_OPTIONS
+from halfstar.sources.files import Location
 from halfstar.sources.scratch import scratch_path
 
 DELIMITER = "::"
@@ -40,6 +43,16 @@ def as_text_files(lines: DataFrame) -> str:
     return folder
 
 
+def restored_once(lines: DataFrame, folder: str) -> str:
+    """Like `as_text_files`, but inside `folder`, where a later call finds the finished copy."""
+    finished = Location(lines.sparkSession, f"{folder}/_finished")
+    if not finished.exists():
+        attempt = uuid.uuid4().hex
+        lines.select("raw_line").write.text(f"{folder}/{attempt}")
+        finished.create_text(attempt)
+    return f"{folder}/{finished.read_text()}"
+
+
 def is_readable_rating() -> Column:
     """Whether `raw_line` is a well-formed `user_id::item_id::rating::ts`."""
     patterns = [pattern for pattern, _ in _RATING_FIELDS.values()]

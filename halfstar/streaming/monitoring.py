@@ -9,14 +9,15 @@ from halfstar.functions.ratings import on_scale
 from halfstar.functions.time import WEEK, utc_date
 from halfstar.models.bias import BiasModel
 from halfstar.models.fitting import SHRUNK, ItemFit, item_totals
+from halfstar.operators.joins import all_matches, lookup, union_all
 from halfstar.plans.training import train_shrunk_model
 from halfstar.sources.tables import Table
 from halfstar.streaming.events import distinct_events
 from halfstar.streaming.job import StreamingJob, append_once
 from halfstar.streaming.totals import RunningTotals
 
-# A stream cannot be searched for hot keys in advance, so every request is kept once per salt.
-JOIN_SALTS = 4
+_PAIR = ("user_id", "item_id")
+_PAIR_TYPES = "user_id bigint, item_id bigint"
 
 
 def frozen_model(history: DataFrame, path: str) -> BiasModel:
@@ -93,9 +94,9 @@ class ModelError(StreamingJob):
 class RequestOutcomes(StreamingJob):
     """Appends to `outcomes` each request's prediction beside every rating that follows in time.
 
-    Time is part of the join key, in periods as long as the longest wait. A rating is thus compared
-    only with the requests of its own and the previous period. A busy pair of user and film is
-    spread over its periods, and within each over `JOIN_SALTS` tasks.
+    Each request and each rating is stored once, in `requests` and `events`. A batch meets only the
+    stored rows in its own range of time. Time is also part of the join key, in periods as long as
+    the longest wait, and a pair of user and film that is still hot within a period is salted.
     """
 
     def __init__(
@@ -115,29 +116,50 @@ class RequestOutcomes(StreamingJob):
             "outcomes",
             "request_id bigint, event_id bigint, wait_seconds bigint, rating double, pred double",
         )
+        self._asked = self.table("requests", f"request_id bigint, {_PAIR_TYPES}, asked bigint")
+        self._rated = self.table(
+            "events", f"event_id bigint, {_PAIR_TYPES}, rating double, ts bigint"
+        )
 
     def changes(self) -> DataFrame:
-        keys = ["user_id", "item_id"]
-        period = f"ts div {self._max_wait}"
-        requests = self._requests.dropna(subset=["user_id", "ts"]).selectExpr(
-            "request_id", *keys, "ts AS asked", f"explode(array({period}, {period} + 1)) AS period"
-        )
+        requests = self._requests.dropna(subset=["user_id", "ts"]).withColumnRenamed("ts", "asked")
         dated = self._feed.where(on_scale()).where("ts IS NOT NULL").drop("received_at")
-        events = distinct_events(dated).selectExpr(
-            "*", f"{period} AS period", f"pmod(hash(event_id), {JOIN_SALTS}) AS salt"
-        )
-        return (
-            requests.withColumn("salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
-            .join(events, [*keys, "period", "salt"])
-            .withColumn("wait_seconds", F.expr("ts - asked"))
-            .where(f"wait_seconds BETWEEN 0 AND {self._max_wait}")
-        )
+        return requests.unionByName(distinct_events(dated), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        outcomes = self._model.predict(batch, missing="zero").select(
-            "request_id", "event_id", "wait_seconds", "rating", "pred"
-        )
-        append_once(self._outcomes, outcomes, batch_id)
+        old_requests, old_events = self._asked.read(), self._rated.read()
+        requests = batch.where("asked IS NOT NULL").select(old_requests.columns)
+        events = batch.where("asked IS NULL").select(old_events.columns)
+        near_requests = self._near(old_requests, "asked", events, "ts")
+        near_events = self._near(old_events, "ts", requests, "asked")
+        matches = [
+            self._matches(requests, near_events.unionByName(events)),
+            self._matches(near_requests, events),
+        ]
+        outcomes = self._model.predict(union_all(matches), missing="zero")
+        # The outcomes are committed first, so a retry never finds its own batch already stored.
+        append_once(self._outcomes, outcomes.select(self.result().columns), batch_id)
+        append_once(self._asked, requests.sortWithinPartitions("asked"), batch_id)
+        append_once(self._rated, events.sortWithinPartitions("ts"), batch_id)
 
     def result(self) -> DataFrame:
         return self._outcomes.read()
+
+    def _near(self, stored: DataFrame, stored_time: str, new: DataFrame, time: str) -> DataFrame:
+        """The stored rows that can match a new one. The scan skips files of other times."""
+        first, last = new.agg(F.min(time), F.max(time)).first()
+        if first is None or not stored.inputFiles():
+            return stored.limit(0)
+        since, until = max(first - self._max_wait, -(2**63)), min(last + self._max_wait, 2**63 - 1)
+        in_range = stored.where(F.col(stored_time).between(since, until))
+        return lookup(in_range, new.select(*_PAIR).distinct(), _PAIR, "semi")
+
+    def _matches(self, requests: DataFrame, events: DataFrame) -> DataFrame:
+        own = f"asked div {self._max_wait}"
+        requests = requests.withColumn("period", F.expr(f"explode(array({own}, {own} + 1))"))
+        events = events.withColumn("period", F.expr(f"ts div {self._max_wait}"))
+        return (
+            all_matches(requests, events, [*_PAIR, "period"])
+            .withColumn("wait_seconds", F.expr("ts - asked"))
+            .where(f"wait_seconds BETWEEN 0 AND {self._max_wait}")
+        )

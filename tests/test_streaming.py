@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar.functions.ratings import unusable
-from halfstar.queries import streams, streams_sql
+from halfstar.queries import ingestion_sql, streams, streams_sql
 from halfstar.sources import raw
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Table
@@ -77,6 +77,14 @@ def test_a_crash_between_the_two_tables_loses_and_repeats_no_line(spark, tmp_pat
         assert_same_rows(ingest.quarantine.read(), [("broken",)] * 2)
 
 
+def test_the_ingest_query_resumes_in_the_same_output(spark, awkward_dir, tmp_path):
+    with stopping_after_commit("ratings"), pytest.raises(StreamingQueryException, match="Stopped"):
+        streams.stream_ingest_ratings(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        stored = streams.stream_ingest_ratings(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(stored, ingestion_sql.INGESTED_RATINGS, awkward_dir)
+
+
 def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_job(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     job.append_once(table, spark.range(1), batch_id=3)
