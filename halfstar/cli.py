@@ -20,6 +20,7 @@ from halfstar.queries import (
     splitting,
     streams,
 )
+from halfstar.plans.splits import Rows
 from halfstar.session import build_session
 from halfstar.sources import raw
 from halfstar.sources.dataset import Dataset
@@ -37,6 +38,8 @@ QUERY_MODULES = (
     basics,
 )
 
+_QUERY_FLAGS = {"output": "--output", "splits": "--splits on its own", "rows": "--set"}
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by name."""
@@ -60,8 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "query":
         if options.name not in queries:
             parser.error(f"there is no query {options.name}; see `halfstar list`")
-        if options.output and "output" not in inspect.signature(queries[options.name]).parameters:
-            parser.error(f"{options.name} takes no output folder; use --save to keep its result")
+        _check_query_options(parser, options)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
@@ -72,9 +74,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _check_query_options(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    accepted = inspect.signature(available_queries()[options.name]).parameters
+    for name in _query_arguments(options).keys() - accepted.keys():
+        parser.error(f"{options.name} takes no {_QUERY_FLAGS[name]}")
+    if "output" in accepted and not options.output:
+        parser.error(f"{options.name} stores tables; name a folder for them with --output")
+
+
+def _query_arguments(options: argparse.Namespace) -> dict[str, object]:
+    given = {"output": options.output, "splits": options.splits}
+    if options.set:
+        given["rows"] = Rows(options.set, given.pop("splits"))
+    return {name: value for name, value in given.items() if value}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    output = [options.output] if options.output else []
-    return available_queries()[options.name](spark, options.data, *output)
+    return available_queries()[options.name](spark, options.data, **_query_arguments(options))
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -117,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("data", help="folder with ratings.parquet, movies.parquet and so on")
     query.add_argument("--output", help="folder for the tables that the query stores")
+    query.add_argument("--splits", help="output of train_test_split, instead of splitting anew")
+    query.add_argument("--set", choices=["dev", "train"], help="read only this set of the ratings")
 
     whole = command("study", _study, "run or resume the whole study from raw text files")
     whole.add_argument("ratings", help="lines of user_id::item_id::rating::ts")

@@ -35,6 +35,21 @@ class NestedSplit:
 
     validation: DataFrame
     _drawn_dev: DataFrame
+    _stored_held: DataFrame | None = None
+
+    @classmethod
+    def of_labelled(cls, rows: DataFrame) -> "NestedSplit":
+        """The inverse of `labelled`. Every set is a plain filter on `split`."""
+
+        def part(names: str, *flags: str) -> DataFrame:
+            chosen = rows.where(F.col("split").isin(names.split()))
+            return chosen.selectExpr("*", *flags).drop("split")
+
+        return cls(
+            part("validation"),
+            part("train test dropped", "split <> 'train' AS held"),
+            part("test dropped", "split = 'test' AS known"),
+        )
 
     @property
     def dev(self) -> DataFrame:
@@ -72,7 +87,7 @@ class NestedSplit:
 
     @cached_property
     def _held(self) -> DataFrame:
-        return _held_rows(self._drawn_dev)
+        return _held_rows(self._drawn_dev) if self._stored_held is None else self._stored_held
 
 
 def validation_draw(

@@ -1,9 +1,13 @@
 """Storing splits, one folder per set. A split that fails its check is never published."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.splits import holdout_split, nested_split
+from halfstar.operators.splits import NestedSplit, holdout_split, nested_split
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import Table
 
 
@@ -11,6 +15,37 @@ class SplitError(RuntimeError):
     """A written split is not what it has to be."""
 
 
+@dataclass(frozen=True)
+class Rows:
+    """Which ratings a query reads: all, or one set of the nested split, as stored in `splits`."""
+
+    name: Literal["all", "dev", "train"] = "all"
+    splits: str | None = None
+
+    def of(self, spark: SparkSession, data_dir: str) -> Dataset:
+        """The dataset with these rows as its ratings."""
+        data = Dataset(spark, data_dir)
+        if self.name == "all":
+            return data
+        split = study_split(data, self.splits)
+        return Dataset(spark, data_dir, {"dev": split.dev, "train": split.train}[self.name])
+
+
+ALL = Rows()
+
+
+def study_split(data: Dataset, splits: str | None = None, *unneeded: str) -> NestedSplit:
+    """The nested split that is stored in the folder `splits`, or else the same one drawn anew."""
+    if splits:
+        return load_nested_split(data.spark, splits)
+    return nested_split(data.usable_ratings.drop(*unneeded))
+
+
+def load_nested_split(spark: SparkSession, output: str) -> NestedSplit:
+    """The split that `store_nested_split` wrote to `output`. Each set scans only its own files."""
+    return NestedSplit.of_labelled(Table(spark, f"{output}/splits").read())
+
+
 def store_holdout_split(ratings: DataFrame, output: str) -> DataFrame:
     """Store on-scale ratings as `holdout`, partitioned into `dev` and `validation`."""
     table = Table(ratings.sparkSession, f"{output}/holdout")

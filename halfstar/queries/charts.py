@@ -4,57 +4,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.analysis import overview, popularity, timeline, users
 from halfstar.models import diagnostics
+from halfstar.plans.charts import store_charts
+from halfstar.plans.splits import ALL, Rows, store_nested_split
 from halfstar.sources.dataset import Dataset
+from halfstar.sources.scratch import scratch_path
 
 
-def hist_rating_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_rating_type(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings in bins of width 0.2, whole stars apart from half stars."""
-    return overview.rating_type_histogram(Dataset(spark, data_dir).usable_ratings)
+    return overview.rating_type_histogram(rows.of(spark, data_dir).usable_ratings)
 
 
-def hist_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_release_year(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings in 30 bins of the film's release year, after 1970."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return timeline.release_year_histogram(data.ratings, data.movies)
 
 
-def hist_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_rating_year(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings in 30 bins of the year in which they were given, after 1970."""
-    return timeline.rating_year_histogram(Dataset(spark, data_dir).ratings)
+    return timeline.rating_year_histogram(rows.of(spark, data_dir).ratings)
 
 
-def hist_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_item_activity(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Films in ten bins of their number of ratings, on a log scale."""
-    return overview.activity_histogram(Dataset(spark, data_dir).ratings, "item_id")
+    return overview.activity_histogram(rows.of(spark, data_dir).ratings, "item_id")
 
 
-def hist_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_user_activity(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Users in ten bins of their number of ratings, on a log scale."""
-    return overview.activity_histogram(Dataset(spark, data_dir).ratings, "user_id")
+    return overview.activity_histogram(rows.of(spark, data_dir).ratings, "user_id")
 
 
-def hist_item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_item_effect(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Films in ten bins of their plain effect."""
-    return diagnostics.item_effect_histogram(Dataset(spark, data_dir).usable_ratings)
+    return diagnostics.item_effect_histogram(rows.of(spark, data_dir).usable_ratings)
 
 
-def hist_active_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_active_user_mean(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Users with at least 100 ratings in 30 bins of their mean rating."""
-    return users.active_user_histogram(Dataset(spark, data_dir).usable_ratings)
+    return users.active_user_histogram(rows.of(spark, data_dir).usable_ratings)
 
 
-def boxplot_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def boxplot_by_release_year(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Quartiles, whiskers and outliers of the films' rating counts, per release year."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.counts_boxplot(data.ratings, data.movies)
 
 
-def boxplot_outlier_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def boxplot_outlier_items(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The films beyond the whiskers of their release year's box."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.count_outliers(data.ratings, data.movies)
 
 
-def weekly_trend_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_trend_smooth(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """A smooth curve with a 95% band through the weekly mean ratings."""
-    return timeline.weekly_trend(Dataset(spark, data_dir).usable_ratings)
+    return timeline.weekly_trend(rows.of(spark, data_dir).usable_ratings)
+
+
+def study_chart_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, splits: str | None = None
+) -> DataFrame:
+    """Store the tables of all the study's charts from one split, and list all their numbers."""
+    data, output = Dataset(spark, data_dir), output or scratch_path(spark)
+    if not splits:
+        store_nested_split(data.usable_ratings, output)
+    return store_charts(splits or output, data.movies, output)

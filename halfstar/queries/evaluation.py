@@ -1,12 +1,16 @@
-"""Predictions and errors on held-out ratings, and the choice of penalties."""
+"""Predictions and errors on held-out ratings, and the choice of penalties.
+
+`splits` names the output folder of `train_test_split`. Without it, the same split is drawn anew.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import diagnostics, extensions, factors, ladder, regression, replay
+from halfstar.models import diagnostics, extensions, factors, ladder, neighbours, regression, replay
 from halfstar.models.fitting import PLAIN, SHRUNK, fit_full_model, fit_shrunk_model
 from halfstar.models.sweeps import PenaltySweep
-from halfstar.operators.splits import NestedSplit, nested_split
-from halfstar.plans import study, training
+from halfstar.operators.splits import NestedSplit
+from halfstar.plans import effects, study, training
+from halfstar.plans.splits import store_nested_split, study_split
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
 
@@ -20,28 +24,40 @@ def full_study_run(spark: SparkSession, data_dir: str, output: str | None = None
     return study.run_study(spark, *inputs, output or scratch_path(spark), file_format="parquet")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The test error of each of the ten models, with the best one marked."""
     data = Dataset(spark, data_dir)
-    split = nested_split(data.usable_ratings)
+    split = study_split(data, splits)
     return ladder.fit_ladder(split.train, data.movies).leaderboard(split.held_out)
 
 
-def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_from_stored_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, splits: str | None = None
+) -> DataFrame:
+    """Save the effects fitted on a stored split, and show the test error of every estimate."""
+    data, output = Dataset(spark, data_dir), output or scratch_path(spark)
+    if not splits:
+        store_nested_split(data.usable_ratings, output)
+    effects.fit_effects(splits or output, data.movies, output)
+    return effects.score_estimates(splits or output, data.movies, output)
+
+
+def best_model(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The model with the lowest test error."""
-    return model_leaderboard(spark, data_dir).where("is_best").select("step", "method", "rmse")
+    board = model_leaderboard(spark, data_dir, splits)
+    return board.where("is_best").select("step", "method", "rmse")
 
 
-def item_user_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_user_rmse(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The test error of the mean with plain film and user effects."""
-    split = _timeless_split(spark, data_dir)
+    split = _timeless_split(spark, data_dir, splits)
     return ladder.score(fit_shrunk_model(split.train, PLAIN).predict(split.test))
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Every test rating with the plain and the mixed four-effect prediction."""
     data = Dataset(spark, data_dir)
-    split = nested_split(data.usable_ratings)
+    split = study_split(data, splits)
     predictions = ladder.fit_ladder(split.train, data.movies).predict(split.held_out)
     return predictions.selectExpr(
         "rating_id",
@@ -51,89 +67,101 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predict_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_mixed(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Every test rating with the terms of the mixture of shrunk and plain effects."""
     data = Dataset(spark, data_dir)
-    split = nested_split(data.usable_ratings)
+    split = study_split(data, splits)
     model = fit_full_model(split.train, data.movies, SHRUNK)
     return model.predict(split.test, data.movies).select(*_TERMS)
 
 
-def predict_final(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_final(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Every validation rating with the final model's prediction and what each effect adds."""
     data = Dataset(spark, data_dir)
-    split = nested_split(data.usable_ratings)
+    split = study_split(data, splits)
     model = ladder.fit_final_model(split, data.movies)
     return model.predict(split.validation, data.movies).select(*_TERMS)
 
 
-def final_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_validation_rmse(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """The headline result: the final model's error on the untouched validation set."""
-    return ladder.score(predict_final(spark, data_dir))
+    return ladder.score(predict_final(spark, data_dir, splits))
 
 
-def sweep_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_item_lambda(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The test error of the film model at 41 penalties."""
-    return _sweep(spark, data_dir).item_penalties()
+    return _sweep(spark, data_dir, splits).item_penalties()
 
 
-def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_lambda(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The film penalty with the lowest test error."""
-    return sweep_item_lambda(spark, data_dir).where("is_best").drop("is_best")
+    return sweep_item_lambda(spark, data_dir, splits).where("is_best").drop("is_best")
 
 
-def sweep_shared_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_shared_lambda(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The test error of the film and user model at eleven penalties shared by both."""
-    return _sweep(spark, data_dir).shared_penalties()
+    return _sweep(spark, data_dir, splits).shared_penalties()
 
 
-def sweep_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_lambda_grid(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The test error at each of 1,681 pairs of film and user penalties."""
-    return _sweep(spark, data_dir).penalty_pairs()
+    return _sweep(spark, data_dir, splits).penalty_pairs()
 
 
-def tune_and_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tune_and_validate(
+    spark: SparkSession, data_dir: str, output: str | None = None, splits: str | None = None
+) -> DataFrame:
     """Choose both penalties from the data, save the final model and score it on validation."""
     data = Dataset(spark, data_dir)
     path = f"{output or scratch_path(spark)}/model"
-    return training.tune_and_validate(nested_split(data.usable_ratings), data.movies, path)
+    return training.tune_and_validate(study_split(data, splits), data.movies, path)
 
 
-def largest_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_residuals(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """The 40 test ratings that the film model misses most."""
-    split = _timeless_split(spark, data_dir)
+    split = _timeless_split(spark, data_dir, splits)
     return diagnostics.largest_residuals(split.train, split.test, Dataset(spark, data_dir).movies)
 
 
-def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_by_support(spark: SparkSession, data_dir: str, splits: str | None = None) -> DataFrame:
     """Plain and shrunk test errors for rarely and often seen films and users."""
-    split = _timeless_split(spark, data_dir)
+    split = _timeless_split(spark, data_dir, splits)
     return diagnostics.rmse_by_support(split.train, split.held_out)
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """Whether the shrunk model's predictions come true on average at each predicted level."""
-    split = _timeless_split(spark, data_dir)
+    split = _timeless_split(spark, data_dir, splits)
     return diagnostics.calibration(split.train, split.held_out)
 
 
-def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_bootstrap_interval(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """95% intervals on the test errors, which tell real gains between models from noise."""
-    split = _timeless_split(spark, data_dir)
+    split = _timeless_split(spark, data_dir, splits)
     return diagnostics.bootstrap_intervals(split.train, split.held_out)
 
 
-def extended_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def extended_model_leaderboard(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """Whether release year, age, genre combination or single genres improve the shrunk model."""
     data = Dataset(spark, data_dir)
-    split = nested_split(data.usable_ratings)
+    split = study_split(data, splits)
     return extensions.compare_extensions(split.train, split.held_out, data.movies)
 
 
-def learned_effect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_effect_weights(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """How much each of the four effects should count, learned on test, checked on validation."""
     data = Dataset(spark, data_dir)
-    split = nested_split(data.usable_ratings)
+    split = study_split(data, splits)
     model = fit_full_model(split.train, data.movies, SHRUNK)
     return regression.learn_effect_weights(model, split.test, split.validation, data.movies)
 
@@ -148,25 +176,35 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.yearly_backtest(Dataset(spark, data_dir).usable_ratings)
 
 
+def neighbour_predictions(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
+    """Every test rating predicted from the user's ratings of similar films, with the nearest."""
+    split = _timeless_split(spark, data_dir, splits)
+    return neighbours.predict_by_neighbours(split.train, split.held_out)
+
+
 def latent_factor_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, splits: str | None = None
 ) -> DataFrame:
     """Every test rating predicted without and with saved factors that were learned on train."""
-    split = _timeless_split(spark, data_dir)
+    split = _timeless_split(spark, data_dir, splits)
     model = training.train_factor_model(split.train, f"{output or scratch_path(spark)}/model")
     return model.predict(split.test).select("rating_id", "rating", "baseline", "pred")
 
 
-def latent_factor_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def latent_factor_tuning(
+    spark: SparkSession, data_dir: str, splits: str | None = None
+) -> DataFrame:
     """Test errors by number of factors and penalty, and the winner's validation error."""
-    return factors.tune_factors(_timeless_split(spark, data_dir))
+    return factors.tune_factors(_timeless_split(spark, data_dir, splits))
 
 
-def _timeless_split(spark: SparkSession, data_dir: str) -> NestedSplit:
+def _timeless_split(spark: SparkSession, data_dir: str, splits: str | None) -> NestedSplit:
     """The split for models without a week effect, which need not carry the time along."""
-    return nested_split(Dataset(spark, data_dir).usable_ratings.drop("ts"))
+    return study_split(Dataset(spark, data_dir), splits, "ts")
 
 
-def _sweep(spark: SparkSession, data_dir: str) -> PenaltySweep:
-    split = _timeless_split(spark, data_dir)
+def _sweep(spark: SparkSession, data_dir: str, splits: str | None) -> PenaltySweep:
+    split = _timeless_split(spark, data_dir, splits)
     return PenaltySweep(split.train, split.test)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.analysis import estimates, genres, overview, popularity, timeline, users
 from halfstar.plans.reports import store_exploration
+from halfstar.plans.splits import ALL, Rows
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
 
@@ -14,138 +15,138 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
     return store_exploration(data.usable_ratings, data.movies, output or scratch_path(spark))
 
 
-def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_overview(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The ratings in one row: size, films, users, mean and earliest years."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return overview.dataset_overview(data.ratings, data.movies)
 
 
-def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def head_rows(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The first six ratings with their films."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return overview.head_rows(data.ratings, data.movies)
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How often each rating value was given, most common first."""
-    return overview.rating_distribution(Dataset(spark, data_dir).ratings)
+    return overview.rating_distribution(rows.of(spark, data_dir).ratings)
 
 
-def most_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_rated_items(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """All rated films, numbered by how often they were rated."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.most_rated_items(data.ratings, data.movies)
 
 
-def first_rating_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_rating_per_item(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The first stored rating of each film from 1915."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.first_rating_per_item(data.ratings, data.movies)
 
 
-def top_items_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items_of_year(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The films from 1995, ranked by their number of ratings."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.top_items_of_year(data.ratings, data.movies)
 
 
-def item_rating_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_rating_rate(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings per year on the market, and the mean rating, of each film since 1993."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.item_rating_rate(data.usable_ratings, data.movies)
 
 
-def top_items_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items_by_rate(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The 25 films with the most ratings per year on the market, with ties."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return popularity.top_items_by_rate(data.usable_ratings, data.movies)
 
 
-def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_by_release_year(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings per release year of the film, busiest year first."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return timeline.ratings_by_release_year(data.ratings, data.movies)
 
 
-def ratings_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_by_rating_year(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings per year in which they were given, busiest year first."""
-    return timeline.ratings_by_rating_year(Dataset(spark, data_dir).ratings)
+    return timeline.ratings_by_rating_year(rows.of(spark, data_dir).ratings)
 
 
-def weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_mean_rating(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The mean rating of each week, which shows drift over time."""
-    return timeline.weekly_mean_rating(Dataset(spark, data_dir).usable_ratings)
+    return timeline.weekly_mean_rating(rows.of(spark, data_dir).usable_ratings)
 
 
-def genre_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_match_counts(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings of films whose genres mention Drama, Comedy, Thriller or Romance."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.genre_match_counts(data.ratings, data.movies)
 
 
-def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_counts(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Ratings per single genre."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.genre_counts(data.ratings, data.movies)
 
 
-def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_genres(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The ten most rated single genres, with ties."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.top_genres(data.ratings, data.movies)
 
 
-def genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_share(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Each single genre's rank and share of all genre mentions."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.genre_share(data.ratings, data.movies)
 
 
-def genre_combo_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_combo_intervals(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The mean rating with error bars of each genre combination rated at least 1,000 times."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.genre_combo_intervals(data.usable_ratings, data.movies)
 
 
-def top_items_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_items_per_genre(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The ten most rated films of every genre, with ties."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.top_items_per_genre(data.ratings, data.movies)
 
 
-def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_year_trends(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Each genre's ratings, audience, mean and share from year to year."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return genres.genre_year_trends(data.usable_ratings, data.movies)
 
 
-def user_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_mean_ratings(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Each user's mean rating beside the mean of all ratings."""
-    return users.user_and_global_means(Dataset(spark, data_dir).usable_ratings)
+    return users.user_and_global_means(rows.of(spark, data_dir).usable_ratings)
 
 
-def active_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_user_means(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The mean rating of each user with at least 100 ratings."""
-    return users.active_user_means(Dataset(spark, data_dir).usable_ratings)
+    return users.active_user_means(rows.of(spark, data_dir).usable_ratings)
 
 
-def active_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_user_ratings(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """All ratings of users with at least 100, with the support of their user and film."""
-    return users.active_user_ratings(Dataset(spark, data_dir).ratings)
+    return users.active_user_ratings(rows.of(spark, data_dir).ratings)
 
 
-def approx_audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_counts(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Estimated distinct users and films per genre, by year and overall."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return estimates.audience_counts(data.ratings, data.movies)
 
 
-def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_activity_quantiles(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Estimated quantiles of rating counts and mean ratings across films and across users."""
-    return estimates.activity_quantiles(Dataset(spark, data_dir).usable_ratings)
+    return estimates.activity_quantiles(rows.of(spark, data_dir).usable_ratings)
 
 
-def approx_most_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_most_rated_items(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The 100 most rated films, with counts right to within one in 100,000 of all ratings."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return estimates.heavy_hitters(data.ratings, data.movies)

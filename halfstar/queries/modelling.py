@@ -1,4 +1,4 @@
-"""Models fitted on all on-scale ratings: their estimates, their upkeep and their use."""
+"""Models fitted on the on-scale ratings, or on chosen `rows`: their estimates, upkeep and use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,66 +12,69 @@ from halfstar.models.fitting import (
 )
 from halfstar.models.ladder import UNTUNED_ITEM_PENALTY
 from halfstar.plans import training
+from halfstar.plans.splits import ALL, Rows
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
 
 
-def model_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_global_mean(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The simplest model: the mean `mu` of all `n` ratings."""
-    return Dataset(spark, data_dir).usable_ratings.selectExpr("avg(rating) AS mu", "count(*) AS n")
+    return rows.of(spark, data_dir).usable_ratings.selectExpr("avg(rating) AS mu", "count(*) AS n")
 
 
-def effect_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_item(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How far each film is rated above the mean."""
-    fit = fit_items(Dataset(spark, data_dir).usable_ratings)
+    fit = fit_items(rows.of(spark, data_dir).usable_ratings)
     return fit.item_effects(PLAIN.item).withColumnRenamed("estimate", "b_i")
 
 
-def effect_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_user(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How far each user rates above the mean plus the film effect."""
-    fit = fit_items_and_users(Dataset(spark, data_dir).usable_ratings, PLAIN)
+    fit = fit_items_and_users(rows.of(spark, data_dir).usable_ratings, PLAIN)
     return fit.user_effects(PLAIN).withColumnRenamed("estimate", "b_u")
 
 
-def effect_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_week(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How far each week's ratings lie above what the film and user effects predict."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     model = fit_full_model(data.usable_ratings, data.movies)
     return model.effects["week"].withColumnRenamed("estimate", "b_t")
 
 
-def effect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_genres(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How far each genre combination lies above what the film, user and week effects predict."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     model = fit_full_model(data.usable_ratings, data.movies)
     return model.effects["genres"].withColumnRenamed("estimate", "b_g")
 
 
-def effect_item_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_item_regularized(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The film effects, shrunk toward zero for rarely rated films."""
-    fit = fit_items(Dataset(spark, data_dir).usable_ratings)
+    fit = fit_items(rows.of(spark, data_dir).usable_ratings)
     return fit.item_effects(SHRUNK.item).withColumnRenamed("estimate", "b_i")
 
 
-def effect_user_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_user_regularized(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The user effects after shrunk film effects, shrunk toward zero for occasional users."""
-    fit = fit_items_and_users(Dataset(spark, data_dir).usable_ratings, SHRUNK)
+    fit = fit_items_and_users(rows.of(spark, data_dir).usable_ratings, SHRUNK)
     return fit.user_effects(SHRUNK).withColumnRenamed("estimate", "b_u")
 
 
-def fit_bias_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_bias_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows: Rows = ALL
+) -> DataFrame:
     """Fit and save the mean with plain film, user, week and genres effects."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     path = f"{output or scratch_path(spark)}/model"
     return training.train_full_model(data.usable_ratings, data.movies, path)
 
 
 def fit_regularized_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rows: Rows = ALL
 ) -> DataFrame:
     """Fit and save the mean with shrunk film and user effects."""
     path = f"{output or scratch_path(spark)}/model"
-    return training.train_shrunk_model(Dataset(spark, data_dir).usable_ratings, path)
+    return training.train_shrunk_model(rows.of(spark, data_dir).usable_ratings, path)
 
 
 def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,64 +95,64 @@ def score_request_batch(spark: SparkSession, data_dir: str, output: str | None =
     return training.score_requests(f"{output}/model", data.score_requests, data.movies, output)
 
 
-def extreme_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_item_effects(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The ten best and ten worst films by plain effect, which are mostly obscure ones."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return diagnostics.extreme_item_effects(data.usable_ratings, data.movies)
 
 
-def top_effects_with_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_effects_with_support(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The ten highest plain film effects, with the few ratings that stand behind them."""
-    return extreme_item_effects(spark, data_dir).where("side = 'top'").drop("side")
+    return extreme_item_effects(spark, data_dir, rows).where("side = 'top'").drop("side")
 
 
-def extreme_regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_regularized_effects(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The ten best and ten worst films once the effects of rarely rated ones are shrunk."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return diagnostics.extreme_item_effects(data.usable_ratings, data.movies, UNTUNED_ITEM_PENALTY)
 
 
-def shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrinkage_comparison(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Each film's plain and shrunk effect beside its number of ratings."""
-    return diagnostics.shrinkage_comparison(Dataset(spark, data_dir).usable_ratings)
+    return diagnostics.shrinkage_comparison(rows.of(spark, data_dir).usable_ratings)
 
 
-def shrinkage_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrinkage_path(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How the film effects shrink along the grid of penalties."""
-    return diagnostics.shrinkage_path(Dataset(spark, data_dir).usable_ratings)
+    return diagnostics.shrinkage_path(rows.of(spark, data_dir).usable_ratings)
 
 
-def effect_single_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_single_genre(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """An effect for each single genre instead of each combination."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return extensions.single_genre_effects(data.usable_ratings, data.movies)
 
 
-def effect_item_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_item_age(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How the years between a film's release and its rating shift the rating."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return extensions.age_effects(data.usable_ratings, data.movies)
 
 
-def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_genre_affinity(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """How much more each user likes each genre than the film and user effects predict."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return extensions.genre_affinity(data.usable_ratings, data.movies)
 
 
-def backfit_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfit_bias_model(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """The four effects after five cycles of refitting each against the others."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return joint.backfit(data.usable_ratings, data.movies).estimates()
 
 
-def converged_item_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def converged_item_user_effects(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Penalised film and user effects, fitted until each agrees with the other."""
-    estimates = joint.fit_jointly(Dataset(spark, data_dir).usable_ratings).estimates()
+    estimates = joint.fit_jointly(rows.of(spark, data_dir).usable_ratings).estimates()
     return estimates.selectExpr("effect", "bigint(effect_key) AS entity_id", "n", "estimate")
 
 
-def genre_tag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_tag_regression(spark: SparkSession, data_dir: str, rows: Rows = ALL) -> DataFrame:
     """Joint weights of single genres, which predict the rating of a film nobody has rated."""
-    data = Dataset(spark, data_dir)
+    data = rows.of(spark, data_dir)
     return regression.genre_tag_weights(data.usable_ratings, data.movies)

@@ -14,10 +14,14 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(8 * 2**30), "maxFileAge": "3650
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables of `schemas.TABLES`, each a file or a folder named `<table>.parquet`."""
+    """The tables of `schemas.TABLES`, each a file or a folder named `<table>.parquet`.
+
+    With `chosen_ratings`, such as a training set, those rows stand in for the stored ratings.
+    """
 
     spark: SparkSession
     folder: str
+    chosen_ratings: DataFrame | None = None
 
     def path(self, name: str) -> str:
         """Where one table lies."""
@@ -36,7 +40,7 @@ class Dataset:
     @property
     def ratings(self) -> DataFrame:
         """Every stored rating, unchecked."""
-        return self.table("ratings")
+        return self.table("ratings") if self.chosen_ratings is None else self.chosen_ratings
 
     @property
     def usable_ratings(self) -> DataFrame:

@@ -41,7 +41,15 @@ def test_raw_files_are_loaded(spark, tmp_path, command):
     assert_same_rows(Table(spark, f"{tmp_path}/out/ratings").read(), [(1, 2, 3.0, 4)])
 
 
-@pytest.mark.parametrize("arguments", [["nonsense", "in"], ["head_rows", "in", "--output", "out"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["nonsense", "in"],
+        ["head_rows", "in", "--output", "out"],
+        ["fit_bias_model", "in"],
+        ["model_leaderboard", "in", "--set", "train"],
+    ],
+)
 def test_mistakes_are_reported_before_anything_runs(arguments):
     with pytest.raises(SystemExit):
         cli.main(["query", *arguments])
