@@ -45,6 +45,12 @@ class Vocabulary:
         except (KeyError, OverflowError, TypeError):
             return None
 
+    def round_trip(self, text: str) -> tuple[bytes, bytes]:
+        """The ids of a text as little-endian 32-bit integers, and the bytes that they decode to."""
+        ids, step = self.encode(text), self._chunk_chars
+        decoded = (self.decode(ids[at : at + step].tolist()) for at in range(0, len(ids), step))
+        return ids.tobytes(), b"".join(decoded)
+
     def _chunks(self, text: str) -> Iterator[str]:
         start = 0
         while cut := _SAFE_CUT.search(text, start + self._chunk_chars):
@@ -108,10 +114,5 @@ class BytePairCodec:
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Encode and decode in one pass. Adds `packed_ids`, little-endian uint32, and `decoded`."""
-
-        def both(text: str) -> tuple[bytes, bytes]:
-            ids = self.vocabulary.encode(text)
-            return ids.tobytes(), self.vocabulary.decode(ids.tolist())
-
-        fields = per_text(both, "struct<packed_ids: binary, decoded: binary>")(unicode_text())
-        return with_fields(docs, fields, ["packed_ids", "decoded"])
+        both = per_text(self.vocabulary.round_trip, "struct<packed_ids: binary, decoded: binary>")
+        return with_fields(docs, both(unicode_text()), ["packed_ids", "decoded"])
