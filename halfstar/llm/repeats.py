@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.frames import digest, distinct_texts, per_text
 from halfstar.llm.hashing import sliding_minimum, window_hashes, word_hashes
 from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.skew import shuffle_partitions
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 # An owner is a place this many windows long, and gets at most `max_runs` runs per anchor in it.
@@ -86,10 +87,10 @@ class RepeatSearch:
         texts = distinct_texts(docs)
         found, spent = [self._whole_copies(texts)], [texts]
         if reach:
-            stretches, any_crowded = self._stretches(texts, reach)
-            found.append(self._search_shards(stretches.where("owner IS NOT NULL")))
+            stretches, sizes = self._stretches(texts, reach)
+            found.append(self._search_shards(stretches.where("owner IS NOT NULL"), sizes["owned"]))
             spent.append(stretches)
-            if any_crowded:
+            if sizes["crowded"]:
                 crowded = stretches.where("owner IS NULL")
                 within = self._spans(crowded, max(1, reach // REFINEMENT) if reach > 1 else 0)
                 found.append(_in_whole_texts(crowded, within))
@@ -105,8 +106,8 @@ class RepeatSearch:
         spans = copied.select("digest", F.lit(0).alias("start"), length.alias("end"))
         return spans.where(F.col("end") >= self.window)
 
-    def _stretches(self, texts: DataFrame, reach: int) -> tuple[DataFrame, bool]:
-        """The parts of texts that may hold repeats. Those of crowded anchors have no owner."""
+    def _stretches(self, texts: DataFrame, reach: int) -> tuple[DataFrame, dict[str, int]]:
+        """The parts of texts that may hold repeats, and their bytes: `owned` or else `crowded`."""
         anchor_runs = per_text(partial(_anchor_runs, self.units, self.window, reach), _RUNS)
         runs = materialize(texts.select("text_id", F.inline(anchor_runs("text"))))
         place = F.xxhash64("text_id", F.floor(F.col("start") / (OWNER_WINDOWS * self.window)))
@@ -118,13 +119,19 @@ class RepeatSearch:
         routes = routed.agg(F.expr("sort_array(collect_list(struct(start, end, owner))) AS runs"))
         cut = per_text(partial(_cut, self.units), _STRETCHES)
         pieces = texts.join(routes, "text_id").select("digest", F.inline(cut("text", "runs")))
-        stretches, found = materialize_measured(pieces, crowded="count_if(owner IS NULL)")
+        measured = materialize_measured(
+            pieces,
+            owned="coalesce(sum(if(owner IS NULL, 0, length(text))), 0)",
+            crowded="coalesce(sum(if(owner IS NULL, length(text), 0)), 0)",
+        )
         discard(runs, shared)
-        return stretches, found["crowded"] > 0
+        return measured
 
-    def _search_shards(self, stretches: DataFrame) -> DataFrame:
+    def _search_shards(self, stretches: DataFrame, n_bytes: int) -> DataFrame:
         search = partial(_search, self.locate, self.window, self.sharding.shard_bytes)
-        dealt = stretches.repartition("owner").sortWithinPartitions("owner")
+        # Spark would size these tasks by bytes, which here cost far more than usual.
+        tasks = min(shuffle_partitions(stretches), n_bytes // self.sharding.shard_bytes + 1)
+        dealt = stretches.repartition(tasks, "owner").sortWithinPartitions("owner")
         return dealt.mapInArrow(search, "digest binary, start int, end int")
 
 
