@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach, digest, per_slice, unicode_text, utf8
-from halfstar.llm.templates import KIND_BITS, back_references, template_windows, tokenizer
+from halfstar.llm.templates import KIND_BITS, Tokenizer, back_references, template_windows
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
@@ -100,7 +100,7 @@ def _item_windows(matching: Matching, texts: list[str]) -> list[list[tuple]]:
             for at, value in zip(starts.tolist(), hashes.view(np.int64).tolist(), strict=True):
                 yield value, at, signed[at : at + width], pattern[at : at + width]
 
-    return [list(windows(tokens)) for tokens in map(tokenizer(), texts)]
+    return [list(windows(tokens)) for tokens in map(Tokenizer(), texts)]
 
 
 def _bitmap(index: DataFrame, n_windows: int) -> np.ndarray:
@@ -116,7 +116,7 @@ def _probe(
     bitmap: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The windows of the documents that may be the benchmark's, each with its tokens."""
-    tokenize, words, rows = tokenizer(), bitmap.value, []
+    tokenize, words, rows = Tokenizer(), bitmap.value, []
     for batch in batches:
         for key, text in zip(*batch.columns, strict=True):
             tokens = tokenize(text.as_py())

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+Positions = np.ndarray | slice
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
+_KEPT_POWERS = 2**15
+_first_powers: dict[int, np.ndarray] = {}
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """One fingerprint per word."""
@@ -16,12 +21,14 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """One fingerprint per `width` consecutive unsigned values, in time independent of `width`."""
-    n = len(values) - width + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
+    return span_hashes(values, slice(max(0, len(values) - width + 1)), slice(width, None))
+
+
+def span_hashes(values: np.ndarray, starts: Positions, ends: Positions) -> np.ndarray:
+    """One fingerprint per span of unsigned values, from the running sum of a polynomial."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    return scramble((sums[width:] - sums[:n]) * _powers(_BASE_INVERSE, n))
+    (values * _powers(_BASE, len(values))).cumsum(out=sums[1:])
+    return scramble((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(values))[starts])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -42,4 +49,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.full(n, base, np.uint64).cumprod()
+    if n > _KEPT_POWERS:
+        return np.full(n, base, np.uint64).cumprod()
+    if base not in _first_powers:
+        _first_powers[base] = np.full(_KEPT_POWERS, base, np.uint64).cumprod()
+    return _first_powers[base][:n]

@@ -1,13 +1,11 @@
 """Texts as templates: words in lower case, with typed slots for numbers, names and units."""
 
-import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+import pyarrow.compute as pc
 
-from halfstar.llm.hashing import scramble, window_hashes
+from halfstar.llm.hashing import scramble, span_hashes, window_hashes
 
 # A token is one integer: its kind in the two lowest bits, above them a hash of its value.
 PLAIN, NUMBER, UNIT, NAME = range(4)
@@ -26,15 +24,53 @@ UNIT_WORDS = frozenset(
     "$ € £ ¥ % cent dollar euro percent degree".split()
 )
 
-_TOKEN = re.compile(r"[^\W\d_]++|\d++(?:[.,:/]\d++)*+|[$€£¥%]")
 _PLACEHOLDERS = scramble(np.arange(2**KIND_BITS, dtype=np.uint64))
-_REMEMBERED_WORDS = 2**17
+_OTHER, _JOINER, _LETTER, _DIGIT, _SIGN = range(5)
 
 
-def tokenizer() -> Callable[[str], np.ndarray]:
-    """A function from a text to its tokens. Punctuation and white space are left out."""
-    token = lru_cache(_REMEMBERED_WORDS)(_token)
-    return lambda text: np.fromiter(map(token, _TOKEN.findall(text)), np.uint64)
+class Tokenizer:
+    """Turns a text into tokens: runs of letters, numbers like `3,500.5`, and signs of units.
+
+    Punctuation and white space are left out. Characters are classified by table, a text at a time.
+    """
+
+    def __init__(self):
+        codes = np.arange(0x110000, dtype="<u4")
+        codes[0xD800:0xE000] = ord(" ")
+        characters = codes.view("<U1")
+        self._classes = np.where(np.strings.isalpha(characters), _LETTER, _OTHER).astype(np.uint8)
+        self._classes[np.strings.isdecimal(characters)] = _DIGIT
+        self._classes[_code_points(".,:/")] = _JOINER
+        self._classes[_code_points("$€£¥%")] = _SIGN
+        self._kinds = np.where(np.strings.isupper(characters), NAME, PLAIN).astype(np.uint8)
+        self._kinds[self._classes == _DIGIT] = NUMBER
+        folded = pc.utf8_lower(pc.utf8_upper(codes.tobytes().decode("utf-32-le")))
+        self._folded = _code_points(folded.as_py())
+
+        plurals = {f"{unit}s": unit for unit in UNIT_WORDS if unit.isalpha()}
+        known = {}
+        for word in (*NUMBER_WORDS, *UNIT_WORDS, *plurals):
+            (spelling, value), _ = self._words(f"{word} {plurals.get(word, word)}")
+            known[spelling] = value << KIND_BITS | (NUMBER if word in NUMBER_WORDS else UNIT)
+        self._spellings, self._known = np.array(sorted(known.items())).T.copy()
+
+    def __call__(self, text: str) -> np.ndarray:
+        values, kinds = self._words(text)
+        nearest = self._spellings[:-1].searchsorted(values)
+        is_known = self._spellings.take(nearest) == values
+        return np.where(is_known, self._known.take(nearest), values << KIND_BITS | kinds)
+
+    def _words(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's value without regard to case, and the kind of its first character."""
+        codes = _code_points(f" {text.replace('ß', 'ss')} ")
+        classes = self._classes.take(codes)
+        digits, inner = classes == _DIGIT, classes[1:-1]
+        inner[(inner == _JOINER) & digits[:-2] & digits[2:]] = _DIGIT
+        borders = (classes[1:] != classes[:-1]).nonzero()[0] + 1
+        wanted = (classes.take(borders) > _JOINER).nonzero()[0]
+        starts, ends = borders.take(wanted), borders.take(wanted + 1)
+        values = span_hashes(self._folded.take(codes), starts, ends) >> KIND_BITS
+        return values, self._kinds.take(codes.take(starts))
 
 
 def template_windows(tokens: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,12 +96,5 @@ def back_references(tokens: np.ndarray) -> list[int]:
     return distances
 
 
-def _token(word: str) -> int:
-    value = word.casefold()
-    if word[0].isdecimal() or value in NUMBER_WORDS:
-        kind = NUMBER
-    elif value in UNIT_WORDS or value.removesuffix("s") in UNIT_WORDS:
-        kind, value = UNIT, value.removesuffix("s")
-    else:
-        kind = NAME if word[0].isupper() else PLAIN
-    return xxh3_64_intdigest(value.encode()) >> KIND_BITS << KIND_BITS | kind
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
