@@ -12,7 +12,6 @@ from halfstar.functions.metrics import rmse
 from halfstar.models.bias import TERMS, BiasModel
 from halfstar.models.fitting import item_totals
 from halfstar.operators.joins import lookup
-from halfstar.sources.local import local_table
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 TAG_PENALTY = 5.0
@@ -27,8 +26,6 @@ WEIGHT_TOLERANCE = 1e-7
 # Directions in which the effects vary less than this, relatively, are rounding noise.
 _RANK_TOLERANCE = 1e-12
 
-_WEIGHTS = "genre string, n bigint, weight double"
-
 
 def genre_tag_weights(
     ratings: DataFrame, movies: DataFrame, penalty: float = TAG_PENALTY

@@ -1,6 +1,9 @@
 """Ready-made queries: each takes a session and the folder of a `Dataset`, and returns a DataFrame.
 
 A query that stores results takes an optional `output` folder. Without one it writes to scratch
-space, which lasts until Spark exits. Beside each module, a `*_sql` module states the same results
-in plain DuckDB SQL, row by row and without any of the shortcuts, for the tests to compare with.
+space, which lasts until Spark exits. Where a query takes them, `splits` names a stored split and
+`rows` chooses one of its sets.
+
+Beside each module, a `*_sql` module states the same results in plain DuckDB SQL, row by row and
+without any of the shortcuts, for the tests to compare with.
 """
