@@ -174,7 +174,12 @@ def fit_four_effects(
     The week and genres effects always follow the plain film and user effects.
     """
     fit = fit_items_and_users(ratings, PLAIN, *settings, details=movies.select("item_id", "genres"))
-    return fit, fit_week_and_genres(residual_cells(fit.residuals(ratings, PLAIN)))
+    return fit, fit_context(ratings, fit)
+
+
+def fit_context(ratings: DataFrame, fit: ItemUserFit) -> dict[str, DataFrame]:
+    """The week and genres effects that follow a plain `fit` whose films carry their genres."""
+    return fit_week_and_genres(residual_cells(fit.residuals(ratings, PLAIN)))
 
 
 def fit_full_model(

@@ -13,10 +13,13 @@ from halfstar.models.bias import BiasModel, effect_lookups
 from halfstar.models.fitting import (
     PLAIN,
     SHRUNK,
+    ItemFit,
     ItemUserFit,
     Penalties,
+    fit_context,
     fit_four_effects,
     fit_items,
+    fit_items_and_users,
     fit_users,
 )
 from halfstar.models.selection import mark_best
@@ -86,10 +89,10 @@ def fit_ladder(train: DataFrame, movies: DataFrame, penalties: Penalties = SHRUN
     return Ladder(*fit_four_effects(train, movies, penalties), penalties)
 
 
-def refit_on_dev(dev: DataFrame, train: DataFrame, penalties: Penalties = SHRUNK) -> BiasModel:
-    """Shrunk film and user effects from all of `dev`, around the mean of `train`."""
-    mu, n = train.selectExpr("avg(rating)", "count(*)").first()
-    return fit_users(dev, replace(fit_items(dev), mu=mu, n=n), [penalties.item]).model(penalties)
+def refit_on_dev(dev: DataFrame, trained: ItemFit, penalties: Penalties = SHRUNK) -> BiasModel:
+    """Shrunk film and user effects from all of `dev`, around the mean of the `trained` fit."""
+    items = replace(fit_items(dev), mu=trained.mu, n=trained.n)
+    return fit_users(dev, items, [penalties.item]).model(penalties)
 
 
 def fit_final_model(
@@ -99,12 +102,14 @@ def fit_final_model(
 
     The mean and the week and genres effects deliberately stay those of the training rows.
     """
-    ladder, refitted = concurrently(
+    train = split.train
+    trained = fit_items_and_users(train, PLAIN, details=movies.select("item_id", "genres"))
+    context, refitted = concurrently(
         movies.sparkSession,
-        lambda: fit_ladder(split.train, movies, PLAIN),
-        lambda: refit_on_dev(split.dev, split.train, penalties),
+        lambda: fit_context(train, trained),
+        lambda: refit_on_dev(split.dev, trained, penalties),
     )
-    return refitted.with_effects(**ladder.context)
+    return refitted.with_effects(**context)
 
 
 def score(predictions: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def run_study(
     ladder = cache(lambda: fit_ladder(rows("train"), movies, penalties))
     leaderboard = stages.result("leaderboard", lambda: ladder().leaderboard(rows("test")))
     if not stages.is_done("model"):
-        refitted = refit_on_dev(rows("train", "test", "dropped"), rows("train"), penalties)
+        refitted = refit_on_dev(rows("train", "test", "dropped"), ladder().fit, penalties)
         final = refitted.with_effects(**ladder().context)
         final.save(stages.path("model"), penalties=penalties, **stages.notes)
     validation = stages.result("validation", validate)

@@ -6,7 +6,7 @@ import pytest
 
 from halfstar.models import sweeps
 from halfstar.models.bias import BiasModel
-from halfstar.models.fitting import Penalties, fit_full_model, fit_shrunk_model
+from halfstar.models.fitting import Penalties, fit_full_model, fit_items, fit_shrunk_model
 from halfstar.models.ladder import fit_ladder, refit_on_dev, score
 from halfstar.models.replay import yearly_backtest
 from halfstar.models.selection import mark_best
@@ -88,7 +88,7 @@ def test_a_saved_model_predicts_unknown_keys_from_what_it_has(spark, model, movi
 
 def test_the_final_refit_keeps_the_training_mean(spark, train):
     dev = train.union(ratings_table(spark, [(9, 9, 0.5, WEEK_A)]))
-    refitted = refit_on_dev(dev, train)
+    refitted = refit_on_dev(dev, fit_items(train))
     assert refitted.mu == 7 / 2
     assert estimates(refitted, "item")[-1] == pytest.approx((0.5 - 7 / 2) / (1 + 2.5))
 
