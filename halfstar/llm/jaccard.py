@@ -92,14 +92,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each group of `near_duplicate_groups`: that with the smallest `doc_id`.
 
     Null ids come last, and equal ids are decided by the rows' content. Rows without words all stay.
+    Only the rows that tie for the lead of a group are sorted.
     """
-    leaders = _grouped_texts(docs, similarity).where("leads").select("digest")
+    grouped = _grouped_texts(docs, similarity)
+    contested = materialize(
+        grouped.where("component_size > 1").select("digest", "component_id", "leads")
+    )
+    discard(grouped)
     rows = docs.select(F.struct("*").alias("row"), digest(utf8()).alias("digest"))
-    order = F.asc_nulls_last("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
-    copy = F.row_number().over(Window.partitionBy("digest").orderBy(*order))
-    firsts = rows.withColumn("copy", copy).where("copy = 1")
-    kept = firsts.join(leaders.hint("merge"), "digest", "semi").select("row.*")
-    return kept.union(docs.where(~F.coalesce(F.col("text").rlike(WORD), F.lit(False))))
+    judged = lookup(rows, contested, "digest")
+    tied = judged.where("leads AND row.doc_id <=> component_id")
+    by_content = Window.partitionBy("digest").orderBy(F.xxhash64(F.col("row").cast("string")))
+    leaders = tied.withColumn("copy", F.row_number().over(by_content)).where("copy = 1")
+    return judged.where("leads IS NULL").select("row.*").union(leaders.select("row.*"))
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:

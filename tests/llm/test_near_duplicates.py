@@ -108,6 +108,14 @@ def test_one_row_of_each_group_stays(spark):
         assert [rows[n][0] for n in group & kept] == [smallest(rows[n][0] for n in group)]
 
 
+def test_repeated_and_anonymous_rows_are_thinned_without_a_broadcast(spark, large_scale):
+    alone = [(9, "alone"), (7, None), (7, None), (8, " ")]
+    repeated = [(2, "twice"), (2, "twice"), (3, "TWICE"), (None, "twice")]
+    anonymous = [(None, "no id")] * 2
+    docs = local_table(spark, alone + repeated + anonymous, "doc_id long, text string")
+    assert_same_rows(drop_near_duplicates(docs), [*alone, repeated[0], anonymous[0]])
+
+
 def vector_table(spark, rows: list[tuple]):
     schema = "n int, vec_id long, embedding array<double>, label int"
     table = local_table(spark, [(n, *row) for n, row in enumerate(rows)], schema)
