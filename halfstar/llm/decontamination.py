@@ -8,6 +8,7 @@ repeats a value the document does too, and where the item's values differ so do
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach, digest, per_slice, unicode_text, utf8
-from halfstar.llm.templates import KIND_BITS, Tokenizer, back_references, template_windows
+from halfstar.llm.hashing import span_hashes, window_hashes
+from halfstar.llm.templates import (
+    KIND_BITS,
+    WITH_NAMES,
+    Spans,
+    Template,
+    Tokenizer,
+    back_references,
+)
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
@@ -25,6 +34,9 @@ from halfstar.sources.scratch import discard, materialize, materialize_measured
 BITS_PER_WINDOW = 4096
 MAX_BITMAP_BITS = 2**29
 
+# A whole item is looked for only where the bitmap knows its first tokens, up to this many.
+_OPENING_TOKENS = 6
+
 _ROWS_PER_BATCH = 2**14
 
 
@@ -34,6 +46,10 @@ class Matching:
 
     An item with fewer tokens must appear whole, and one with under `min_tokens` is too common to
     be told from ordinary text. Consistency is 1 if values map one to one, and falls as they do not.
+
+    A window of mostly slots counts with its literal values, or as part of a longer span: one with
+    half a window of words, or the whole item. A template without any word needs its values, and a
+    whole item of mostly capitalised words must keep at least one.
     """
 
     window: int = 10
@@ -51,18 +67,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Null and empty texts, on either side, match nothing. An item with a null id still matches.
     Repeated rows stay and are judged alike. Without items every document is clean.
     """
-    index, found = materialize_measured(
-        _index(benchmark, matching), n="count(*)", widths="collect_set(width)"
+    windows, found = materialize_measured(
+        _windows(benchmark, matching), n="count(*)", shapes="collect_set(shape)"
     )
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(index, found["n"]))
+    index = materialize(_index(windows))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(windows, found["n"]))
     probes = materialize(
         docs.select(digest(utf8()), unicode_text()).mapInArrow(
-            partial(_probe, bitmap, list(found["widths"])),
+            partial(_probe, bitmap, matching.window, sorted(map(tuple, found["shapes"]))),
             "digest binary, hash long, start long, tokens array<long>",
         )
     )
     leaks = materialize(_consistent_matches(lookup(probes, index, "hash", "inner"), matching))
-    discard(index, probes)
+    discard(windows, index, probes)
     return attach(
         docs,
         digest(utf8()),
@@ -81,31 +98,52 @@ def drop_contaminated(
     return clean.select([c if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
-def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per window, with one of its `origins` for each way in which its slots repeat."""
-    returns = "array<struct<hash: long, at: long, tokens: array<long>, pattern: array<long>>>"
+def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """One row per window of an item. A whole item has an `opening` and a `shape`.
+
+    The shape is its reading and length. A `generic` template counts only with an unchanged value.
+    """
+    returns = """array<struct<
+        hash: long, at: long, tokens: array<long>, pattern: array<long>,
+        generic: boolean, opening: long, shape: array<int>
+    >>"""
     windows = per_slice(partial(_item_windows, matching), returns)(unicode_text())
-    forms = benchmark.select("item_id", F.inline(windows)).groupBy("hash", "pattern")
-    origins = forms.agg(F.min(F.struct("item_id", "at", "tokens")).alias("origin"))
-    return origins.groupBy("hash").agg(
-        F.max(F.size("pattern")).alias("width"), F.collect_list("origin").alias("origins")
-    )
+    return benchmark.select("item_id", F.inline(windows))
+
+
+def _index(windows: DataFrame) -> DataFrame:
+    """One row per window, with one of its `origins` for each way in which its slots repeat."""
+    forms = windows.groupBy("hash", "pattern")
+    origins = forms.agg(F.min(F.struct("item_id", "at", "tokens", "generic")).alias("origin"))
+    return origins.groupBy("hash").agg(F.collect_list("origin").alias("origins"))
 
 
 def _item_windows(matching: Matching, texts: list[str]) -> list[list[tuple]]:
     def windows(tokens: np.ndarray) -> Iterator[tuple]:
-        width = min(matching.window, max(len(tokens), matching.min_tokens))
-        signed, pattern = tokens.view(np.int64), back_references(tokens)
-        for starts, hashes in template_windows(tokens, width):
-            for at, value in zip(starts.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                yield value, at, signed[at : at + width], pattern[at : at + width]
+        template, signed, n = Template(tokens, matching.window), tokens.view(np.int64), len(tokens)
+        pattern = back_references(tokens)
+        for value, at, end in set(chain.from_iterable(map(_listed, template.windows()))):
+            yield value, at, signed[at:end], pattern[at:end], False, None, None
+        for reading in template.whole_readings() if n >= matching.min_tokens else []:
+            value, opening = (
+                int(window_hashes(template.readings[reading], width).view(np.int64)[0])
+                for width in (n, min(n, _OPENING_TOKENS))
+            )
+            generic = reading == WITH_NAMES and template.is_mostly_names()
+            yield value, 0, signed, pattern, generic, opening, [reading, n]
 
     return [list(windows(tokens)) for tokens in map(Tokenizer(), texts)]
 
 
+def _listed(spans: Spans) -> Iterator[tuple[int, int, int]]:
+    starts, ends, hashes = spans
+    return zip(hashes.view(np.int64).tolist(), starts.tolist(), ends.tolist(), strict=True)
+
+
 def _bitmap(index: DataFrame, n_windows: int) -> np.ndarray:
     bits = min(MAX_BITMAP_BITS, BITS_PER_WINDOW << n_windows.bit_length())
-    words = index.groupBy(F.expr(f"pmod(hash, {bits}) div 64 AS word"))
+    hashes = index.selectExpr("explode(array(hash, opening)) AS hash").dropna()
+    words = hashes.groupBy(F.expr(f"pmod(hash, {bits}) div 64 AS word"))
     filled = words.agg(F.expr("bit_or(shiftleft(1L, int(pmod(hash, 64)))) AS bits")).toArrow()
     bitmap = np.zeros(bits // 64, np.uint64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
@@ -113,14 +151,14 @@ def _bitmap(index: DataFrame, n_windows: int) -> np.ndarray:
 
 
 def _probe(
-    bitmap: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]
+    bitmap: Broadcast, width: int, shapes: list[tuple], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The windows of the documents that may be the benchmark's, each with its tokens."""
     tokenize, words, rows = Tokenizer(), bitmap.value, []
     for batch in batches:
         for key, text in zip(*batch.columns, strict=True):
             tokens = tokenize(text.as_py())
-            for value, start, end in _marked_windows(tokens, widths, words):
+            for value, start, end in _marked_windows(Template(tokens, width), shapes, words):
                 seen = tokens[start:end].view(np.int64).tolist()
                 rows.append({"digest": key.as_py(), "hash": value, "start": start, "tokens": seen})
                 if len(rows) == _ROWS_PER_BATCH:
@@ -130,16 +168,29 @@ def _probe(
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _marked_windows(tokens: np.ndarray, widths: list[int], bitmap: np.ndarray) -> set[tuple]:
+def _marked_windows(template: Template, shapes: list[tuple], bitmap: np.ndarray) -> set[tuple]:
     found = set()
-    for width in widths:
-        for starts, hashes in template_windows(tokens, width):
-            words = bitmap[(hashes >> 6 & len(bitmap) - 1).view(np.int64)]
-            for i in np.flatnonzero(words >> (hashes & 63) & 1):
-                found.add((int(hashes.view(np.int64)[i]), int(starts[i]), int(starts[i]) + width))
+    for starts, ends, hashes in chain(template.windows(), _whole_spans(template, shapes, bitmap)):
+        if len(marked := _marked(hashes, bitmap)):
+            found.update(_listed((starts[marked], ends[marked], hashes[marked])))
     return found
 
 
+def _whole_spans(template: Template, shapes: list[tuple], bitmap: np.ndarray) -> Iterator[Spans]:
+    """The spans that open like a whole item and have one of the sorted `shapes`."""
+    for (reading, opening), alike in groupby(shapes, lambda s: (s[0], min(s[1], _OPENING_TOKENS))):
+        values = template.readings[reading]
+        if len(opened := _marked(window_hashes(values, opening), bitmap)):
+            for _, length in alike:
+                starts = opened[opened + length <= len(values)]
+                yield starts, starts + length, span_hashes(values, starts, starts + length)
+
+
+def _marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    words = bitmap.take((hashes >> 6 & len(bitmap) - 1).view(np.int64))
+    return (words >> (hashes & 63) & 1).nonzero()[0]
+
+
 def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
     """Per text, the alignments with an item whose slot values correspond well enough."""
     substitutions = f"""transform(
@@ -151,12 +202,14 @@ def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
         "origin.item_id",
         "start - origin.at AS shift",
         "start",
-        "start + width AS end",
+        "start + size(tokens) AS end",
+        "origin.generic",
         "origin.tokens AS item",
         "tokens AS doc",
     )
     matches = (
-        aligned.withColumn("pair", F.explode_outer(F.expr(substitutions)))
+        aligned.where(f"NOT generic OR exists({substitutions}, pair -> pair.old = pair.new)")
+        .withColumn("pair", F.explode_outer(F.expr(substitutions)))
         .groupBy("digest", "item_id", "shift")
         .agg(*map(F.expr, ["min(start) start", "max(end) end", "collect_set(pair) pairs"]))
     )

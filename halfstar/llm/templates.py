@@ -11,6 +11,12 @@ from halfstar.llm.hashing import scramble, span_hashes, window_hashes
 PLAIN, NUMBER, UNIT, NAME = range(4)
 KIND_BITS = 2
 
+# The readings of a text: with all slots, with numbers and units only, and with none.
+WITH_NAMES, WITHOUT_NAMES, LITERAL = range(3)
+
+# The starts, exclusive ends and hashes of some stretches of tokens.
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 # English words for numbers, and for units of length, mass, volume, time and money.
 NUMBER_WORDS = frozenset(
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
@@ -73,18 +79,62 @@ class Tokenizer:
         return values, self._kinds.take(codes.take(starts))
 
 
-def template_windows(tokens: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The starts and hashes of the windows in which at least half the tokens are no slots.
+class Template:
+    """A text's three `readings`, in which a token is either a slot or a word.
 
-    Any capitalised word may be a name. Since a copy may also have changed its case, the text is
-    read twice: with those words as slots, and as plain words.
+    Any capitalised word may be a name. Since a copy may also have changed its case, those are read
+    both as slots and as words. The literal reading keeps every value.
     """
-    kinds = (tokens % 2**KIND_BITS).view(np.int64)
-    placeholders, values = _PLACEHOLDERS[kinds], tokens >> KIND_BITS
-    for is_slot in (kinds != PLAIN, (kinds == NUMBER) | (kinds == UNIT)):
-        n_slots = np.concatenate(([0], is_slot.cumsum()))
-        starts = np.flatnonzero(n_slots[width:] - n_slots[:-width] <= width // 2)
-        yield starts, window_hashes(np.where(is_slot, placeholders, values), width)[starts]
+
+    def __init__(self, tokens: np.ndarray, width: int):
+        self._width, self._least_words = width, width - width // 2
+        self._kinds = kinds = (tokens & 2**KIND_BITS - 1).view(np.int64)
+        placeholders, values = _PLACEHOLDERS.take(kinds), tokens >> KIND_BITS
+        plain = kinds == PLAIN
+        self._is_word = plain, plain | (kinds == NAME)
+        self.readings = [*(np.where(word, values, placeholders) for word in self._is_word), values]
+
+    def windows(self) -> Iterator[Spans]:
+        """The spans of `width` tokens or more by which a part of the text is recognised.
+
+        Slots alone would fit any list of numbers. So where they fill more than half a window, it
+        is stretched until it has enough words, and also taken with its literal values.
+        """
+        for reading in (WITH_NAMES, WITHOUT_NAMES):
+            wordy = self._wordy(reading)
+            yield self._chosen_windows(reading, wordy)
+            if not wordy.all():
+                yield self._stretched_windows(reading)
+                if reading == WITHOUT_NAMES:
+                    yield self._chosen_windows(LITERAL, ~wordy)
+
+    def whole_readings(self) -> list[int]:
+        """The readings to look for in one piece, as windows may miss some of their slots."""
+        short = len(self._kinds) < self._width
+        worded = [r for r in (WITH_NAMES, WITHOUT_NAMES) if self._is_word[r].any()]
+        if short:
+            return worded or [LITERAL]
+        return [reading for reading in worded if not self._wordy(reading).all()]
+
+    def is_mostly_names(self) -> bool:
+        """Whether the text has so few other words that, with names as slots, any title may fit."""
+        few_words = self._is_word[WITH_NAMES].sum() < self._least_words
+        return bool(few_words and 2 * (self._kinds == NAME).sum() > len(self._kinds))
+
+    def _wordy(self, reading: int) -> np.ndarray:
+        n_words = np.concatenate(([0], self._is_word[reading].cumsum()))
+        return n_words[self._width :] - n_words[: -self._width] >= self._least_words
+
+    def _chosen_windows(self, reading: int, chosen: np.ndarray) -> Spans:
+        starts, hashes = chosen.nonzero()[0], window_hashes(self.readings[reading], self._width)
+        return starts, starts + self._width, hashes.take(starts)
+
+    def _stretched_windows(self, reading: int) -> Spans:
+        words = self._is_word[reading].nonzero()[0]
+        ends = words[self._least_words - 1 :] + 1
+        longer = (ends - words[: len(ends)] > self._width).nonzero()[0]
+        starts, ends = words.take(longer), ends.take(longer)
+        return starts, ends, span_hashes(self.readings[reading], starts, ends)
 
 
 def back_references(tokens: np.ndarray) -> list[int]:

@@ -16,12 +16,22 @@ RIDDLE = "what walks on legs in the morning and flies without any wings at night
 SHORT = "name the largest moon of that planet"
 ITEMS = [(1, ORIGINAL), (9, ORIGINAL), (None, RIDDLE), (3, SHORT)]
 ITEMS += [(4, "the end"), (5, None), (6, "")]
+MEDIAN = "Find the median of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39."
+RACE = "Tom ran 5 km in 30 minutes and Ann ran 8 km in 45 minutes. Who was faster?"
 
 
 def benchmark(spark, items=ITEMS):
     return with_clashes(local_table(spark, items, "item_id long, text string"), "hash")
 
 
+def assert_leaks(spark, items: list[tuple], cases: list[tuple]) -> None:
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    assert [
+        (row["text"], [(leak["item_id"], leak["changed"]) for leak in row["leaks"]])
+        for row in in_order(find_leaks(docs, benchmark(spark, items)))
+    ] == cases
+
+
 def test_leaks_of_every_kind_and_odd_rows(spark):
     rng = random.Random(7)
     cases = [
@@ -55,6 +65,30 @@ def test_leaks_of_every_kind_and_odd_rows(spark):
     ]
 
 
+def test_items_of_mostly_slots_are_found(spark):
+    primes = "2 3 5 7 11 13 17 19 23 29 31 37"
+    tail = "put all of these in order from the least to the greatest: 9 4 7 1 8 2 6 {}"
+    title, sums = "Was Ada Byron in New York?", "17 + 25 = 42, 19 + 4 = 23"
+    items = list(enumerate([MEDIAN, RACE, primes, tail.format(3), title, sums]))
+    cases = [
+        (f"so {MEDIAN} good luck", [(0, 0)]),
+        (MEDIAN.upper(), [(0, 0)]),
+        (MEDIAN.removeprefix("Find the median of"), [(0, 0)]),
+        ("Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10.", [(0, 10)]),
+        ("Find the median of 1, 1, 1, 1, 1, 1, 1, 1, 1, 1.", []),
+        ("Find the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12.", []),
+        (RACE, [(1, 0)]),
+        (RACE.replace("Ann", "Eve"), [(1, 1)]),
+        (RACE.replace("Ann", "Eve").removesuffix("Who was faster?"), [(1, 1)]),
+        (f"they are {primes} and so on", [(2, 0)]),
+        (tail.format(5), [(3, 1)]),
+        ("Was Alan Smith in San Diego?", [(4, 4)]),
+        ("The Golden Gate in San Francisco", []),
+        (f"check that {sums}", [(5, 0)]),
+    ]
+    assert_leaks(spark, items, cases)
+
+
 def test_empty_tables(spark):
     assert in_order(find_leaks(documents(spark, []), benchmark(spark))) == []
     judged = find_leaks(documents(spark, [(1, RIDDLE)]), benchmark(spark, []))
