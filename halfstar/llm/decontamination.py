@@ -3,8 +3,12 @@
 Both sides become templates, whose windows are joined by hash. Windows that line a document up
 with an item in the same way form a match. It counts if its slots are consistent: where the item
 repeats a value the document does too, and where the item's values differ so do the document's.
+
+Items that differ only in their values form a family, whose windows are indexed once. A match with
+a family is then judged against the values of each member.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,15 +22,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach, digest, per_slice, unicode_text, utf8
 from halfstar.llm.hashing import span_hashes, window_hashes
-from halfstar.llm.templates import (
-    KIND_BITS,
-    WITH_NAMES,
-    Spans,
-    Template,
-    Tokenizer,
-    back_references,
-)
-from halfstar.operators.joins import lookup
+from halfstar.llm.templates import KIND_BITS, WITH_NAMES, Spans, Template, Tokenizer
+from halfstar.operators.joins import all_matches, fits_broadcast
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 # Document windows are tested against a bitmap of the benchmark's before they become rows. It has
@@ -61,25 +58,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add `leaks` and `contaminated`, from the whole `text` and `benchmark` (`item_id`, `text`).
 
     A leak has the `item_id`, the document's token numbers `start` and exclusive `end`, the number
-    of `changed` slot values, 0 for a verbatim copy, and their `consistency`. A window that several
-    items share in the same form is credited to the lowest id.
+    of `changed` slot values, 0 for a verbatim copy, and their `consistency`. Every item is
+    judged on its own: a verbatim copy of one is also a changed copy of the others in its family.
 
     Null and empty texts, on either side, match nothing. An item with a null id still matches.
     Repeated rows stay and are judged alike. Without items every document is clean.
     """
-    windows, found = materialize_measured(
-        _windows(benchmark, matching), n="count(*)", shapes="collect_set(shape)"
+    members = materialize(_members(benchmark, matching))
+    index, found = materialize_measured(
+        members.dropDuplicates(["family"]).select("family", F.inline("windows")),
+        n="count(*)",
+        shapes="collect_set(shape)",
     )
-    index = materialize(_index(windows))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(windows, found["n"]))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(index, found["n"]))
     probes = materialize(
         docs.select(digest(utf8()), unicode_text()).mapInArrow(
             partial(_probe, bitmap, matching.window, sorted(map(tuple, found["shapes"]))),
             "digest binary, hash long, start long, tokens array<long>",
         )
     )
-    leaks = materialize(_consistent_matches(lookup(probes, index, "hash", "inner"), matching))
-    discard(windows, index, probes)
+    aligned = materialize(_alignments(_joined(probes, index, "hash")))
+    matches = _joined(aligned, members.drop("windows"), "family")
+    leaks = materialize(_consistent_matches(matches, matching))
+    discard(members, index, probes, aligned)
     return attach(
         docs,
         digest(utf8()),
@@ -98,41 +99,38 @@ def drop_contaminated(
     return clean.select([c if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
-def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per window of an item. A whole item has an `opening` and a `shape`.
+def _members(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """One row per item and reading: its own `tokens`, its `family` and the family's `windows`.
 
-    The shape is its reading and length. A `generic` template counts only with an unchanged value.
+    A window of the whole item has an `opening`, and its reading and length as its `shape`. A
+    `generic` template counts only with an unchanged value.
     """
     returns = """array<struct<
-        hash: long, at: long, tokens: array<long>, pattern: array<long>,
-        generic: boolean, opening: long, shape: array<int>
+        family: binary, tokens: array<long>, generic: boolean, windows: array<struct<
+            hash: long, at: long, slots: array<long>, opening: long, shape: array<int>
+        >>
     >>"""
-    windows = per_slice(partial(_item_windows, matching), returns)(unicode_text())
-    return benchmark.select("item_id", F.inline(windows))
-
-
-def _index(windows: DataFrame) -> DataFrame:
-    """One row per window, with one of its `origins` for each way in which its slots repeat."""
-    forms = windows.groupBy("hash", "pattern")
-    origins = forms.agg(F.min(F.struct("item_id", "at", "tokens", "generic")).alias("origin"))
-    return origins.groupBy("hash").agg(F.collect_list("origin").alias("origins"))
+    families = per_slice(partial(_item_families, matching), returns)(unicode_text())
+    return benchmark.select("item_id", digest(utf8()).alias("item"), F.inline(families))
 
 
-def _item_windows(matching: Matching, texts: list[str]) -> list[list[tuple]]:
-    def windows(tokens: np.ndarray) -> Iterator[tuple]:
-        template, signed, n = Template(tokens, matching.window), tokens.view(np.int64), len(tokens)
-        pattern = back_references(tokens)
-        for value, at, end in set(chain.from_iterable(map(_listed, template.windows()))):
-            yield value, at, signed[at:end], pattern[at:end], False, None, None
+def _item_families(matching: Matching, texts: list[str]) -> list[list[tuple]]:
+    def families(tokens: np.ndarray) -> Iterator[tuple]:
+        template, n, windows = Template(tokens, matching.window), len(tokens), defaultdict(list)
+        for reading, spans in template.windows():
+            for value, at, end in _listed(spans):
+                windows[reading].append((value, at, template.slots(at, end), None, None))
         for reading in template.whole_readings() if n >= matching.min_tokens else []:
             value, opening = (
                 int(window_hashes(template.readings[reading], width).view(np.int64)[0])
                 for width in (n, min(n, _OPENING_TOKENS))
             )
+            windows[reading].append((value, 0, template.slots(0, n), opening, [reading, n]))
+        for reading, own in windows.items():
             generic = reading == WITH_NAMES and template.is_mostly_names()
-            yield value, 0, signed, pattern, generic, opening, [reading, n]
+            yield template.family(reading), tokens.view(np.int64), generic, own
 
-    return [list(windows(tokens)) for tokens in map(Tokenizer(), texts)]
+    return [list(families(tokens)) for tokens in map(Tokenizer(), texts)]
 
 
 def _listed(spans: Spans) -> Iterator[tuple[int, int, int]]:
@@ -169,8 +167,8 @@ def _probe(
 
 
 def _marked_windows(template: Template, shapes: list[tuple], bitmap: np.ndarray) -> set[tuple]:
-    found = set()
-    for starts, ends, hashes in chain(template.windows(), _whole_spans(template, shapes, bitmap)):
+    found, windows = set(), (spans for _, spans in template.windows())
+    for starts, ends, hashes in chain(windows, _whole_spans(template, shapes, bitmap)):
         if len(marked := _marked(hashes, bitmap)):
             found.update(_listed((starts[marked], ends[marked], hashes[marked])))
     return found
@@ -191,27 +189,34 @@ def _marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (words >> (hashes & 63) & 1).nonzero()[0]
 
 
-def _consistent_matches(hits: DataFrame, matching: Matching) -> DataFrame:
-    """Per text, the alignments with an item whose slot values correspond well enough."""
-    substitutions = f"""transform(
-        filter(arrays_zip(item, doc), p -> pmod(p.item, {2**KIND_BITS}) > 0),
-        p -> (shiftright(p.item, {KIND_BITS}) AS old, shiftright(p.doc, {KIND_BITS}) AS new)
-    )"""
-    aligned = hits.select("*", F.explode("origins").alias("origin")).selectExpr(
-        "digest",
-        "origin.item_id",
-        "start - origin.at AS shift",
-        "start",
-        "start + size(tokens) AS end",
-        "origin.generic",
-        "origin.tokens AS item",
-        "tokens AS doc",
+def _joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join with a table of the benchmark, in which a key may repeat."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    return all_matches(rows, table, [key])
+
+
+def _alignments(hits: DataFrame) -> DataFrame:
+    """Each way in which a text lines up with a family, and the tokens `seen` in its slots."""
+    slots = hits.withColumn("slot", F.explode_outer("slots"))
+    return slots.groupBy("digest", "family", F.expr("start - at AS shift")).agg(
+        F.min("start").alias("start"),
+        F.expr("max(start + size(tokens)) AS end"),
+        F.expr("collect_set(nvl2(slot, (at + slot AS at, tokens[int(slot)] AS token), NULL)) seen"),
     )
+
+
+def _consistent_matches(aligned: DataFrame, matching: Matching) -> DataFrame:
+    """Per text, the alignments with an item whose slot values correspond well enough."""
+    substitutions = f"""transform(seen, s -> (
+        shiftright(tokens[int(s.at)], {KIND_BITS}) AS old, shiftright(s.token, {KIND_BITS}) AS new
+    ))"""
+    pairs = "array_distinct(flatten(collect_list(pairs))) pairs"
     matches = (
-        aligned.where(f"NOT generic OR exists({substitutions}, pair -> pair.old = pair.new)")
-        .withColumn("pair", F.explode_outer(F.expr(substitutions)))
-        .groupBy("digest", "item_id", "shift")
-        .agg(*map(F.expr, ["min(start) start", "max(end) end", "collect_set(pair) pairs"]))
+        aligned.withColumn("pairs", F.expr(substitutions))
+        .where("NOT generic OR exists(pairs, pair -> pair.old = pair.new)")
+        .groupBy("digest", "item_id", "item", "shift")
+        .agg(*map(F.expr, ["min(start) start", "max(end) end", pairs]))
     )
     values = "least(size(array_distinct(pairs.old)), size(array_distinct(pairs.new)))"
     leak = F.struct(

@@ -87,13 +87,20 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and whether values were changed."""
+    """Whether each document holds benchmark items, which ones, and whether values were changed.
+
+    A passage that is one item verbatim does not count as changed for resembling others as well.
+    """
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return find_leaks(docs, benchmark).select(
+    verbatim = F.filter("leaks", lambda leak: leak.changed == 0)
+    judged = find_leaks(docs, benchmark).withColumn("verbatim", verbatim)
+    covered = "exists(verbatim, copy -> copy.start <= leak.start AND leak.end <= copy.end)"
+    return judged.select(
         "doc_id",
         "contaminated",
         F.array_distinct("leaks.item_id").alias("item_ids"),
-        F.exists("leaks", lambda leak: leak.changed > 0).alias("reparameterised"),
+        F.expr(f"exists(leaks, leak -> NOT {covered})").alias("reparameterised"),
+        F.array_distinct("verbatim.item_id").alias("verbatim_item_ids"),
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow.compute as pc
+from xxhash import xxh3_128_digest
 
 from halfstar.llm.hashing import scramble, span_hashes, window_hashes
 
@@ -94,19 +95,19 @@ class Template:
         self._is_word = plain, plain | (kinds == NAME)
         self.readings = [*(np.where(word, values, placeholders) for word in self._is_word), values]
 
-    def windows(self) -> Iterator[Spans]:
-        """The spans of `width` tokens or more by which a part of the text is recognised.
+    def windows(self) -> Iterator[tuple[int, Spans]]:
+        """By reading, the spans of `width` tokens or more by which a part of the text is known.
 
         Slots alone would fit any list of numbers. So where they fill more than half a window, it
         is stretched until it has enough words, and also taken with its literal values.
         """
         for reading in (WITH_NAMES, WITHOUT_NAMES):
             wordy = self._wordy(reading)
-            yield self._chosen_windows(reading, wordy)
+            yield reading, self._chosen_windows(reading, wordy)
             if not wordy.all():
-                yield self._stretched_windows(reading)
+                yield reading, self._stretched_windows(reading)
                 if reading == WITHOUT_NAMES:
-                    yield self._chosen_windows(LITERAL, ~wordy)
+                    yield LITERAL, self._chosen_windows(LITERAL, ~wordy)
 
     def whole_readings(self) -> list[int]:
         """The readings to look for in one piece, as windows may miss some of their slots."""
@@ -121,6 +122,15 @@ class Template:
         few_words = self._is_word[WITH_NAMES].sum() < self._least_words
         return bool(few_words and 2 * (self._kinds == NAME).sum() > len(self._kinds))
 
+    def family(self, reading: int) -> bytes:
+        """A key that texts share if they differ only in the values of this reading's slots."""
+        parts = bytes([reading]), self.readings[reading].tobytes(), self._kinds.tobytes()
+        return xxh3_128_digest(b"".join(parts))
+
+    def slots(self, start: int, end: int) -> np.ndarray:
+        """The offsets of the numbers, units and capitalised words in a span."""
+        return (self._kinds[start:end] != PLAIN).nonzero()[0]
+
     def _wordy(self, reading: int) -> np.ndarray:
         n_words = np.concatenate(([0], self._is_word[reading].cumsum()))
         return n_words[self._width :] - n_words[: -self._width] >= self._least_words
@@ -137,14 +147,5 @@ class Template:
         return starts, ends, span_hashes(self.readings[reading], starts, ends)
 
 
-def back_references(tokens: np.ndarray) -> list[int]:
-    """For each slot, the distance back to the last token of equal value, and otherwise 0."""
-    last, distances = {}, []
-    for at, token in enumerate(tokens.tolist()):
-        distances.append(at - last.get(token, at) if token % 2**KIND_BITS != PLAIN else 0)
-        last[token] = at
-    return distances
-
-
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

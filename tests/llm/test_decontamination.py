@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from halfstar.llm import queries
@@ -35,11 +36,11 @@ def assert_leaks(spark, items: list[tuple], cases: list[tuple]) -> None:
 def test_leaks_of_every_kind_and_odd_rows(spark):
     rng = random.Random(7)
     cases = [
-        (f"{prose(rng, 30)} {ORIGINAL} {prose(rng, 30)}", [(1, 0)]),
-        (ORIGINAL.upper().replace(" ", "\n").replace(",", ""), [(1, 0)]),
-        (ORIGINAL.lower(), [(1, 0)]),
-        (QUESTION.format("Cy", "Di", "3,500.5", "pounds", "Di", "Cy"), [(1, 4)]),
-        (QUESTION.format("Ada", "Bo", "seven", "kg", "Bo", "Ada"), [(1, 1)]),
+        (f"{prose(rng, 30)} {ORIGINAL} {prose(rng, 30)}", [(1, 0), (9, 0)]),
+        (ORIGINAL.upper().replace(" ", "\n").replace(",", ""), [(1, 0), (9, 0)]),
+        (ORIGINAL.lower(), [(1, 0), (9, 0)]),
+        (QUESTION.format("Cy", "Di", "3,500.5", "pounds", "Di", "Cy"), [(1, 4), (9, 4)]),
+        (QUESTION.format("Ada", "Bo", "seven", "kg", "Bo", "Ada"), [(1, 1), (9, 1)]),
         (QUESTION.format("Cy", "Di", 7, "kg", "Ed", "Flo"), []),
         (QUESTION.format("Cy", "Cy", 7, "kg", "Cy", "Cy"), []),
         (f"{prose(rng, 100_000)} {RIDDLE}", [(None, 0)]),
@@ -89,6 +90,35 @@ def test_items_of_mostly_slots_are_found(spark):
     assert_leaks(spark, items, cases)
 
 
+def test_every_member_of_a_family_is_judged_by_its_own_values(spark, large_scale):
+    def asked(amount: int) -> str:
+        return QUESTION.format("Ada", "Bo", amount, "kg", "Bo", "Ada")
+
+    items = [(None, asked(1)), (None, asked(2)), (3, asked(3)), (7, asked(7))]
+    items += [(10, f"{RIDDLE} in spring"), (11, f"{RIDDLE} at sea")]
+    cases = [
+        (asked(7), [(None, 1), (None, 1), (3, 1), (7, 0)]),
+        (asked(2), [(None, 0), (None, 1), (3, 1), (7, 1)]),
+        (asked(8), [(None, 1), (None, 1), (3, 1), (7, 1)]),
+        (RIDDLE, [(10, 0), (11, 0)]),
+    ]
+    assert_leaks(spark, items, cases)
+
+
+def test_the_report_names_the_verbatim_member_of_a_family(spark, tmp_path):
+    own, new = (QUESTION.format("Cy", "Di", amount, "kg", "Di", "Cy") for amount in (7, 8))
+    items = {"item_id": [3, 7], "text": [ORIGINAL, own]}
+    docs = {"doc_id": [0, 1, 2, 3], "text": [own, new, f"{own} {new}", RIDDLE]}
+    pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    assert sorted(map(tuple, queries.benchmark_leaks(spark, str(tmp_path)).collect())) == [
+        (0, True, [3, 7], False, [7]),
+        (1, True, [3, 7], True, []),
+        (2, True, [3, 7], True, [7]),
+        (3, False, [], False, []),
+    ]
+
+
 def test_empty_tables(spark):
     assert in_order(find_leaks(documents(spark, []), benchmark(spark))) == []
     judged = find_leaks(documents(spark, [(1, RIDDLE)]), benchmark(spark, []))
