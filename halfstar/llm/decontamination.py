@@ -8,6 +8,7 @@ Items that differ only in their values form a family, whose windows are indexed
 a family is then judged against the values of each member.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import attach, digest, per_slice, unicode_text, utf8
 from halfstar.llm.hashing import span_hashes, window_hashes
-from halfstar.llm.templates import KIND_BITS, WITH_NAMES, Spans, Template, Tokenizer
+from halfstar.llm.templates import KIND_BITS, LITERAL, WITH_NAMES, Spans, Template, Tokenizer
 from halfstar.operators.joins import all_matches, fits_broadcast
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 # Document windows are tested against a bitmap of the benchmark's before they become rows. It has
 # about this many bits per window, up to 64 MB. A fuller one only lets more rows on to the join.
 BITS_PER_WINDOW = 4096
@@ -41,8 +44,9 @@ _ROWS_PER_BATCH = 2**14
 class Matching:
     """What counts as a leak: `window` tokens of an item's template, with consistent slots.
 
-    An item with fewer tokens must appear whole, and one with under `min_tokens` is too common to
-    be told from ordinary text. Consistency is 1 if values map one to one, and falls as they do not.
+    An item with fewer tokens must appear whole, and one with under `min_tokens` also with its own
+    values. If that one has under `min_characters` letters and digits, it is too common to be told
+    from ordinary text. Consistency is 1 if values map one to one, and falls as they do not.
 
     A window of mostly slots counts with its literal values, or as part of a longer span: one with
     half a window of words, or the whole item. A template without any word needs its values, and a
@@ -52,6 +56,7 @@ class Matching:
     window: int = 10
     min_tokens: int = 6
     min_consistency: float = 0.8
+    min_characters: int = 12
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -62,9 +67,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     judged on its own: a verbatim copy of one is also a changed copy of the others in its family.
 
     Null and empty texts, on either side, match nothing. An item with a null id still matches.
-    Repeated rows stay and are judged alike. Without items every document is clean.
+    Repeated rows stay and are judged alike. Without items every document is clean. A warning in
+    the log says how many items are empty or too short to look for.
     """
-    members = materialize(_members(benchmark, matching))
+    members, items = materialize_measured(
+        _members(benchmark, matching), skipped="count_if(family IS NULL)"
+    )
+    if items["skipped"]:
+        logger.warning("%d benchmark items are empty or too short to look for", items["skipped"])
     index, found = materialize_measured(
         members.dropDuplicates(["family"]).select("family", F.inline("windows")),
         n="count(*)",
@@ -103,7 +113,8 @@ def _members(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per item and reading: its own `tokens`, its `family` and the family's `windows`.
 
     A window of the whole item has an `opening`, and its reading and length as its `shape`. A
-    `generic` template counts only with an unchanged value.
+    `generic` template counts only with an unchanged value. An item without windows has one row,
+    with a null family.
     """
     returns = """array<struct<
         family: binary, tokens: array<long>, generic: boolean, windows: array<struct<
@@ -111,16 +122,24 @@ def _members(benchmark: DataFrame, matching: Matching) -> DataFrame:
         >>
     >>"""
     families = per_slice(partial(_item_families, matching), returns)(unicode_text())
-    return benchmark.select("item_id", digest(utf8()).alias("item"), F.inline(families))
+    return benchmark.select("item_id", digest(utf8()).alias("item"), F.inline_outer(families))
 
 
 def _item_families(matching: Matching, texts: list[str]) -> list[list[tuple]]:
-    def families(tokens: np.ndarray) -> Iterator[tuple]:
+    tokenize = Tokenizer()
+
+    def families(text: str) -> Iterator[tuple]:
+        tokens = tokenize(text)
         template, n, windows = Template(tokens, matching.window), len(tokens), defaultdict(list)
         for reading, spans in template.windows():
             for value, at, end in _listed(spans):
                 windows[reading].append((value, at, template.slots(at, end), None, None))
-        for reading in template.whole_readings() if n >= matching.min_tokens else []:
+        if n >= matching.min_tokens:
+            whole = template.whole_readings()
+        else:
+            n_characters = sum(map(str.isalnum, text))
+            whole = [LITERAL] if n and n_characters >= matching.min_characters else []
+        for reading in whole:
             value, opening = (
                 int(window_hashes(template.readings[reading], width).view(np.int64)[0])
                 for width in (n, min(n, _OPENING_TOKENS))
@@ -130,7 +149,7 @@ def _item_families(matching: Matching, texts: list[str]) -> list[list[tuple]]:
             generic = reading == WITH_NAMES and template.is_mostly_names()
             yield template.family(reading), tokens.view(np.int64), generic, own
 
-    return [list(families(tokens)) for tokens in map(Tokenizer(), texts)]
+    return [list(families(text)) for text in texts]
 
 
 def _listed(spans: Spans) -> Iterator[tuple[int, int, int]]:

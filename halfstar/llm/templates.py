@@ -31,14 +31,26 @@ UNIT_WORDS = frozenset(
     "$ € £ ¥ % cent dollar euro percent degree".split()
 )
 
+# The code points of scripts without spaces in which a character is a syllable or a word: Han,
+# kana, Bopomofo and Yi. Each range includes its end.
+_UNSPACED_RANGES = (
+    (0x3005, 0x312F),
+    (0x31A0, 0xA4CF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x1AFF0, 0x1B16F),
+    (0x20000, 0x3FFFF),
+)
+
 _PLACEHOLDERS = scramble(np.arange(2**KIND_BITS, dtype=np.uint64))
-_OTHER, _JOINER, _LETTER, _DIGIT, _SIGN = range(5)
+_OTHER, _JOINER, _LETTER, _DIGIT, _SIGN, _UNSPACED = range(6)
 
 
 class Tokenizer:
     """Turns a text into tokens: runs of letters, numbers like `3,500.5`, and signs of units.
 
     Punctuation and white space are left out. Characters are classified by table, a text at a time.
+    In Chinese and Japanese, which put no spaces between words, each character is a token.
     """
 
     def __init__(self):
@@ -46,6 +58,9 @@ class Tokenizer:
         codes[0xD800:0xE000] = ord(" ")
         characters = codes.view("<U1")
         self._classes = np.where(np.strings.isalpha(characters), _LETTER, _OTHER).astype(np.uint8)
+        for first, last in _UNSPACED_RANGES:
+            script = self._classes[first : last + 1]
+            script[script == _LETTER] = _UNSPACED
         self._classes[np.strings.isdecimal(characters)] = _DIGIT
         self._classes[_code_points(".,:/")] = _JOINER
         self._classes[_code_points("$€£¥%")] = _SIGN
@@ -73,7 +88,7 @@ class Tokenizer:
         classes = self._classes.take(codes)
         digits, inner = classes == _DIGIT, classes[1:-1]
         inner[(inner == _JOINER) & digits[:-2] & digits[2:]] = _DIGIT
-        borders = (classes[1:] != classes[:-1]).nonzero()[0] + 1
+        borders = ((classes[1:] != classes[:-1]) | (classes[1:] == _UNSPACED)).nonzero()[0] + 1
         wanted = (classes.take(borders) > _JOINER).nonzero()[0]
         starts, ends = borders.take(wanted), borders.take(wanted + 1)
         values = span_hashes(self._folded.take(codes), starts, ends) >> KIND_BITS

@@ -119,6 +119,25 @@ def test_the_report_names_the_verbatim_member_of_a_family(spark, tmp_path):
     ]
 
 
+def test_short_and_unspaced_items_are_found_and_the_rest_counted(spark, caplog):
+    novel, chinese = "Who wrote Pride and Prejudice?", "小明有12个苹果，给了小红5个，他还剩下多少个苹果？"
+    japanese = "日本でいちばん高い山の名前は何ですか"
+    items = list(enumerate([novel, chinese, japanese, "Define photosynthesis.", "the end", None]))
+    cases = [
+        (novel, [(0, 0)]),
+        ("and so: WHO wrote\npride and prejudice, they asked", [(0, 0)]),
+        ("Who wrote War and Peace?", []),
+        (f"请回答{chinese}谢谢", [(1, 0)]),
+        (chinese.replace("12", "30"), [(1, 1)]),
+        (f"では{japanese}と聞いた", [(2, 0)]),
+        ("日本の山はとても美しいと思います", []),
+        ("please define photosynthesis", [(3, 0)]),
+        ("the end", []),
+    ]
+    assert_leaks(spark, items, cases)
+    assert "2 benchmark items are empty or too short to look for" in caplog.messages
+
+
 def test_empty_tables(spark):
     assert in_order(find_leaks(documents(spark, []), benchmark(spark))) == []
     judged = find_leaks(documents(spark, [(1, RIDDLE)]), benchmark(spark, []))
