@@ -11,6 +11,7 @@ Processing of String Similarity Join", 2013):
 
 A bucket is not expanded into pairs. A few of its texts at a time meet the others, and texts that
 are already connected never meet, so a group of near copies costs about one comparison per member.
+Only to count each text's links are all pairs of a bucket verified, a tile at a time.
 """
 
 from dataclasses import dataclass
@@ -70,21 +71,28 @@ class Similarity:
         return f"{100 + self.percent}L * {overlap} >= {self.percent}L * ({size} + {other_size})"
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Add `n_shingles`, `component_id` and `component_size`, from `doc_id` and the whole `text`.
 
     `component_id` is the smallest `doc_id` reachable by links, the row's own included, and null
     only if all of them are null. A null text or one without words links with nothing. Repeated
     rows are copies of each other, and different texts stay apart even if they share a `doc_id`.
     An empty table gives no rows.
+
+    `count_links` also adds `n_links`, the other rows linked directly, copies included. That work
+    is quadratic in the number of different texts in a group of near copies.
     """
+    links = {"n_links": F.coalesce("n_links", F.lit(0))} if count_links else {}
     return attach(
         docs,
         digest(utf8()),
-        _grouped_texts(docs, similarity),
+        _grouped_texts(docs, similarity, count_links),
         n_shingles=F.coalesce("size", F.lit(0)).cast("long"),
         component_id=F.coalesce("component_id", "row.doc_id"),
         component_size=F.coalesce("component_size", F.lit(1)),
+        **links,
     )
 
 
@@ -107,7 +115,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return judged.where("leads IS NULL").select("row.*").union(leaders.select("row.*"))
 
 
-def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped_texts(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """One row per distinct text with words: its set's size, its group, and whether it leads it."""
     texts = distinct_texts(docs, F.min("doc_id").alias("first_id"))
     prefixes = materialize(_shingled(texts, similarity, whole=False).where("size > 0"))
@@ -126,11 +134,36 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     columns = "digest", "size", "component_id", "component_size", "text_id = leader AS leads"
-    grouped = materialize(lookup(members, groups, "component").selectExpr(*columns))
-    discard(prefixes, sets, groups)
+    rows, counts = lookup(members, groups, "component").selectExpr(*columns), None
+    if count_links:
+        counts = _link_counts(prefixes, sets, similarity)
+        rows = rows.join(counts.hint("merge"), "digest")
+    grouped = materialize(rows)
+    discard(prefixes, sets, groups, counts)
     return grouped
 
 
+def _link_counts(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's `n_links`. Every text probes as a component of its own, so all pairs meet."""
+    postings = _rare_prefixes(sets, similarity)
+    buckets = materialize(postings.groupBy("shingle").count().where("count > 1"))
+    tiles = F.ceil(F.col("count") / TILE_TEXTS)
+    members = lookup(postings, buckets, "shingle", "inner").withColumns(
+        {"component": F.col("text_id"), "probes": F.lit(True), "n_rows": tiles, "n_columns": tiles}
+    )
+    candidates = materialize(_candidates(members, similarity))
+    links = materialize(_links(candidates, sets, similarity))
+    discard(postings, buckets, candidates)
+
+    ends = links.union(links.select("b_group", "a_group")).toDF("text_id", "partner")
+    weighted = lookup(ends, texts.selectExpr("text_id AS partner", "copies"), "partner", "inner")
+    others = weighted.groupBy("text_id").agg(F.sum("copies").alias("others"))
+    joined = texts.join(others.hint("merge"), "text_id", "left")
+    counts = materialize(joined.selectExpr("digest", "copies - 1 + coalesce(others, 0) AS n_links"))
+    discard(links)
+    return counts
+
+
 def _shingled(texts: DataFrame, similarity: Similarity, whole: bool) -> DataFrame:
     """Replace `text` by its `size`, `prefix` length and sorted `shingles`, or their prefix."""
     returns = "struct<size: int, prefix: int, shingles: array<long>>"

@@ -75,6 +75,17 @@ def test_text_groups_equal_brute_force(spark):
     assert_text_groups(spark, awkward_texts(), Similarity())
 
 
+def test_link_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_TEXTS", 16)
+    rows = awkward_texts()
+    sets, groups = text_groups(rows, Similarity())
+    expected = [sum(5 * len(a & b) >= 4 * len(a | b) > 0 for b in sets if b is not a) for a in sets]
+    found = in_order(near_duplicate_groups(documents(spark, rows, "n_links"), count_links=True))
+    assert [row["n_links"] for row in found] == expected
+    assert [row["component_size"] for row in found] == list(map(len, groups))
+    assert any(0 < row["n_links"] < row["component_size"] - 1 for row in found)
+
+
 def test_crowded_buckets_of_unlike_texts_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_TEXTS", 16)
     rng = random.Random(3)
