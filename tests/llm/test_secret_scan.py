@@ -65,7 +65,7 @@ def test_the_report_equals_plain_pattern_matching(spark, sample_dir):
     expected = []
     for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
         spans = [
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, group, least)) in enumerate(kinds.items())
             for match in re.finditer(pattern, doc["text"] or "")
             if len(match[group]) >= least
@@ -74,3 +74,13 @@ def test_the_report_equals_plain_pattern_matching(spark, sample_dir):
         counts = [sum(own == rank for _, own, _ in spans) for rank in range(3)]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_same_rows(queries.secret_findings(spark, sample_dir).drop("spans"), expected)
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [(1, f'é😀 Token = "{HEX}"'), (2, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, n, 0, n, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, n, spans in [(1, 1, "assign:3:44,hex:12:44"), (2, 0, "")]
+    ]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), expected)
