@@ -69,7 +69,9 @@ def _rated_and_similar(test: DataFrame, rated: DataFrame, similar: DataFrame) ->
     pairs = materialize(pairs.withColumn("length", F.least("n_rated", "n_similar")))
 
     def walk(lists: PagedLists, shorter: str, other: DataFrame) -> DataFrame:
-        entries = lists.attach(pairs.where(shorter)).select(*_PAIR, F.inline("entries"))
+        weight = "residual" if lists is by_user else "similarity"
+        entry = F.inline(F.arrays_zip("ids", "weights")).alias("other_item_id", weight)
+        entries = lists.attach(pairs.where(shorter)).select(*_PAIR, entry)
         return lookup(entries, other, how="inner")
 
     return walk(by_user, "n_rated <= n_similar", similar).unionByName(

@@ -12,7 +12,11 @@ PAGE_ROWS = 2048
 
 
 class PagedLists(NamedTuple):
-    """Per `key`, its `length` and its `pages` of about `PAGE_ROWS` `entries` each."""
+    """Per `key`, its `length` and its `pages` of about `PAGE_ROWS` entries each.
+
+    A page is two flat arrays, ascending `ids` and their `weights`, which take far less room than
+    one array of structs.
+    """
 
     key: str
     lengths: DataFrame
@@ -20,15 +24,18 @@ class PagedLists(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, lengths: DataFrame | None = None) -> "PagedLists":
-        """Store the other columns of `rows`, which are distinct, as each key's entries."""
+        """Store each key's entries: the other two columns, a distinct id and its weight."""
         lengths = list_lengths(rows, key) if lengths is None else lengths
-        entry = F.struct(*rows.drop(key).columns)
+        id_column, weight = rows.drop(key).columns
+        entry = F.struct(F.col(id_column).alias("ids"), F.col(weight).alias("weights"))
         page = F.pmod(F.xxhash64(entry), F.ceil(F.col("length") / PAGE_ROWS)).alias("page")
         pages = lookup(rows, lengths, key).groupBy(key, page)
-        return cls(key, lengths, materialize(pages.agg(F.collect_list(entry).alias("entries"))))
+        pages = pages.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        pages = pages.select(key, "page", "entries.ids", "entries.weights")
+        return cls(key, lengths, materialize(pages))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Each row, which has the key and its `length`, once per `page` with its `entries`."""
+        """Each row, which has the key and its `length`, once per `page` with its two arrays."""
         every_page = F.expr(f"explode(sequence(0L, ceil(length / {PAGE_ROWS}) - 1))")
         return lookup(rows.withColumn("page", every_page), self.pages, (self.key, "page"), "inner")
 

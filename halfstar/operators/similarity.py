@@ -3,9 +3,10 @@
 Joining the ratings to themselves would shuffle one row for every two films of every user. Here a
 user's films travel as lists, and only pairs of films with enough users in common leave a task.
 
-1. Films with too few raters cannot qualify and are left out.
-2. The others are packed into blocks of bounded work. A task gets the lists of a block's raters,
-   and pairs each of its films with the more popular ones. A hit film is split over many tasks.
+1. Films with too few raters cannot qualify and are left out. The others go by their rank in
+   popularity until the end, which is shorter than an id and orders the lists.
+2. They are packed into blocks of bounded work. A task pairs each of a block's films with the more
+   popular ones, and gets only that end of its raters' lists. A hit film is split over many tasks.
 3. A film's few heaviest raters, if they would be most of its work, stay out of its product. Its
    threshold is lowered by their number, and their ratings are added to the pairs that remain.
 """
@@ -17,11 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.functions.columns import exprs
 from halfstar.functions.metrics import comparable
 from halfstar.operators import kernels
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, lookup_each
 from halfstar.operators.lists import PagedLists, list_lengths
-from halfstar.operators.ranking import top_per_group, with_running_total
+from halfstar.operators.ranking import top_per_group, with_position
 from halfstar.operators.support import group_sizes
-from halfstar.sources.scratch import discard, materialize, materialize_measured
+from halfstar.operators.tiles import Blocks, Wave
+from halfstar.sources.scratch import discard, materialize
 
 # Blocks are as large as keeps all cores busy, within these numbers of products of two ratings.
 MIN_BLOCK_WORK = 2**18
@@ -47,16 +49,27 @@ def item_correlations(ratings: DataFrame, min_common: int = 50) -> DataFrame:
     """
     latest = latest_ratings(ratings)
     popular = materialize(group_sizes(latest, "item_id").where(f"n >= {min_common}"))
-    rated = lookup(latest, popular, "item_id", "inner")
-    lengths = list_lengths(rated, "user_id")
-    rated = materialize(lookup(rated, lengths, "user_id"))
+    ranks = with_position(popular, ["n", "item_id"]).selectExpr("item_id", "int(position) AS rank")
+    ranks = materialize(ranks)
+    ranked = lookup(latest, ranks, "item_id", "inner")
+    ranked = ranked.selectExpr("user_id", "rank AS item_id", "rating")
+    lengths = list_lengths(ranked, "user_id")
+    rated = materialize(lookup(ranked, lengths.where("length > 1"), "user_id", "inner"))
     lists = PagedLists.of(rated.drop("length"), "user_id", lengths)
-    films = _film_blocks(rated, min_common)
-    products = _tiles(rated, films, lists).groupBy("block", "shard")
-    schema = from_arrow_schema(kernels.CO_MOMENTS)
-    parts = materialize(products.applyInArrow(kernels.co_moments, schema))
-    discard(latest, popular, lengths, lists.pages)
-    return _correlations(parts.unionByName(_heavy_parts(parts, films, rated)), min_common)
+    discard(latest, popular, lengths)
+    blocks = _film_blocks(rated, min_common)
+    segments = _segments(rated, blocks.placed, min_common)
+
+    def products(wave: Wave) -> DataFrame:
+        tiles = wave.tiles(_tiles(wave.share(segments), lists))
+        return tiles.applyInArrow(kernels.co_moments, from_arrow_schema(kernels.CO_MOMENTS))
+
+    parts = blocks.in_waves(products)
+    discard(segments, lists.pages)
+    parts = parts.unionByName(_heavy_parts(parts, blocks.placed, rated))
+    pairs = _correlations(parts, min_common).toDF("rank", "other_rank", "n_common", "similarity")
+    ids = {"rank": ranks, "other_rank": ranks.toDF("other_item_id", "other_rank")}
+    return lookup_each(pairs, ids).select("item_id", "other_item_id", "n_common", "similarity")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -74,7 +87,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _film_blocks(rated: DataFrame, min_common: int) -> DataFrame:
+def _film_blocks(rated: DataFrame, min_common: int) -> Blocks:
     """Per film: the `heavy` raters set aside, its `block`, and the block's number of `shards`.
 
     A qualifying pair shares a user outside any `min_common - 1` raters, so those may be set aside.
@@ -82,7 +95,7 @@ def _film_blocks(rated: DataFrame, min_common: int) -> DataFrame:
     busiest = top_per_group(rated, ["item_id"], [F.desc("length"), "user_id"], min_common - 1)
     rater = "(user_id, rating, length) AS rater"
     raters = busiest.selectExpr("item_id", rater, "-length AS length")
-    films, measured = materialize_measured(
+    films = (
         raters.unionByName(rated.select("item_id", "length"), allowMissingColumns=True)
         .groupBy("item_id")
         .agg(*exprs("sum(length) AS light", "collect_list(rater) AS busiest"))
@@ -91,28 +104,34 @@ def _film_blocks(rated: DataFrame, min_common: int) -> DataFrame:
             "item_id",
             "filter(busiest, rater -> rater.length > bar) AS heavy",
             "aggregate(busiest.length, light, (work, n) -> work + if(n > bar, 0, n)) AS work",
-        ),
-        work="coalesce(sum(work), 0)",
+            "array_max(transform(busiest, rater -> (rater.length, rater.user_id))) AS anchor",
+        )
     )
-    share = measured["work"] // (2 * rated.sparkSession.sparkContext.defaultParallelism)
-    size = min(max(share, MIN_BLOCK_WORK), MAX_BLOCK_WORK)
-    # In this order, a film with more work than `size` is alone in its block.
-    packed = with_running_total(films, [F.desc("work"), "item_id"], "work", "through")
-    placed = f"(through - work) div {size} AS block", f"ceil(work / {size}) AS shards"
-    return materialize(packed.selectExpr("item_id", "heavy", *placed, f"{min_common} AS needed"))
-
-
-def _tiles(rated: DataFrame, films: DataFrame, lists: PagedLists) -> DataFrame:
-    """Per block, user and page of that user's list: the ratings in the block and on the page."""
-    own = "(item_id, rating, n, if(shards = 1, needed - size(heavy), 1) AS needed)"
-    segments = materialize(
+    return Blocks.of(films, "item_id", MIN_BLOCK_WORK, MAX_BLOCK_WORK)
+
+
+def _segments(rated: DataFrame, films: DataFrame, min_common: int) -> DataFrame:
+    """Store each user's ratings in each block as `left`."""
+    own = f"(item_id, rating, if(shards = 1, {min_common} - size(heavy), 1) AS needed)"
+    return materialize(
         lookup(rated, films, "item_id")
         .where("NOT array_contains(heavy.user_id, user_id)")
         .groupBy("user_id", "length", "block", "shards")
         .agg(F.expr(f"collect_list({own}) AS left"))
     )
-    shard = "pmod(xxhash64(user_id, page), shards) AS shard"
-    return lists.attach(segments).selectExpr("block", shard, "left", "entries AS right")
+
+
+def _tiles(segments: DataFrame, lists: PagedLists) -> DataFrame:
+    """Each segment with each page of its user's list, cut before its least popular film."""
+    start = F.expr("int(greatest(array_position(ids, array_min(left.item_id)), 1))")
+    paged = lists.attach(segments).withColumn("start", start)
+    return paged.selectExpr(
+        "block",
+        "pmod(xxhash64(user_id, page), shards) AS shard",
+        "left",
+        "slice(ids, start, size(ids)) AS right",
+        "slice(weights, start, size(ids)) AS ratings",
+    )
 
 
 def _heavy_parts(parts: DataFrame, films: DataFrame, rated: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from halfstar.models.fitting import fit_shrunk_model
 from halfstar.models.neighbours import predict_by_neighbours
-from halfstar.operators import inner_product, kernels, lists, similarity, unseen
+from halfstar.operators import inner_product, kernels, lists, similarity, tiles, unseen
 from halfstar.queries import recommendation
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.local import local_table
 from tests.comparison import assert_same_rows, rows_of
+from tests.costs import recorded_stages
 from tests.datasets import ratings_table
 
 PAIRS = "user_id bigint, item_id bigint"
@@ -162,3 +163,28 @@ def test_neighbour_predictions_equal_brute_force(spark, monkeypatch):
         nearest = near[0][0] if near else None
         expected.append((row.rating_id, 3.0, row.pred, len(near), nearest, pred))
     assert_same_rows(predict_by_neighbours(train, test, k=3, min_common=12), expected)
+
+
+def clubs(n_clubs: int, n_users: int, n_films: int) -> list[tuple]:
+    """Users who rate all films of their own club. The clubs' film ids alternate."""
+    rng = random.Random(9)
+    return [
+        (user, film, rng.randint(1, 10) / 2)
+        for user in range(n_clubs * n_users)
+        for film in range(user % n_clubs, n_clubs * n_films, n_clubs)
+    ]
+
+
+def test_no_shuffle_of_lists_takes_a_byte_per_product(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_BLOCK_WORK", 200_000)
+    monkeypatch.setattr(tiles, "WAVE_TILES_PER_CORE", 0)
+    monkeypatch.setattr(tiles, "MAX_WAVES", 3)
+    rows = [row for i, row in enumerate(clubs(20, 12, 199)) if i % 199 < 2 or i % 7]
+    with recorded_stages(spark) as stages:
+        found = similarity.item_correlations(ratings_table(spark, rows), min_common=10)
+    assert max(stage.bytes_written for stage in stages) < 20 * 12 * 170**2
+    first_club = [row for row in rows if row[0] % 20 == 0 and row[1] < 400]
+    pair = "item_id", "other_item_id"
+    found = found.select(F.least(*pair), F.greatest(*pair).alias("last"), *found.columns[2:])
+    expected = brute_force_correlations(first_club, 10)
+    assert_same_rows(found.where("last % 20 = 0 AND last < 400"), expected)
