@@ -2,18 +2,24 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.columns import exprs
-from halfstar.functions.metrics import comparable
+from halfstar.functions.metrics import COMPARED_DECIMALS, comparable
 from halfstar.models.fitting import SHRUNK, Penalties, fit_items_and_users
+from halfstar.operators import kernels
 from halfstar.operators.joins import lookup, lookup_each
 from halfstar.operators.lists import PagedLists
-from halfstar.operators.ranking import top_per_group
 from halfstar.operators.similarity import both_ways, item_correlations, latest_ratings
+from halfstar.operators.tiles import Blocks, Wave
 from halfstar.sources.scratch import discard, materialize
 
 _PAIR = ("user_id", "item_id")
 
+# Blocks are as large as keeps all cores busy, within these numbers of list entries to look up.
+MIN_BLOCK_WORK = 2**18
+MAX_BLOCK_WORK = 2**21
+
 
 def predict_by_neighbours(
     train: DataFrame,
@@ -36,18 +42,10 @@ def predict_by_neighbours(
     rated = fit.residuals(latest, penalties).withColumnRenamed("item_id", "other_item_id")
     rated = materialize(rated.select("user_id", "other_item_id", "residual"))
 
-    order = [comparable("similarity").desc(), "other_item_id"]
-    nearest = top_per_group(_rated_and_similar(test, rated, similar), _PAIR, order, k)
-    corrections = materialize(
-        nearest.groupBy(*_PAIR).agg(
-            *exprs(
-                "int(count(*)) AS n_neighbours",
-                "min_by(other_item_id, position) AS nearest_item_id",
-                "sum(similarity * residual) / (1 + sum(similarity)) AS correction",
-            )
-        )
-    )
+    by_user, by_film = PagedLists.of(rated, "user_id"), PagedLists.of(similar, "item_id")
     discard(similar, films, latest, rated)
+    corrections = _corrections(test, by_user, by_film, k)
+    discard(by_user.lengths, by_user.pages, by_film.lengths, by_film.pages)
     return lookup(fit.attach(test), corrections, _PAIR).selectExpr(
         "rating_id",
         "rating",
@@ -58,22 +56,49 @@ def predict_by_neighbours(
     )
 
 
-def _rated_and_similar(test: DataFrame, rated: DataFrame, similar: DataFrame) -> DataFrame:
-    """Intersect a user's films with a film's partners by walking the shorter list."""
-    by_user, by_film = PagedLists.of(rated, "user_id"), PagedLists.of(similar, "item_id")
+def _corrections(test: DataFrame, by_user: PagedLists, by_film: PagedLists, k: int) -> DataFrame:
+    """Intersect a user's films with a film's partners by sending the shorter list to the longer."""
     lengths = {
         "user_id": by_user.lengths.withColumnRenamed("length", "n_rated"),
         "item_id": by_film.lengths.withColumnRenamed("length", "n_similar"),
     }
     pairs = lookup_each(test.select(*_PAIR), lengths, "inner").distinct()
-    pairs = materialize(pairs.withColumn("length", F.least("n_rated", "n_similar")))
+    both = "n_rated", "n_similar"
+    pairs = materialize(pairs.withColumns({"length": F.least(*both), "longer": F.greatest(*both)}))
+    at_films = _visit(pairs.where("n_rated <= n_similar"), by_user, by_film, k)
+    at_users = _visit(pairs.where("n_rated > n_similar"), by_film, by_user, k)
+    discard(pairs)
+    return at_films.unionByName(at_users)
 
-    def walk(lists: PagedLists, shorter: str, other: DataFrame) -> DataFrame:
-        weight = "residual" if lists is by_user else "similarity"
-        entry = F.inline(F.arrays_zip("ids", "weights")).alias("other_item_id", weight)
-        entries = lists.attach(pairs.where(shorter)).select(*_PAIR, entry)
-        return lookup(entries, other, how="inner")
 
-    return walk(by_user, "n_rated <= n_similar", similar).unionByName(
-        walk(by_film, "n_rated > n_similar", rated)
+def _visit(pairs: DataFrame, guests: PagedLists, hosts: PagedLists, k: int) -> DataFrame:
+    """A guest's list goes once to each block of its hosts. Only one row per pair leaves a task."""
+    demand = exprs(
+        "sum(length) + max(longer) AS work",
+        f"max(struct(length, {guests.key})) AS anchor",
+        "max(longer) AS longer",
     )
+    asked = pairs.groupBy(hosts.key).agg(*demand)
+    blocks = Blocks.of(asked, hosts.key, MIN_BLOCK_WORK, MAX_BLOCK_WORK)
+    visits = materialize(
+        lookup(pairs, blocks.placed.drop("longer"), hosts.key)
+        .groupBy(guests.key, "length", "block", "shards")
+        .agg(F.collect_list(hosts.key).alias("hosts"))
+    )
+
+    def matches(wave: Wave) -> DataFrame:
+        own_shard = f"pmod(xxhash64({guests.key}), shards) AS shard"
+        every_shard = "explode(sequence(0L, shards - 1)) AS shard"
+        sent = guests.attach(wave.share(visits))
+        sent = sent.selectExpr("block", own_shard, guests.key, "hosts", "ids", "weights")
+        kept = hosts.attach(wave.share(blocks.placed).withColumnRenamed("longer", "length"))
+        kept = kept.selectExpr("block", every_shard, hosts.key, "ids", "weights")
+        tiles = wave.tiles(sent).cogroup(wave.tiles(kept))
+        return tiles.applyInArrow(
+            lambda left, right: kernels.neighbour_corrections(left, right, k, COMPARED_DECIMALS),
+            from_arrow_schema(kernels.CORRECTIONS),
+        )
+
+    found = blocks.in_waves(matches)
+    discard(visits, blocks.placed)
+    return found

@@ -188,3 +188,12 @@ def test_no_shuffle_of_lists_takes_a_byte_per_product(spark, monkeypatch):
     found = found.select(F.least(*pair), F.greatest(*pair).alias("last"), *found.columns[2:])
     expected = brute_force_correlations(first_club, 10)
     assert_same_rows(found.where("last % 20 = 0 AND last < 400"), expected)
+
+
+def test_neighbours_are_chosen_without_shuffling_a_row_for_each(spark):
+    rows = clubs(1, 60, 80)
+    ratings = ratings_table(spark, rows)
+    with recorded_stages(spark) as stages:
+        found = predict_by_neighbours(ratings, ratings).collect()
+    assert [row.n_neighbours for row in found] == [20] * len(rows)
+    assert max(stage.rows_written for stage in stages) <= 2 * len(rows)
