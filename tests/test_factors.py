@@ -2,17 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from halfstar.models import factors
 from halfstar.models.fitting import fit_shrunk_model
+from halfstar.operators import kernels, skew
 from halfstar.operators.factorization import factorize
 from halfstar.operators.skew import hot_keys
 from halfstar.operators.splits import nested_split
 from halfstar.queries import evaluation
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.local import local_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.datasets import ratings_table
 
 BEYOND_32_BITS = 2**40
@@ -86,3 +88,34 @@ def test_tuning_validates_only_the_setting_with_the_lowest_test_error(spark, sam
     assert [row.test_baseline_rmse for row in others] == pytest.approx(
         [winner.test_baseline_rmse] * len(others)
     )
+
+
+def test_vectors_are_never_broadcast(spark, monkeypatch):
+    ratings = ratings_table(spark, [(i % 11, i % 7, 1.0 + i % 5) for i in range(60)])
+    trainer, write, plans = factors.FactorTrainer(ratings), DataFrameWriter.parquet, []
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    model = trainer.fit(factors.FactorSettings(iterations=1))
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(model.predict(ratings))])
+
+
+def test_vectors_do_not_depend_on_the_blocks_even_with_hot_keys(spark, monkeypatch):
+    rows = spark.range(0, 6000, numPartitions=4).selectExpr(
+        "if(id % 5 < 3, 7, id % 311) AS user_id",
+        "if(id % 3 < 2, -5, id % 97) AS item_id",
+        "sin(id) AS residual",
+    )
+
+    def vectors() -> list[list[float]]:
+        sides = factorize(rows, rank=3, penalty=0.1, iterations=2)
+        return [[row[0], *row.vector] for side in sides for row in sorted(side.collect())]
+
+    in_one_block = vectors()
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 1000)
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(kernels, "RATINGS_PER_STEP", 100)
+    np.testing.assert_allclose(vectors(), in_one_block, atol=1e-12)
