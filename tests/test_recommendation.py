@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +198,27 @@ def test_neighbours_are_chosen_without_shuffling_a_row_for_each(spark):
         found = predict_by_neighbours(ratings, ratings).collect()
     assert [row.n_neighbours for row in found] == [20] * len(rows)
     assert max(stage.rows_written for stage in stages) <= 2 * len(rows)
+
+
+def test_only_films_that_may_reach_a_bar_are_scored_exactly(monkeypatch):
+    rng = np.random.default_rng(2)
+    tastes, traits = rng.normal(0, 1, (20, 8)), rng.normal(0, 1, (5000, 8))
+    scores = tastes @ traits.T
+
+    def table(vectors: np.ndarray, **columns) -> pa.Table:
+        lengths = np.linalg.norm(vectors, axis=1)
+        return pa.table({"vector": vectors.tolist(), "length": lengths, **columns})
+
+    seen = pa.array([[]] * 20, pa.list_(pa.int32()))
+    users = table(tastes, user_id=np.arange(20), bar=scores.max(axis=1) - 1e-9, seen=seen)
+    films = table(traits, item_id=np.arange(5000), slot=np.arange(5000), bias=np.zeros(5000))
+    best_cells, widths = kernels._best_cells, []
+
+    def noting(exact: np.ndarray, *arguments):
+        widths.append(exact.shape[1])
+        return best_cells(exact, *arguments)
+
+    monkeypatch.setattr(kernels, "_best_cells", noting)
+    found = kernels.top_scores(users, films, 3).sort_by("user_id")
+    assert found["item_id"].to_pylist() == scores.argmax(axis=1).tolist()
+    assert sum(widths) <= 20
