@@ -15,6 +15,7 @@ from halfstar.queries import evaluation
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.local import local_table
 from tests.comparison import assert_same_rows, physical_plan
+from tests.costs import recorded_stages
 from tests.datasets import ratings_table
 
 BEYOND_32_BITS = 2**40
@@ -119,3 +120,11 @@ def test_vectors_do_not_depend_on_the_blocks_even_with_hot_keys(spark, monkeypat
     monkeypatch.setattr(skew, "MAX_TASK_ROWS", 1000)
     monkeypatch.setattr(kernels, "RATINGS_PER_STEP", 100)
     np.testing.assert_allclose(vectors(), in_one_block, atol=1e-12)
+
+
+def test_the_ratings_are_shuffled_twice_for_all_iterations(spark, large_scale):
+    columns = "id % 101 AS user_id", "id % 103 AS item_id", "sin(id) AS residual"
+    rows = spark.range(0, 10_000, numPartitions=2).selectExpr(*columns)
+    with recorded_stages(spark) as stages:
+        factorize(rows, rank=2, penalty=0.1, iterations=3)
+    assert sum(stage.rows_written for stage in stages) < 25_000
