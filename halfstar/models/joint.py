@@ -1,19 +1,22 @@
 """Fitting the effects against each other, so that the order of fitting stops mattering.
 
 Every step stores its one effect table and reads only the ratings and the latest tables, so the
-plan has the same size in the last cycle as in the first.
+plan has the same size in the last cycle as in the first. The ratings are shuffled once by film and
+once by user. After that, only effects and partial sums move.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.time import nearest_week
 from halfstar.models.bias import TERMS, BiasModel, effect_lookups
 from halfstar.models.fitting import SHRUNK, Penalties, fit_items
-from halfstar.operators.joins import lookup, lookup_each
+from halfstar.operators.clustering import Clustered, clustered
+from halfstar.operators.joins import lookup_each
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 
@@ -23,32 +26,43 @@ def backfit(
     """Starting from zero, refit each of the four effects in turn on what the other three leave."""
     if cycles < 1:
         raise ValueError("backfitting takes at least one cycle")
-    with_genres = lookup(ratings, movies.select("item_id", "genres"), "item_id")
-    stored, measured = materialize_measured(
-        with_genres.select("item_id", "user_id", nearest_week().alias("week"), "genres", "rating"),
-        mu="avg(rating)",
-        n="count(*)",
-    )
-    rows = _centred(stored, measured["mu"])
-    effects: dict[str, DataFrame] = {}
-
-    def refit(name: str, source: DataFrame, given: Iterable[str], penalty: float) -> None:
-        others = {other: effects[other] for other in given if other in effects}
-        earlier = effects.get(name)
-        effects[name] = materialize(_refit(source, others, name, penalty))
-        discard(earlier)
-
-    for _ in range(cycles):
-        refit("item", rows, ("user", "week", "genres"), penalties.item)
-        refit("user", rows, ("item", "week", "genres"), penalties.user)
-        # The week and genres steps share one pass over the ratings.
-        fixed = {name: effects[name] for name in ("item", "user")}
-        cells = materialize(_leftover(rows, fixed, "week", "genres"))
-        refit("week", cells, ("genres",), 0)
-        refit("genres", cells, ("week",), 0)
-        discard(cells)
-    discard(stored)
-    return BiasModel(measured["mu"], measured["n"], effects)
+    start = fit_items(ratings, movies.select("item_id", "genres"))
+    rows = ratings.select("item_id", "user_id", nearest_week().alias("week"), "rating")
+    # Genres belong to a film, so both their steps need only what users and weeks leave per film.
+    total = f"item_sum - item_n * {double(start.mu)} AS total"
+    films, effects = start.items.selectExpr("item_id", "genres", "item_n AS n", total), {}
+
+    def latest(name: str) -> dict[str, DataFrame]:
+        return {name: effects[name]} if effects else {}
+
+    with (
+        clustered(rows, "item_id", start.n) as by_film,
+        clustered(rows, "user_id", start.n) as by_user,
+    ):
+        for _ in range(cycles):
+            earlier, b_g = [films, *effects.values()], "b_g" if effects else "0"
+            b_i = f"(total - n * {b_g}) / (n + {double(penalties.item)})"
+            items = materialize(
+                lookup_each(films, effect_lookups(latest("genres"))).selectExpr(
+                    "item_id", f"{b_i} AS estimate", "n", "genres", f"{b_i} + {b_g} AS with_genres"
+                )
+            )
+            after_films = _without(by_film, start.mu, items, "with_genres")
+            users = materialize(_refit(after_films, latest("week"), "user", penalties.user))
+            after_users = _without(by_user, start.mu, users)
+            of_users = after_users.selectExpr("week", "0L AS n", "-effect AS total")
+            after_both = of_users.unionByName(after_films.select(of_users.columns))
+            weeks = materialize(_refit(after_both, {}, "week", 0))
+            films = _leftover(after_users, {"week": weeks}, "item_id")
+            fitted = items.select("item_id", "genres", "estimate")
+            films = materialize(films.join(fitted, "item_id", "left"))
+            after_all = films.withColumn("total", F.expr("total - n * estimate"))
+            genres = materialize(_refit(after_all, {}, "genres", 0))
+            effects = {"item": items, "user": users, "week": weeks, "genres": genres}
+            discard(*earlier)
+    discard(films)
+    effects["item"] = effects["item"].select("item_id", "estimate", "n")
+    return BiasModel(start.mu, start.n, effects)
 
 
 def fit_jointly(
@@ -97,6 +111,14 @@ def _centred(ratings: DataFrame, mu: float | None) -> DataFrame:
     return ratings.selectExpr("*", "1L AS n", f"rating - {double(mu)} AS total")
 
 
+def _without(
+    ratings: Clustered, mu: float | None, effects: DataFrame, column: str = "estimate"
+) -> DataFrame:
+    """Each rating as a group of one: its `effect`, a count `n` and the `total` that is left."""
+    rows = ratings.lookup(effects.selectExpr(ratings.key, f"{column} AS effect"))
+    return rows.selectExpr("*", "1L AS n", f"rating - {double(mu)} - effect AS total")
+
+
 def _leftover(groups: DataFrame, effects: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     """Per `keys`, the count `n` and the `total` that `effects` leave unexplained."""
     explained = " + ".join(TERMS[name].column for name in effects) or "0"
