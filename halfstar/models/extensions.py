@@ -1,6 +1,6 @@
 """Further effects that the four-effect model leaves out: single genres and a film's age."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.analysis.genres import item_tags
@@ -14,6 +14,7 @@ from halfstar.models.fitting import (
     SHRUNK,
     Penalties,
     fit_four_effects,
+    fit_items,
     fit_items_and_users,
     fit_week_and_genres,
     residual_cells,
@@ -42,8 +43,7 @@ def single_genre_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def age_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per number of years from release to rating, the mean `b_age` of what all effects leave."""
-    fit = fit_items_and_users(ratings, PLAIN, details=_details(movies))
-    cells = residual_cells(_with_age(fit.residuals(ratings, PLAIN)), "age")
+    _, cells = residual_cells(ratings, fit_items(ratings, _details(movies)), [PLAIN], _age())
     return (
         lookup_each(cells, effect_lookups(fit_week_and_genres(cells)))
         .groupBy("age")
@@ -101,8 +101,12 @@ def _details(movies: DataFrame) -> DataFrame:
     return movies.select("item_id", "genres", release_year().alias("release_year"))
 
 
+def _age() -> Column:
+    return (utc_year() - F.col("release_year")).alias("age")
+
+
 def _with_age(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("age", utc_year() - F.col("release_year"))
+    return rows.select("*", _age())
 
 
 def _mean_residual(cells: DataFrame, key: str) -> DataFrame:

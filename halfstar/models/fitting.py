@@ -5,17 +5,21 @@ shrunk toward zero where a key has few ratings otherwise. A fit therefore stores
 from which the effects at many penalties follow without another pass over the ratings.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import double, exprs
+from halfstar.functions.columns import ColumnOrName, as_column, double, exprs
 from halfstar.functions.time import nearest_week
 from halfstar.models.bias import BiasModel
+from halfstar.operators.clustering import with_totals
+from halfstar.operators.coding import Codebook
 from halfstar.operators.joins import lookup, lookup_each
+from halfstar.operators.skew import hot_keys, tasks_for
 from halfstar.sources.scratch import materialize, materialize_measured
 
 
@@ -31,6 +35,25 @@ PLAIN = Penalties(0.0, 0.0)
 SHRUNK = Penalties(2.5, 5.0)
 
 
+@dataclass(frozen=True)
+class _Films:
+    """The per-film `totals` as they travel with ratings: any further columns as one code."""
+
+    totals: DataFrame
+
+    @cached_property
+    def coded(self) -> DataFrame:
+        return self._codebook.encode(self.totals) if self._codebook else self.totals
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        return self._codebook.decode(rows) if self._codebook else rows
+
+    @cached_property
+    def _codebook(self) -> Codebook | None:
+        details = self.totals.drop("item_id", "item_n", "item_sum")
+        return Codebook.of(details) if details.columns else None
+
+
 @dataclass(frozen=True)
 class ItemFit:
     """The mean `mu` of `n` ratings, and per film its count `item_n` and rating sum `item_sum`."""
@@ -38,13 +61,14 @@ class ItemFit:
     mu: float | None
     n: int
     items: DataFrame
+    _films: _Films = field(kw_only=True)
 
     @classmethod
     def of_totals(cls, totals: DataFrame) -> "ItemFit":
         """Store per-film totals, and take the global mean from them on the way."""
         items, measured = materialize_measured(totals, n="sum(item_n)", total="sum(item_sum)")
         n = measured["n"] or 0
-        return cls(measured["total"] / n if n else None, n, items)
+        return cls(measured["total"] / n if n else None, n, items, _films=_Films(items))
 
     def item_effect(self, penalty: float) -> str:
         """SQL for the film effect, on rows that have the columns of `items`."""
@@ -64,6 +88,37 @@ class ItemFit:
         """The rows whose keys the fit knows, with the columns that its SQL refers to."""
         return lookup(rows, self.items, "item_id", "inner")
 
+    def own_residuals(self, ratings: DataFrame, penalties: Penalties) -> DataFrame:
+        """The fitted ratings with the `residual` that the mean and film and user effects leave.
+
+        The user effects are fitted on the way, so the ratings meet the films and are brought
+        together by user only once. A rating without a user has no residual.
+        """
+        tasks, predicted = tasks_for(ratings, self.n), self.item_prediction(penalties.item)
+        rows = with_totals(
+            lookup(ratings, self._films.coded, "item_id", "inner"),
+            "user_id",
+            hot_keys(ratings, ["user_id"], tasks),
+            tasks,
+            user_n="count(*)",
+            user_sum=f"sum(rating - {predicted})",
+        )
+        b_u = f"user_sum / (user_n + {double(penalties.user)})"
+        residual = F.expr(f"if(user_id IS NULL, NULL, rating - ({predicted} + {b_u}))")
+        return self._films.decode(rows.withColumn("residual", residual).drop("user_n", "user_sum"))
+
+    def user_totals(self, item_penalties: Iterable[float]) -> list[str]:
+        """SQL aggregates over one user's ratings, which make the table that `with_users` takes."""
+        sums = [
+            f"sum(rating - {self.item_prediction(penalty)}) AS user_sum_{index}"
+            for index, penalty in enumerate(item_penalties)
+        ]
+        return ["count(*) AS user_n", *sums]
+
+    def with_users(self, users: DataFrame, item_penalties: tuple[float, ...]) -> "ItemUserFit":
+        """This fit together with the stored `user_totals`."""
+        return ItemUserFit(self.mu, self.n, self.items, users, item_penalties, _films=self._films)
+
 
 @dataclass(frozen=True)
 class ItemUserFit(ItemFit):
@@ -88,7 +143,8 @@ class ItemUserFit(ItemFit):
         )
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        return lookup_each(rows, {"item_id": self.items, "user_id": self.users}, "inner")
+        tables = {"item_id": self._films.coded, "user_id": self.users}
+        return self._films.decode(lookup_each(rows, tables, "inner"))
 
     def residuals(self, ratings: DataFrame, penalties: Penalties) -> DataFrame:
         """Add `residual`: what the mean and the film and user effects leave of each rating."""
@@ -127,12 +183,8 @@ def fit_items(ratings: DataFrame, details: DataFrame | None = None) -> ItemFit:
 def fit_users(ratings: DataFrame, fit: ItemFit, item_penalties: Iterable[float]) -> ItemUserFit:
     """Fit the user effects that follow each of the film penalties, in one pass."""
     penalties = tuple(dict.fromkeys(item_penalties))
-    sums = [
-        f"sum(rating - {fit.item_prediction(penalty)}) AS user_sum_{index}"
-        for index, penalty in enumerate(penalties)
-    ]
-    users = fit.attach(ratings).groupBy("user_id").agg(*exprs("count(*) AS user_n", *sums))
-    return ItemUserFit(fit.mu, fit.n, fit.items, materialize(users), penalties)
+    users = fit.attach(ratings).groupBy("user_id").agg(*exprs(*fit.user_totals(penalties)))
+    return fit.with_users(materialize(users), penalties)
 
 
 def fit_items_and_users(
@@ -142,10 +194,33 @@ def fit_items_and_users(
     return fit_users(ratings, fit_items(ratings, details), (setting.item for setting in settings))
 
 
-def residual_cells(residuals: DataFrame, *keys: str) -> DataFrame:
-    """The count `n` and `total` of `residual` per week, genres and any further `keys`, stored."""
-    cells = residuals.groupBy(nearest_week().alias("week"), "genres", *keys)
-    return materialize(cells.agg(*exprs("count(*) AS n", "sum(residual) AS total")))
+def fit_users_and_cells(
+    ratings: DataFrame, fit: ItemFit, settings: Sequence[Penalties], *keys: ColumnOrName
+) -> tuple[ItemUserFit, DataFrame]:
+    """In one pass, fit the user effects for all `settings` and sum what the first of them leaves.
+
+    The cells hold the count `n` and the `total` of the residuals per `keys`.
+    """
+    penalties = tuple(dict.fromkeys(setting.item for setting in settings))
+    rows = fit.own_residuals(ratings, settings[0])
+    names = rows.select(*keys).columns
+    sums = *fit.user_totals(penalties), "count(residual) AS n", "sum(residual) AS total"
+    both = materialize(
+        rows.withColumns(dict(zip(names, map(as_column, keys), strict=True)))
+        .groupingSets([["user_id"], names], "user_id", *names)
+        .agg(*exprs("grouping(user_id) = 0 AS of_user", *sums))
+    )
+    users = both.where("of_user").drop("of_user", "n", "total", *names)
+    cells = both.where("NOT of_user AND n > 0").select(*names, "n", "total")
+    return fit.with_users(users, penalties), cells
+
+
+def residual_cells(
+    ratings: DataFrame, fit: ItemFit, settings: Sequence[Penalties], *keys: ColumnOrName
+) -> tuple[ItemUserFit, DataFrame]:
+    """`fit_users_and_cells` per week, genres and any further `keys`."""
+    dated = ratings.withColumn("week", nearest_week())
+    return fit_users_and_cells(dated, fit, settings, "week", "genres", *keys)
 
 
 def fit_week_and_genres(cells: DataFrame) -> dict[str, DataFrame]:
@@ -173,13 +248,15 @@ def fit_four_effects(
 
     The week and genres effects always follow the plain film and user effects.
     """
-    fit = fit_items_and_users(ratings, PLAIN, *settings, details=movies.select("item_id", "genres"))
-    return fit, fit_context(ratings, fit)
+    return fit_context(ratings, fit_items(ratings, movies.select("item_id", "genres")), *settings)
 
 
-def fit_context(ratings: DataFrame, fit: ItemUserFit) -> dict[str, DataFrame]:
-    """The week and genres effects that follow a plain `fit` whose films carry their genres."""
-    return fit_week_and_genres(residual_cells(fit.residuals(ratings, PLAIN)))
+def fit_context(
+    ratings: DataFrame, films: ItemFit, *settings: Penalties
+) -> tuple[ItemUserFit, dict[str, DataFrame]]:
+    """Continue a fit whose `films` carry their genres to the result of `fit_four_effects`."""
+    fit, cells = residual_cells(ratings, films, [PLAIN, *settings])
+    return fit, fit_week_and_genres(cells)
 
 
 def fit_full_model(

@@ -19,7 +19,6 @@ from halfstar.models.fitting import (
     fit_context,
     fit_four_effects,
     fit_items,
-    fit_items_and_users,
     fit_users,
 )
 from halfstar.models.selection import mark_best
@@ -103,8 +102,8 @@ def fit_final_model(
     The mean and the week and genres effects deliberately stay those of the training rows.
     """
     train = split.train
-    trained = fit_items_and_users(train, PLAIN, details=movies.select("item_id", "genres"))
-    context, refitted = concurrently(
+    trained = fit_items(train, movies.select("item_id", "genres"))
+    (_, context), refitted = concurrently(
         movies.sparkSession,
         lambda: fit_context(train, trained),
         lambda: refit_on_dev(split.dev, trained, penalties),

@@ -4,10 +4,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from halfstar.operators.joins import lookup
 from halfstar.operators.skew import HotKeys, hot_keys, tasks_for
-from halfstar.sources.scratch import pinned
+from halfstar.sources.scratch import materialize, pinned
 
 # These rows only stream through a task, and the more it has, the fewer partial sums it leaves.
 MAX_PINNED_ROWS = 2**24
@@ -33,3 +35,20 @@ def clustered(rows: DataFrame, key: str, n: int) -> Iterator[Clustered]:
     hot = hot_keys(rows, [key], tasks)
     with pinned(rows.withColumn("_salt", hot.salt(rows)).repartition(tasks, key, "_salt")) as kept:
         yield Clustered(kept, key, hot)
+
+
+def with_totals(rows: DataFrame, key: str, hot: HotKeys, tasks: int, **totals: str) -> DataFrame:
+    """Put the named SQL aggregates of each key on its rows, which are shuffled only once.
+
+    The few `hot` keys are spread over the tasks, and take their totals from a pass of their own.
+    """
+    group = [key, "_salt"] if hot.salts else [key]
+    dealt = rows.withColumn("_salt", hot.salt(rows)).repartition(tasks, *group)
+    own = {name: F.expr(total).over(Window.partitionBy(*group)) for name, total in totals.items()}
+    summed = dealt.withColumns(own).drop("_salt")
+    if not hot.salts:
+        return summed
+    whole = F.struct(*[F.expr(total).alias(name) for name, total in totals.items()])
+    of_hot = materialize(rows.where(hot.is_hot()).groupBy(key).agg(whole.alias("_whole")))
+    merged = {name: F.coalesce(f"_whole.{name}", name) for name in totals}
+    return lookup(summed, of_hot, key).withColumns(merged).drop("_whole")

@@ -2,13 +2,20 @@
 
 import pytest
 
-from halfstar.models import joint
+from halfstar.models import fitting, joint
 from halfstar.operators import skew
+from halfstar.queries import modelling
 from halfstar.sources.scratch import materialize
+from tests.comparison import assert_same_rows
 from tests.costs import Stage, recorded_stages
 
 N_RATINGS = 40_000
 
+# The rows that a whole query may shuffle, as a multiple of the ratings.
+QUERY_SHUFFLES = {
+    modelling.effect_genres: 2.5,
+}
+
 
 @pytest.fixture(scope="module")
 def ratings(spark):
@@ -30,6 +37,15 @@ def movies(spark):
     return spark.range(200).selectExpr("id AS item_id", "'Film (1999)' AS title", genres)
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory, ratings, movies) -> str:
+    folder = tmp_path_factory.mktemp("tables")
+    requests = ratings.where("rating_id < 99").withColumnRenamed("rating_id", "request_id")
+    for name, rows in {"ratings": ratings, "movies": movies, "score_requests": requests}.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(autouse=True)
 def many_users_and_films(spark, monkeypatch):
     """Only tables as short as those of weeks and genres may be broadcast."""
@@ -48,3 +64,26 @@ def test_backfitting_shuffles_the_ratings_twice_for_all_cycles(spark, ratings, m
     with recorded_stages(spark) as stages:
         joint.backfit(ratings, movies, cycles=2)
     assert times_shuffled(stages) < 2.5
+
+
+@pytest.mark.parametrize("query", QUERY_SHUFFLES)
+def test_a_query_stays_within_its_shuffles(spark, data_dir, query):
+    with recorded_stages(spark) as stages:
+        assert query(spark, data_dir).collect()
+    assert times_shuffled(stages) < QUERY_SHUFFLES[query]
+
+
+def test_four_effects_take_one_shuffle_by_film_and_one_by_user(spark, ratings, movies):
+    with recorded_stages(spark) as stages:
+        fitting.fit_full_model(ratings, movies)
+    assert times_shuffled(stages) < 2.5
+
+
+def test_residuals_of_a_hot_user_equal_those_of_a_separate_fit(ratings, movies):
+    user = "CASE WHEN rating_id % 2 = 0 THEN 7 WHEN rating_id > 9 THEN user_id END AS user_id"
+    rows = ratings.selectExpr("* EXCEPT (user_id)", user)
+    assert skew.hot_keys(rows, ["user_id"], 4).salts
+    fit = fitting.fit_items_and_users(rows, fitting.SHRUNK, details=movies)
+    found = fit.own_residuals(rows, fitting.SHRUNK).where("residual IS NOT NULL")
+    columns = "rating_id", "genres", "residual"
+    assert_same_rows(found.select(*columns), fit.residuals(rows, fitting.SHRUNK).select(*columns))
