@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double
 from halfstar.functions.time import nearest_week
+from halfstar.operators.coding import Codebook
 from halfstar.operators.joins import lookup_each, union_all
 from halfstar.sources.local import local_table
-from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table
 
 
@@ -67,9 +67,12 @@ class BiasModel:
             rows = rows.withColumn("week", nearest_week())
         tables = effect_lookups(self.effects)
         if movies is not None:
-            # The genres travel with the film effect, so the rows are joined by film only once.
+            # The genres travel with the film effect, as a code, so rows are joined by film once.
             genres = movies.select("item_id", "genres")
-            tables["item_id"] = materialize(tables["item_id"].join(genres, "item_id", "full"))
+            codebook = Codebook.of(genres)
+            tables["item_id"] = codebook.encode(tables["item_id"].join(genres, "item_id", "full"))
+            by_id = {key: tables.pop(key) for key in ("item_id", "user_id") if key in tables}
+            rows = codebook.decode(lookup_each(rows, by_id))
         return lookup_each(rows, tables).withColumn("mu", F.expr(double(self.mu)))
 
     def predict(

@@ -87,3 +87,14 @@ def test_residuals_of_a_hot_user_equal_those_of_a_separate_fit(ratings, movies):
     found = fit.own_residuals(rows, fitting.SHRUNK).where("residual IS NOT NULL")
     columns = "rating_id", "genres", "residual"
     assert_same_rows(found.select(*columns), fit.residuals(rows, fitting.SHRUNK).select(*columns))
+
+
+def test_predicting_does_not_shuffle_the_genres_with_each_rating(spark, ratings):
+    long_text = "array_join(transform(sequence(1, 40), i -> md5(string(i * 31 + id % 31))), '|')"
+    movies = spark.range(200).selectExpr("id AS item_id", f"{long_text} AS genres")
+    rows = ratings.withColumn("user_id", ratings.rating_id)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    model = fitting.fit_full_model(rows, movies)
+    with recorded_stages(spark) as stages:
+        assert model.predict(rows, movies).selectExpr("count(pred)").first()[0] == N_RATINGS
+    assert sum(stage.bytes_written for stage in stages) < 45 * N_RATINGS
