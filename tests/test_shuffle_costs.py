@@ -14,6 +14,7 @@ N_RATINGS = 40_000
 # The rows that a whole query may shuffle, as a multiple of the ratings.
 QUERY_SHUFFLES = {
     modelling.effect_genres: 2.5,
+    modelling.effect_week: 2.5,
 }
 
 
