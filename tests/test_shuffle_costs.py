@@ -15,6 +15,7 @@ N_RATINGS = 40_000
 QUERY_SHUFFLES = {
     modelling.effect_genres: 2.5,
     modelling.effect_week: 2.5,
+    modelling.effect_single_genre: 2.5,
 }
 
 
