@@ -17,6 +17,7 @@ QUERY_SHUFFLES = {
     modelling.effect_week: 2.5,
     modelling.effect_single_genre: 2.5,
     modelling.score_request_batch: 2.5,
+    modelling.fit_bias_model: 2.5,
 }
 
 
