@@ -4,7 +4,7 @@ import pytest
 
 from halfstar.models import fitting, joint
 from halfstar.operators import skew
-from halfstar.queries import modelling
+from halfstar.queries import evaluation, modelling
 from halfstar.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.costs import Stage, recorded_stages
@@ -18,6 +18,7 @@ QUERY_SHUFFLES = {
     modelling.effect_single_genre: 2.5,
     modelling.score_request_batch: 2.5,
     modelling.fit_bias_model: 2.5,
+    evaluation.fit_from_stored_split: 2.9,
 }
 
 
