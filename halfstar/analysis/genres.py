@@ -14,6 +14,7 @@ from halfstar.functions.columns import exprs
 from halfstar.functions.films import genre_pieces, genre_tags
 from halfstar.functions.metrics import comparable
 from halfstar.functions.time import utc_year
+from halfstar.operators.coding import Codebook
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import (
     top_per_group,
@@ -22,6 +23,7 @@ from halfstar.operators.ranking import (
     with_rank,
     with_share,
 )
+from halfstar.operators.skew import cluster_by, hot_keys, tasks_for
 from halfstar.sources.scratch import materialize
 
 # The genres whose mentions are counted by default.
@@ -33,9 +35,18 @@ def item_tags(movies: DataFrame) -> DataFrame:
     return movies.select("item_id", genre_tags().alias("tags"))
 
 
-def per_tag(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each row once for every tag of its film, in `genre`. A film without tags gives no rows."""
-    tagged = lookup(ratings, item_tags(movies), "item_id", "inner")
+def per_tag(ratings: DataFrame, movies: DataFrame, by: str | None = None) -> DataFrame:
+    """Each row once for every tag of its film, in `genre`. A film without tags gives no rows.
+
+    With `by`, the rows of each such key are first brought together, in tasks of bounded size.
+    """
+    tags = item_tags(movies)
+    if by is None:
+        tagged = lookup(ratings, tags, "item_id", "inner")
+    else:
+        codebook, tasks = Codebook.of(tags), tasks_for(ratings, ratings.count())
+        coded = lookup(ratings, codebook.encode(tags), "item_id", "inner")
+        tagged = codebook.decode(cluster_by(coded, by, hot_keys(ratings, [by], tasks), tasks))
     return tagged.withColumn("genre", F.explode("tags")).drop("tags")
 
 
@@ -104,7 +115,7 @@ def genre_year_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per tag and year: ratings, distinct users, mean rating and share of that year's mentions."""
     dated = ratings.where("ts IS NOT NULL").withColumn("rating_year", utc_year())
     trends = (
-        per_tag(dated, movies)
+        per_tag(dated, movies, by="user_id")
         .groupBy("genre", "rating_year")
         .agg(
             *exprs(

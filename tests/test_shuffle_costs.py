@@ -2,6 +2,7 @@
 
 import pytest
 
+from halfstar.analysis.genres import genre_year_trends
 from halfstar.models import fitting, joint
 from halfstar.operators import skew
 from halfstar.queries import evaluation, modelling
@@ -103,3 +104,16 @@ def test_predicting_does_not_shuffle_the_genres_with_each_rating(spark, ratings)
     with recorded_stages(spark) as stages:
         assert model.predict(rows, movies).selectExpr("count(pred)").first()[0] == N_RATINGS
     assert sum(stage.bytes_written for stage in stages) < 45 * N_RATINGS
+
+
+def test_audiences_are_counted_in_as_many_tasks_as_the_rows_need(
+    spark, ratings, movies, monkeypatch
+):
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", N_RATINGS // 20)
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", N_RATINGS // 20)
+    rows = ratings.withColumn("user_id", ratings.rating_id)
+    with recorded_stages(spark) as stages:
+        trends = genre_year_trends(rows, movies).collect()
+    assert max(row.n_users for row in trends) == N_RATINGS
+    assert any(stage.tasks == 20 and stage.rows_read == N_RATINGS for stage in stages)
+    assert times_shuffled(stages) < 2.5
