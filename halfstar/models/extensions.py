@@ -16,6 +16,7 @@ from halfstar.models.fitting import (
     fit_four_effects,
     fit_items,
     fit_items_and_users,
+    fit_users_and_cells,
     fit_week_and_genres,
     residual_cells,
 )
@@ -75,12 +76,9 @@ def compare_extensions(
 
     The variants add `release_year`, `age`, `genres`, or the average effect of the film's `tags`.
     """
-    fit = fit_items_and_users(train, penalties, details=_details(movies))
-    cells = materialize(
-        _with_age(fit.residuals(train, penalties))
-        .groupBy("release_year", "age", "genres")
-        .agg(*exprs("count(*) AS n", "sum(residual) AS total"))
-    )
+    films = fit_items(train, _details(movies))
+    fit, cells = fit_users_and_cells(train, films, [penalties], "release_year", _age(), "genres")
+    cells = materialize(cells)
     effects = {
         "release_year": _mean_residual(cells, "release_year"),
         "age": _mean_residual(cells, "age"),

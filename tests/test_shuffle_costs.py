@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.analysis.genres import genre_year_trends
-from halfstar.models import fitting, joint
+from halfstar.models import extensions, fitting, joint
 from halfstar.operators import skew
 from halfstar.queries import evaluation, modelling
 from halfstar.sources.scratch import materialize
@@ -117,3 +117,9 @@ def test_audiences_are_counted_in_as_many_tasks_as_the_rows_need(
     assert max(row.n_users for row in trends) == N_RATINGS
     assert any(stage.tasks == 20 and stage.rows_read == N_RATINGS for stage in stages)
     assert times_shuffled(stages) < 2.5
+
+
+def test_comparing_extensions_shuffles_the_training_rows_twice(spark, ratings, movies):
+    with recorded_stages(spark) as stages:
+        extensions.compare_extensions(ratings, ratings.where("rating_id < 99"), movies).collect()
+    assert times_shuffled(stages) < 2.5
