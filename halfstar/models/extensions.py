@@ -15,7 +15,6 @@ from halfstar.models.fitting import (
     Penalties,
     fit_four_effects,
     fit_items,
-    fit_items_and_users,
     fit_users_and_cells,
     fit_week_and_genres,
     residual_cells,
@@ -59,10 +58,10 @@ def genre_affinity(
     affinity_penalty: float = AFFINITY_PENALTY,
 ) -> DataFrame:
     """Per user and tag, the shrunk mean of what the film and user effects leave."""
-    fit = fit_items_and_users(ratings, penalties, details=item_tags(movies))
+    fit = fit_items(ratings, item_tags(movies))
     affinity = f"sum(residual) / (count(*) + {double(affinity_penalty)}) AS affinity"
     return (
-        fit.residuals(ratings, penalties)
+        fit.own_residuals(ratings.where("user_id IS NOT NULL"), penalties)
         .select("user_id", F.explode("tags").alias("genre"), "residual")
         .groupBy("user_id", "genre")
         .agg(*exprs("count(*) AS n", affinity))

@@ -123,3 +123,9 @@ def test_comparing_extensions_shuffles_the_training_rows_twice(spark, ratings, m
     with recorded_stages(spark) as stages:
         extensions.compare_extensions(ratings, ratings.where("rating_id < 99"), movies).collect()
     assert times_shuffled(stages) < 2.5
+
+
+def test_genre_affinities_shuffle_the_ratings_twice(spark, ratings, movies):
+    with recorded_stages(spark) as stages:
+        assert len(extensions.genre_affinity(ratings, movies).collect()) == 400
+    assert times_shuffled(stages) < 2.5
