@@ -20,6 +20,7 @@ QUERY_SHUFFLES = {
     modelling.score_request_batch: 2.5,
     modelling.fit_bias_model: 2.5,
     evaluation.fit_from_stored_split: 2.9,
+    modelling.effect_item_age: 2.5,
 }
 
 
