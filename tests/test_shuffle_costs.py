@@ -21,6 +21,7 @@ QUERY_SHUFFLES = {
     modelling.fit_bias_model: 2.5,
     evaluation.fit_from_stored_split: 2.9,
     modelling.effect_item_age: 2.5,
+    evaluation.learned_effect_weights: 2.7,
 }
 
 
