@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import on_scale
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import shuffled
 from halfstar.sources import raw
-from halfstar.sources.scratch import materialize
+from halfstar.sources.sizes import size_in_memory
 from halfstar.sources.tables import Table
 
 _PAIR = ("user_id", "item_id")
+_CLAIM = "struct(ts, from_feed, source_id, rating)"
 
 # After this many batches, the pending rows are folded into the table.
 MAX_PENDING_BATCHES = 16
@@ -50,14 +51,16 @@ class CurrentRatings:
         return self._settled().selectExpr(*_PAIR, "rating", "ts", origin)
 
     def _settled(self) -> DataFrame:
-        """The table with its pending rows applied. Only the pairs that they touch are regrouped."""
+        """The table with its pending rows applied. The others are read and shuffled only once."""
         rows = self._table.read()
         if len(self._table.live_folders()) == 1:
             return rows
-        pending, settled = rows.where("pending"), rows.where("NOT pending")
-        touched = materialize(pending.select(*_PAIR).distinct())
-        contested = lookup(settled, touched, _PAIR, "semi").unionByName(pending)
-        return lookup(settled, touched, _PAIR, "anti").unionByName(_winners(contested, False))
+        pending = rows.where("pending")
+        old = rows.where("NOT pending").selectExpr(*_PAIR, f"{_CLAIM} AS old")
+        new = _winners(pending, False).selectExpr(*_PAIR, f"{_CLAIM} AS new")
+        both = old.join(shuffled(new, size_in_memory(pending)), list(_PAIR), "full")
+        best = both.selectExpr(*_PAIR, "greatest(old, new) AS best")
+        return best.selectExpr(*_PAIR, "best.*", "false AS pending")
 
 
 def merge_rating_feed(
@@ -110,6 +113,6 @@ def _candidates(rows: DataFrame, id_column: str, from_feed: bool) -> DataFrame:
 
 
 def _winners(candidates: DataFrame, pending: bool) -> DataFrame:
-    best = F.expr("max(struct(ts, from_feed, source_id, rating)) AS best")
+    best = F.expr(f"max({_CLAIM}) AS best")
     winners = candidates.groupBy(*_PAIR).agg(best)
     return winners.selectExpr(*_PAIR, "best.*", f"{pending} AS pending")

@@ -5,6 +5,7 @@ import pytest
 from halfstar.analysis.genres import genre_year_trends
 from halfstar.models import extensions, fitting, joint
 from halfstar.operators import skew
+from halfstar.plans import merge
 from halfstar.queries import evaluation, modelling
 from halfstar.sources.scratch import materialize
 from tests.comparison import assert_same_rows
@@ -131,3 +132,15 @@ def test_genre_affinities_shuffle_the_ratings_twice(spark, ratings, movies):
     with recorded_stages(spark) as stages:
         assert len(extensions.genre_affinity(ratings, movies).collect()) == 400
     assert times_shuffled(stages) < 2.5
+
+
+def test_compacting_shuffles_the_current_ratings_once(spark, ratings, tmp_path):
+    rows = ratings.withColumn("user_id", ratings.rating_id)
+    current = merge.CurrentRatings(spark, str(tmp_path))
+    current.start(rows)
+    current.upsert(rows.where("rating_id < 500").withColumnRenamed("rating_id", "event_id"))
+    with recorded_stages(spark) as stages:
+        current.compact()
+    assert times_shuffled(stages) < 1.5
+    expected = [("feed", 500), ("ratings", N_RATINGS - 500)]
+    assert_same_rows(current.read().groupBy("origin").count(), expected)
