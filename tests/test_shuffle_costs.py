@@ -23,6 +23,7 @@ QUERY_SHUFFLES = {
     evaluation.fit_from_stored_split: 2.9,
     modelling.effect_item_age: 2.5,
     evaluation.learned_effect_weights: 2.7,
+    evaluation.predict_ratings: 2.5,
 }
 
 
