@@ -24,6 +24,7 @@ QUERY_SHUFFLES = {
     modelling.effect_item_age: 2.5,
     evaluation.learned_effect_weights: 2.7,
     evaluation.predict_ratings: 2.5,
+    evaluation.best_model: 2.5,
 }
 
 
