@@ -25,6 +25,7 @@ QUERY_SHUFFLES = {
     evaluation.learned_effect_weights: 2.7,
     evaluation.predict_ratings: 2.5,
     evaluation.best_model: 2.5,
+    evaluation.model_leaderboard: 2.5,
 }
 
 
