@@ -26,6 +26,7 @@ QUERY_SHUFFLES = {
     evaluation.predict_ratings: 2.5,
     evaluation.best_model: 2.5,
     evaluation.model_leaderboard: 2.5,
+    evaluation.predict_mixed: 2.5,
 }
 
 
