@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.time import nearest_week
 from halfstar.models.bias import TERMS, BiasModel, effect_lookups
-from halfstar.models.fitting import SHRUNK, Penalties, fit_items
+from halfstar.models.fitting import SHRUNK, ItemFit, Penalties, fit_items
 from halfstar.operators.clustering import Clustered, clustered
 from halfstar.operators.joins import lookup_each
 from halfstar.sources.scratch import discard, materialize, materialize_measured
@@ -77,18 +77,27 @@ def fit_jointly(
     """
     if min(penalties) <= 0 or tolerance <= 0:
         raise ValueError("a joint fit needs positive penalties and a positive tolerance")
+    start, rows = fit_items(ratings), ratings.select("item_id", "user_id", "rating")
+    with (
+        clustered(rows, "item_id", start.n) as by_film,
+        clustered(rows, "user_id", start.n) as by_user,
+    ):
+        return _alternate(start, by_film, by_user, penalties, tolerance)
+
+
+def _alternate(
+    start: ItemFit, by_film: Clustered, by_user: Clustered, penalties: Penalties, tolerance: float
+) -> BiasModel:
     # How much of a shift in its residuals a shrunk effect takes up.
     item_uptake, user_uptake = (f"n / (n + {double(penalty)})" for penalty in penalties)
-    start = fit_items(ratings)
-    rows = _centred(ratings, start.mu)
     items, last_move, balancing = start.item_effects(penalties.item), math.inf, True
     while True:
         users, of_users = materialize_measured(
-            _refit(rows, {"item": items}, "user", penalties.user),
+            _refit(_without(by_film, start.mu, items), {}, "user", penalties.user),
             total="sum(estimate)",
             uptake=f"sum({user_uptake})",
         )
-        refitted = _refit(rows, {"user": users}, "item", penalties.item)
+        refitted = _refit(_without(by_user, start.mu, users), {}, "item", penalties.item)
         refitted, of_items = materialize_measured(
             refitted.join(items.selectExpr("item_id", "estimate AS before"), "item_id"),
             move="coalesce(max(abs(estimate - before)), 0)",
@@ -106,11 +115,6 @@ def fit_jointly(
         items = refitted.selectExpr("item_id", f"estimate + {shift} AS estimate", "n")
 
 
-def _centred(ratings: DataFrame, mu: float | None) -> DataFrame:
-    """Each rating as a group of one, with a count `n` and a `total` like any larger group."""
-    return ratings.selectExpr("*", "1L AS n", f"rating - {double(mu)} AS total")
-
-
 def _without(
     ratings: Clustered, mu: float | None, effects: DataFrame, column: str = "estimate"
 ) -> DataFrame:

@@ -148,3 +148,9 @@ def test_compacting_shuffles_the_current_ratings_once(spark, ratings, tmp_path):
     assert times_shuffled(stages) < 1.5
     expected = [("feed", 500), ("ratings", N_RATINGS - 500)]
     assert_same_rows(current.read().groupBy("origin").count(), expected)
+
+
+def test_a_joint_fit_shuffles_the_ratings_twice_however_long_it_takes(spark, ratings):
+    with recorded_stages(spark) as stages:
+        joint.fit_jointly(ratings, tolerance=1e-6)
+    assert times_shuffled(stages) < 2.5
