@@ -11,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from halfstar.llm import phrase_dedup, queries, queries_sql
 from halfstar.llm.byte_dedup import remove_repeated_bytes
 from halfstar.llm.phrase_dedup import remove_repeated_phrases
 from halfstar.llm.repeats import PIECE_WINDOWS, Sharding
 from halfstar.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.helpers import assert_matches_corpus_sql, documents, in_order, prose
 
 TINY_SHARDS = Sharding(shard_bytes=2000, max_runs=3)
@@ -124,3 +125,20 @@ def test_colliding_fingerprints_confirm_no_passage(monkeypatch):
     monkeypatch.setattr(phrase_dedup, "window_hashes", colliding_at_first)
     assert phrase_dedup._phrase_starts([b"a b c d e f", b"x b c d y"], 3).tolist() == [1, 8]
     assert len(calls) == 2
+
+
+def test_shared_anchors_grow_with_the_corpus_and_are_never_broadcast(spark, monkeypatch):
+    write, joins = DataFrameWriter.parquet, []
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plan = physical_plan(writer._df).splitlines()
+        joins.extend(line for line in plan if "Join" in line and "anchor" in line)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    passage = prose(random.Random(1), 40)
+    docs = documents(spark, [(i, f"{i} {passage}") for i in range(9)])
+    kept = [row["kept"] for row in in_order(remove_repeated_phrases(docs))]
+    assert kept == [f"{i} " for i in range(9)]
+    assert joins
+    assert not any("Broadcast" in join for join in joins)
