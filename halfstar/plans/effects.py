@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import exprs
 from halfstar.functions.metrics import rmse
-from halfstar.models.bias import BiasModel
+from halfstar.models.bias import TERMS, BiasModel
 from halfstar.models.fitting import PLAIN, SHRUNK, Penalties, fit_four_effects
 from halfstar.plans.splits import load_nested_split
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table
 
 # Per effect: its key, and the prediction of the first model that has the effect.
 _STEPS = {
     "mu": ("'all'", "mu"),
-    "item": ("item_id", "mu + b_i"),
-    "user": ("user_id", "mu + b_i + b_u"),
-    "week": ("week", "mu + b_i + b_u + b_t"),
-    "genres": ("genres", "mu + b_i + b_u + b_t + b_g"),
-    "item_shrunk": ("item_id", "mu + shrunk_i"),
-    "user_shrunk": ("user_id", "mu + shrunk_i + shrunk_u"),
+    "item": ("item_id", "mu + b_i.plain"),
+    "user": ("user_id", "mu + b_i.plain + b_u.plain"),
+    "week": ("week", "mu + b_i.plain + b_u.plain + b_t"),
+    "genres": ("genres", "mu + b_i.plain + b_u.plain + b_t + b_g"),
+    "item_shrunk": ("item_id", "mu + b_i.shrunk"),
+    "user_shrunk": ("user_id", "mu + b_i.shrunk + b_u.shrunk"),
 }
 
 
@@ -35,11 +36,10 @@ def score_estimates(splits: str, movies: DataFrame, models: str) -> DataFrame:
     spark = movies.sparkSession
     paths = f"{models}/plain_model", f"{models}/shrunk_model"
     plain, shrunk = (BiasModel.load(spark, path) for path in paths)
-    test = shrunk.with_terms(load_nested_split(spark, splits).test)
-    test = test.withColumnsRenamed({"b_i": "shrunk_i", "b_u": "shrunk_u"})
+    both = plain.with_effects(**{name: _paired(plain, shrunk, name) for name in ("item", "user")})
     steps = [f"'{name}', string({key}), rating - ({pred})" for name, (key, pred) in _STEPS.items()]
     stacked = f"stack({len(steps)}, {', '.join(steps)}) AS (effect, effect_key, error)"
-    errors = plain.with_terms(test, movies).selectExpr(stacked)
+    errors = both.with_terms(load_nested_split(spark, splits).test, movies).selectExpr(stacked)
 
     estimates, more = (Table(spark, path).read() for path in paths)
     more = more.where("effect <> 'mu'").withColumn("effect", F.expr("effect || '_shrunk'"))
@@ -51,3 +51,12 @@ def score_estimates(splits: str, movies: DataFrame, models: str) -> DataFrame:
         .agg(*exprs(*sums, f"{rmse('error')} AS rmse"))
         .where("n_train > 0")
     )
+
+
+def _paired(plain: BiasModel, shrunk: BiasModel, name: str) -> DataFrame:
+    """One effect with a `plain` and a `shrunk` field as its estimate, so one lookup finds both."""
+    key = TERMS[name].key
+    first = plain.effects[name].selectExpr(key, "estimate AS plain")
+    second = shrunk.effects[name].selectExpr(key, "estimate AS shrunk")
+    joined = first.join(second.hint("merge"), key)
+    return materialize(joined.selectExpr(key, "struct(plain, shrunk) AS estimate"))
