@@ -7,7 +7,7 @@ from halfstar.analysis.genres import item_tags
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.films import genre_tags, release_year
 from halfstar.functions.metrics import rmse
-from halfstar.functions.time import utc_year
+from halfstar.functions.time import nearest_week, utc_year
 from halfstar.models.bias import effect_lookups
 from halfstar.models.fitting import (
     PLAIN,
@@ -17,7 +17,6 @@ from halfstar.models.fitting import (
     fit_items,
     fit_users_and_cells,
     fit_week_and_genres,
-    residual_cells,
 )
 from halfstar.operators.joins import lookup, lookup_each
 from halfstar.sources.scratch import materialize
@@ -43,9 +42,10 @@ def single_genre_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def age_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per number of years from release to rating, the mean `b_age` of what all effects leave."""
-    _, cells = residual_cells(ratings, fit_items(ratings, _details(movies)), [PLAIN], _age())
+    films, week = fit_items(ratings, _details(movies)), nearest_week().alias("week")
+    _, (cells,) = fit_users_and_cells(ratings, films, [PLAIN], [week, "genres", _age()])
     return (
-        lookup_each(cells, effect_lookups(fit_week_and_genres(cells)))
+        lookup_each(cells, effect_lookups(fit_week_and_genres(ratings, films, cells, cells)))
         .groupBy("age")
         .agg(*exprs("sum(n) AS n", "sum(total - n * (b_t + b_g)) / sum(n) AS b_age"))
     )
@@ -76,7 +76,8 @@ def compare_extensions(
     The variants add `release_year`, `age`, `genres`, or the average effect of the film's `tags`.
     """
     films = fit_items(train, _details(movies))
-    fit, cells = fit_users_and_cells(train, films, [penalties], "release_year", _age(), "genres")
+    keys = "release_year", _age(), "genres"
+    fit, (cells,) = fit_users_and_cells(train, films, [penalties], keys)
     cells = materialize(cells)
     effects = {
         "release_year": _mean_residual(cells, "release_year"),

@@ -8,6 +8,7 @@ from which the effects at many penalties follow without another pass over the ra
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,10 @@ from halfstar.functions.time import nearest_week
 from halfstar.models.bias import BiasModel
 from halfstar.operators.clustering import with_totals
 from halfstar.operators.coding import Codebook
-from halfstar.operators.joins import lookup, lookup_each
+from halfstar.operators.joins import lookup, lookup_each, shuffled
 from halfstar.operators.skew import hot_keys, tasks_for
 from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.sizes import size_in_memory
 
 
 class Penalties(NamedTuple):
@@ -195,45 +197,68 @@ def fit_items_and_users(
 
 
 def fit_users_and_cells(
-    ratings: DataFrame, fit: ItemFit, settings: Sequence[Penalties], *keys: ColumnOrName
-) -> tuple[ItemUserFit, DataFrame]:
+    ratings: DataFrame,
+    fit: ItemFit,
+    settings: Sequence[Penalties],
+    *groupings: Sequence[ColumnOrName],
+) -> tuple[ItemUserFit, list[DataFrame]]:
     """In one pass, fit the user effects for all `settings` and sum what the first of them leaves.
 
-    The cells hold the count `n` and the `total` of the residuals per `keys`.
+    Each of the `groupings` gives one table of cells, which hold the count `n` and the `total` of
+    the residuals per its keys.
     """
     penalties = tuple(dict.fromkeys(setting.item for setting in settings))
     rows = fit.own_residuals(ratings, settings[0])
-    names = rows.select(*keys).columns
+    sets = [rows.select(*grouping).columns for grouping in groupings]
+    keys = dict(zip(chain(*sets), map(as_column, chain(*groupings)), strict=True))
+    flags = {f"by_{key}": F.grouping(key) == 0 for key in ("user_id", *keys)}
     sums = *fit.user_totals(penalties), "count(residual) AS n", "sum(residual) AS total"
-    both = materialize(
-        rows.withColumns(dict(zip(names, map(as_column, keys), strict=True)))
-        .groupingSets([["user_id"], names], "user_id", *names)
-        .agg(*exprs("grouping(user_id) = 0 AS of_user", *sums))
+    stored = materialize(
+        rows.withColumns(keys)
+        .groupingSets([["user_id"], *sets], "user_id", *keys)
+        .agg(*(flag.alias(name) for name, flag in flags.items()), *exprs(*sums))
     )
-    users = both.where("of_user").drop("of_user", "n", "total", *names)
-    cells = both.where("NOT of_user AND n > 0").select(*names, "n", "total")
-    return fit.with_users(users, penalties), cells
+
+    def cells(names: list[str]) -> DataFrame:
+        own = " AND ".join(f"by_{key} = {key in names}" for key in keys)
+        return stored.where(f"{own} AND n > 0").select(*names, "n", "total")
+
+    users = stored.where("by_user_id").drop(*flags, *keys, "n", "total")
+    return fit.with_users(users, penalties), [cells(names) for names in sets]
 
 
 def residual_cells(
     ratings: DataFrame, fit: ItemFit, settings: Sequence[Penalties], *keys: ColumnOrName
-) -> tuple[ItemUserFit, DataFrame]:
-    """`fit_users_and_cells` per week, genres and any further `keys`."""
+) -> tuple[ItemUserFit, list[DataFrame]]:
+    """`fit_users_and_cells` once per week and once per genres, each with any further `keys`.
+
+    Weeks and genres are not crossed: a task would leave a cell for every few of its ratings.
+    """
     dated = ratings.withColumn("week", nearest_week())
-    return fit_users_and_cells(dated, fit, settings, "week", "genres", *keys)
+    return fit_users_and_cells(dated, fit, settings, ["week", *keys], ["genres", *keys])
 
 
-def fit_week_and_genres(cells: DataFrame) -> dict[str, DataFrame]:
-    """Fit plain week and then genres effects on `residual_cells`, not on the ratings again."""
-    weeks = materialize(
-        cells.groupBy("week").agg(*exprs("sum(total) / sum(n) AS estimate", "sum(n) AS n"))
-    )
-    genres = materialize(
-        lookup(cells, weeks.selectExpr("week", "estimate AS b_t"), "week")
-        .groupBy("genres")
-        .agg(*exprs("sum(total - n * b_t) / sum(n) AS estimate", "sum(n) AS n"))
+def fit_week_and_genres(
+    ratings: DataFrame, fit: ItemFit, by_week: DataFrame, by_genres: DataFrame
+) -> dict[str, DataFrame]:
+    """Fit plain week and then genres effects on the `residual_cells` of `ratings`.
+
+    What the week effects take from each genre combination is summed film by film, so the ratings
+    are read once more but not shuffled.
+    """
+    means = exprs("sum(total) / sum(n) AS estimate", "sum(n) AS n")
+    weeks = materialize(by_week.groupBy("week").agg(*means))
+    used = ratings.dropna(subset=["user_id", "rating"]).withColumn("week", nearest_week())
+    films = fit.items.select("item_id", "genres")
+    taken = (
+        lookup(used.select("item_id", "week"), weeks.selectExpr("week", "estimate AS b_t"), "week")
+        .groupBy("item_id")
+        .agg(F.expr("-sum(b_t) AS total"))
+        .join(shuffled(films, size_in_memory(films)), "item_id")
+        .selectExpr("genres", "0L AS n", "total")
     )
-    return {"week": weeks, "genres": genres}
+    left = by_genres.select(taken.columns).union(taken)
+    return {"week": weeks, "genres": materialize(left.groupBy("genres").agg(*means))}
 
 
 def fit_shrunk_model(ratings: DataFrame, penalties: Penalties = SHRUNK) -> BiasModel:
@@ -256,7 +281,7 @@ def fit_context(
 ) -> tuple[ItemUserFit, dict[str, DataFrame]]:
     """Continue a fit whose `films` carry their genres to the result of `fit_four_effects`."""
     fit, cells = residual_cells(ratings, films, [PLAIN, *settings])
-    return fit, fit_week_and_genres(cells)
+    return fit, fit_week_and_genres(ratings, fit, *cells)
 
 
 def fit_full_model(

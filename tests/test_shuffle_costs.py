@@ -29,6 +29,11 @@ QUERY_SHUFFLES = {
     evaluation.predict_mixed: 2.5,
 }
 
+# The same where nearly every rating has a pair of week and genres to itself, and films are few.
+SCATTERED_SHUFFLES = {
+    modelling.effect_week: 1.3,
+}
+
 
 @pytest.fixture(scope="module")
 def ratings(spark):
@@ -59,6 +64,18 @@ def data_dir(tmp_path_factory, ratings, movies) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def scattered_dir(tmp_path_factory, ratings, movies) -> str:
+    """The ratings spread over 400 weeks, and each film with genres of its own."""
+    folder = tmp_path_factory.mktemp("scattered")
+    dated = ratings.selectExpr("* EXCEPT (ts)", "pmod(xxhash64(ts), 400) * 604800 AS ts")
+    films = movies.selectExpr("* EXCEPT (genres)", "genres || '|' || item_id AS genres")
+    requests = dated.where("rating_id < 99").withColumnRenamed("rating_id", "request_id")
+    for name, rows in {"ratings": dated, "movies": films, "score_requests": requests}.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(autouse=True)
 def many_users_and_films(spark, monkeypatch):
     """Only tables as short as those of weeks and genres may be broadcast."""
@@ -86,6 +103,14 @@ def test_a_query_stays_within_its_shuffles(spark, data_dir, query):
     assert times_shuffled(stages) < QUERY_SHUFFLES[query]
 
 
+@pytest.mark.parametrize("query", SCATTERED_SHUFFLES)
+def test_many_weeks_and_genres_do_not_add_a_shuffle_of_the_ratings(spark, scattered_dir, query):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    with recorded_stages(spark) as stages:
+        assert query(spark, scattered_dir).collect()
+    assert times_shuffled(stages) < SCATTERED_SHUFFLES[query]
+
+
 def test_four_effects_take_one_shuffle_by_film_and_one_by_user(spark, ratings, movies):
     with recorded_stages(spark) as stages:
         fitting.fit_full_model(ratings, movies)
