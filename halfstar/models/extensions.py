@@ -7,7 +7,7 @@ from halfstar.analysis.genres import item_tags
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.films import genre_tags, release_year
 from halfstar.functions.metrics import rmse
-from halfstar.functions.time import nearest_week, utc_year
+from halfstar.functions.time import utc_year
 from halfstar.models.bias import effect_lookups
 from halfstar.models.fitting import (
     PLAIN,
@@ -17,6 +17,7 @@ from halfstar.models.fitting import (
     fit_items,
     fit_users_and_cells,
     fit_week_and_genres,
+    residual_cells,
 )
 from halfstar.operators.joins import lookup, lookup_each
 from halfstar.sources.scratch import materialize
@@ -42,12 +43,16 @@ def single_genre_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def age_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per number of years from release to rating, the mean `b_age` of what all effects leave."""
-    films, week = fit_items(ratings, _details(movies)), nearest_week().alias("week")
-    _, (cells,) = fit_users_and_cells(ratings, films, [PLAIN], [week, "genres", _age()])
+    films = fit_items(ratings, _details(movies))
+    _, cells = residual_cells(_with_year(ratings), films, [PLAIN], _age())
+    effects = effect_lookups(fit_week_and_genres(ratings, films, *cells))
+    by_week, by_genres = cells
+    left = lookup(by_week, effects["week"]).selectExpr("age", "n", "total - n * b_t AS total")
+    taken = lookup(by_genres, effects["genres"]).selectExpr("age", "0L AS n", "-n * b_g AS total")
     return (
-        lookup_each(cells, effect_lookups(fit_week_and_genres(ratings, films, cells, cells)))
+        left.unionByName(taken)
         .groupBy("age")
-        .agg(*exprs("sum(n) AS n", "sum(total - n * (b_t + b_g)) / sum(n) AS b_age"))
+        .agg(*exprs("sum(n) AS n", "sum(total) / sum(n) AS b_age"))
     )
 
 
@@ -76,15 +81,15 @@ def compare_extensions(
     The variants add `release_year`, `age`, `genres`, or the average effect of the film's `tags`.
     """
     films = fit_items(train, _details(movies))
-    keys = "release_year", _age(), "genres"
-    fit, (cells,) = fit_users_and_cells(train, films, [penalties], keys)
-    cells = materialize(cells)
+    fit, (by_year, by_age, by_genres) = fit_users_and_cells(
+        _with_year(train), films, [penalties], ["release_year"], [_age()], ["genres"]
+    )
     effects = {
-        "release_year": _mean_residual(cells, "release_year"),
-        "age": _mean_residual(cells, "age"),
-        "genres": _combination_and_tag_effects(cells),
+        "release_year": materialize(_mean_residual(by_year, "release_year")),
+        "age": materialize(_mean_residual(by_age, "age")),
+        "genres": _combination_and_tag_effects(by_genres),
     }
-    scored = lookup_each(_with_age(fit.residuals(test, penalties)), effects)
+    scored = lookup_each(_with_age(fit.residuals(_with_year(test), penalties)), effects)
     errors = {"base": "residual"} | {
         name: f"residual - coalesce(b_{name}, 0)" for name in (*effects, "tags")
     }
@@ -99,8 +104,13 @@ def _details(movies: DataFrame) -> DataFrame:
     return movies.select("item_id", "genres", release_year().alias("release_year"))
 
 
+def _with_year(ratings: DataFrame) -> DataFrame:
+    """The year is taken before any shuffle, as it packs much tighter than the time."""
+    return ratings.withColumn("rating_year", utc_year())
+
+
 def _age() -> Column:
-    return (utc_year() - F.col("release_year")).alias("age")
+    return (F.col("rating_year") - F.col("release_year")).alias("age")
 
 
 def _with_age(rows: DataFrame) -> DataFrame:
