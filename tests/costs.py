@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 
 class Stage(NamedTuple):
-    """The tasks of one stage, and what they wrote to and read from shuffles."""
+    """The tasks of one stage, what they wrote to and read from shuffles, and sent back."""
 
     tasks: int
     rows_written: int
     bytes_written: int
     rows_read: int
+    bytes_returned: int
 
 
 @contextmanager
@@ -30,4 +31,5 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         if tracker.getStageInfo(number):
             run = context.statusStore().lastStageAttempt(number)
             written = run.shuffleWriteRecords(), run.shuffleWriteBytes()
-            stages.append(Stage(run.numCompleteTasks(), *written, run.shuffleReadRecords()))
+            read, returned = run.shuffleReadRecords(), run.resultSize()
+            stages.append(Stage(run.numCompleteTasks(), *written, read, returned))

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm import queries
-from halfstar.llm.quality import QualityModel, term_weights
+from halfstar.llm.quality import N_TERMS, QualityModel, term_weights
 from halfstar.sources.local import local_table
 from tests.comparison import assert_same_rows
+from tests.costs import recorded_stages
 from tests.llm.helpers import documents, in_order, prose
 
 LABELS = "doc_id long, quality int"
@@ -62,6 +63,25 @@ def test_votes_equal_brute_force_on_odd_rows(spark):
     assert scores[-1] < 0.3 and scores[-3] > 0.7
 
 
+def test_the_latent_space_is_fitted_without_collecting_the_terms(spark):
+    rng, n = random.Random(4), 4000
+    rows = [(i, prose(rng, 30) if i % 2 else shouted(rng, 30)) for i in range(n)]
+    docs = local_table(spark, rows, "doc_id long, text string")
+    labels = local_table(spark, [(i, i % 2) for i in range(n)], LABELS)
+    with recorded_stages(spark) as stages:
+        model = QualityModel.fit(docs, labels)
+    terms = np.stack([term_weights(text.encode()) for _, text in rows])
+    assert max(stage.bytes_returned for stage in stages) < terms.nbytes / 4
+
+    weights = 1 + np.log((1 + n) / (1 + np.count_nonzero(terms, axis=0)))
+    unit = terms * weights / np.linalg.norm(terms * weights, axis=1, keepdims=True)
+    gram, axes = unit.T @ unit, np.random.default_rng(0).standard_normal((N_TERMS, 48))
+    for _ in range(12):
+        axes = np.linalg.qr(gram @ axes).Q
+    np.testing.assert_allclose(model.projection, weights[:, None] * axes, atol=1e-9)
+    assert model.vectors.shape == (n, 48) and model.labels.sum() == n / 2
+
+
 def test_examples_that_tie_all_vote():
     projection = term_weights(b"some text")[:, None].astype(float)
     model = QualityModel(projection, np.ones((4, 1)), np.array([1.0, 0.0, 0.0, 0.0]))
