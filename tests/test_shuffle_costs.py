@@ -32,6 +32,7 @@ QUERY_SHUFFLES = {
 # The same where nearly every rating has a pair of week and genres to itself, and films are few.
 SCATTERED_SHUFFLES = {
     modelling.effect_week: 1.3,
+    modelling.effect_single_genre: 1.3,
     modelling.effect_item_age: 1.5,
 }
 
