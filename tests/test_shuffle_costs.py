@@ -33,6 +33,7 @@ QUERY_SHUFFLES = {
 SCATTERED_SHUFFLES = {
     modelling.effect_week: 1.3,
     modelling.effect_single_genre: 1.3,
+    modelling.score_request_batch: 1.3,
     modelling.effect_item_age: 1.5,
 }
 
