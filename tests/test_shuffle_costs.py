@@ -34,6 +34,7 @@ SCATTERED_SHUFFLES = {
     modelling.effect_week: 1.3,
     modelling.effect_single_genre: 1.3,
     modelling.score_request_batch: 1.3,
+    modelling.fit_bias_model: 1.3,
     modelling.effect_item_age: 1.5,
 }
 
