@@ -36,6 +36,7 @@ SCATTERED_SHUFFLES = {
     modelling.score_request_batch: 1.3,
     modelling.fit_bias_model: 1.3,
     modelling.effect_item_age: 1.5,
+    evaluation.learned_effect_weights: 1.2,
 }
 
 
