@@ -37,6 +37,7 @@ SCATTERED_SHUFFLES = {
     modelling.fit_bias_model: 1.3,
     modelling.effect_item_age: 1.5,
     evaluation.learned_effect_weights: 1.2,
+    evaluation.predict_ratings: 1.2,
 }
 
 
