@@ -38,6 +38,7 @@ SCATTERED_SHUFFLES = {
     modelling.effect_item_age: 1.5,
     evaluation.learned_effect_weights: 1.2,
     evaluation.predict_ratings: 1.2,
+    evaluation.best_model: 1.2,
 }
 
 
