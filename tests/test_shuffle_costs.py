@@ -39,6 +39,7 @@ SCATTERED_SHUFFLES = {
     evaluation.learned_effect_weights: 1.2,
     evaluation.predict_ratings: 1.2,
     evaluation.best_model: 1.2,
+    evaluation.model_leaderboard: 1.2,
 }
 
 
