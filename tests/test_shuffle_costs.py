@@ -40,6 +40,7 @@ SCATTERED_SHUFFLES = {
     evaluation.predict_ratings: 1.2,
     evaluation.best_model: 1.2,
     evaluation.model_leaderboard: 1.2,
+    evaluation.predict_mixed: 1.2,
 }
 
 
