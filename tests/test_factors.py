@@ -128,3 +128,15 @@ def test_the_ratings_are_shuffled_twice_for_all_iterations(spark, large_scale):
     with recorded_stages(spark) as stages:
         factorize(rows, rank=2, penalty=0.1, iterations=3)
     assert sum(stage.rows_written for stage in stages) < 25_000
+
+
+def test_further_iterations_shuffle_no_row_per_user(spark, large_scale):
+    columns = "id % 5003 AS user_id", "id % 103 AS item_id", "sin(id) AS residual"
+    rows = spark.range(0, 10_000, numPartitions=2).selectExpr(*columns)
+
+    def shuffled_rows(iterations: int) -> int:
+        with recorded_stages(spark) as stages:
+            factorize(rows, rank=2, penalty=0.1, iterations=iterations)
+        return sum(stage.rows_written for stage in stages)
+
+    assert shuffled_rows(3) - shuffled_rows(1) < 500
