@@ -36,6 +36,8 @@ class Penalties(NamedTuple):
 PLAIN = Penalties(0.0, 0.0)
 SHRUNK = Penalties(2.5, 5.0)
 
+_FILM_COUNTS = {"item_id": "item_n"}
+
 
 @dataclass(frozen=True)
 class _Films:
@@ -98,7 +100,7 @@ class ItemFit:
         """
         tasks, predicted = tasks_for(ratings, self.n), self.item_prediction(penalties.item)
         rows = with_totals(
-            lookup(ratings, self._films.coded, "item_id", "inner"),
+            lookup_each(ratings, {"item_id": self._films.coded}, "inner", counts=_FILM_COUNTS),
             "user_id",
             hot_keys(ratings, ["user_id"], tasks),
             tasks,

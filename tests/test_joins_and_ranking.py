@@ -32,6 +32,23 @@ def test_a_salted_lookup_equals_a_null_safe_join(large_scale, skewed, table, how
     assert_same_rows(found, skewed.join(other, F.expr("key <=> other"), how).drop("other"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("key", ["key", "item_id"])
+@pytest.mark.parametrize("nulls", ["9000", "NULL"], ids=["popular", "uncounted"])
+def test_broadcasting_only_the_popular_keys_changes_no_row(spark, skewed, table, how, key, nulls):
+    n = f"CASE WHEN key IS NULL THEN {nulls} WHEN key < 400 THEN 9000 DIV key END AS n"
+    rows, counted = skewed.toDF(key), table.selectExpr("*", n).withColumnRenamed("key", key)
+    expected = joins.lookup(rows, counted, key, how)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    try:
+        found = joins.lookup_each(rows, {key: counted}, how, counts={key: "n"})
+        assert "BroadcastHashJoin" in physical_plan(found)
+        assert "ShuffledHashJoin" in physical_plan(found)
+        assert_same_rows(found, expected)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_hot_key_is_spread_over_tasks(large_scale, skewed, table):
     placed = joins.lookup(skewed, table).withColumn("task", F.spark_partition_id())
     tasks = materialize(placed).where("key = 7").groupBy("task").count().collect()

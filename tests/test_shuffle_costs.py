@@ -43,6 +43,11 @@ SCATTERED_SHUFFLES = {
     evaluation.predict_mixed: 1.2,
 }
 
+# The same where the films are too many to broadcast, but a few of them have most of the ratings.
+LONG_TAIL_SHUFFLES = {
+    modelling.effect_single_genre: 1.6,
+}
+
 
 @pytest.fixture(scope="module")
 def ratings(spark):
@@ -85,6 +90,19 @@ def scattered_dir(tmp_path_factory, ratings, movies) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def long_tail_dir(spark, tmp_path_factory, ratings) -> str:
+    """Of 500 films, 50 have nine tenths of the ratings. Every rating is also a request."""
+    folder = tmp_path_factory.mktemp("long_tail")
+    film = "pmod(xxhash64(rating_id, 4), if(rating_id % 9 = 0, 500, 50)) AS item_id"
+    rated = ratings.selectExpr("* EXCEPT (item_id)", film)
+    films = spark.range(500).selectExpr("id AS item_id", "'Film' AS title", "'Drama' AS genres")
+    requests = rated.withColumnRenamed("rating_id", "request_id")
+    for name, rows in {"ratings": rated, "movies": films, "score_requests": requests}.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(autouse=True)
 def many_users_and_films(spark, monkeypatch):
     """Only tables as short as those of weeks and genres may be broadcast."""
@@ -120,6 +138,14 @@ def test_many_weeks_and_genres_do_not_add_a_shuffle_of_the_ratings(spark, scatte
     assert times_shuffled(stages) < SCATTERED_SHUFFLES[query]
 
 
+@pytest.mark.parametrize("query", LONG_TAIL_SHUFFLES)
+def test_rows_of_popular_films_are_not_shuffled_by_film(spark, long_tail_dir, query):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    with recorded_stages(spark) as stages:
+        assert query(spark, long_tail_dir).collect()
+    assert times_shuffled(stages) < LONG_TAIL_SHUFFLES[query]
+
+
 def test_four_effects_take_one_shuffle_by_film_and_one_by_user(spark, ratings, movies):
     with recorded_stages(spark) as stages:
         fitting.fit_full_model(ratings, movies)
