@@ -70,9 +70,10 @@ class BiasModel:
             # The genres travel with the film effect, as a code, so rows are joined by film once.
             genres = movies.select("item_id", "genres")
             codebook = Codebook.of(genres)
-            tables["item_id"] = codebook.encode(tables["item_id"].join(genres, "item_id", "full"))
+            films = self.effects["item"].selectExpr("item_id", "estimate AS b_i", "n AS _n")
+            tables["item_id"] = codebook.encode(films.join(genres, "item_id", "full"))
             by_id = {key: tables.pop(key) for key in ("item_id", "user_id") if key in tables}
-            rows = codebook.decode(lookup_each(rows, by_id))
+            rows = codebook.decode(lookup_each(rows, by_id, counts={"item_id": "_n"}).drop("_n"))
         return lookup_each(rows, tables).withColumn("mu", F.expr(double(self.mu)))
 
     def predict(

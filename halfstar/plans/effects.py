@@ -56,7 +56,7 @@ def score_estimates(splits: str, movies: DataFrame, models: str) -> DataFrame:
 def _paired(plain: BiasModel, shrunk: BiasModel, name: str) -> DataFrame:
     """One effect with a `plain` and a `shrunk` field as its estimate, so one lookup finds both."""
     key = TERMS[name].key
-    first = plain.effects[name].selectExpr(key, "estimate AS plain")
+    first = plain.effects[name].selectExpr(key, "estimate AS plain", "n")
     second = shrunk.effects[name].selectExpr(key, "estimate AS shrunk")
     joined = first.join(second.hint("merge"), key)
-    return materialize(joined.selectExpr(key, "struct(plain, shrunk) AS estimate"))
+    return materialize(joined.selectExpr(key, "struct(plain, shrunk) AS estimate", "n"))

@@ -46,6 +46,7 @@ SCATTERED_SHUFFLES = {
 # The same where the films are too many to broadcast, but a few of them have most of the ratings.
 LONG_TAIL_SHUFFLES = {
     modelling.effect_single_genre: 1.6,
+    modelling.score_request_batch: 1.9,
 }
 
 
