@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup_each, union_all
+from halfstar.operators.joins import fits_broadcast, lookup_each, union_all
 from halfstar.operators.sampling import stratified_draw, ticket
 from halfstar.sources.scratch import materialize
 
@@ -150,6 +150,9 @@ def _held_rows(drawn: DataFrame) -> DataFrame:
         key: unseen.where(f"{key} IS NOT NULL").selectExpr(key, f"unseen AS unseen_{key}")
         for key in ("user_id", "item_id")
     }
+    if not all(map(fits_broadcast, flags.values())):
+        # Stored apart, each list is judged by its own size, and the shorter may still be broadcast.
+        flags = {key: materialize(table) for key, table in flags.items()}
     return materialize(
         lookup_each(drawn.where("held"), flags).selectExpr(
             "* EXCEPT (held, unseen_user_id, unseen_item_id)",

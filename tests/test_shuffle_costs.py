@@ -1,10 +1,12 @@
 """Fits and merges move the ratings only a few times, even when no table can be broadcast."""
 
+from fractions import Fraction
+
 import pytest
 
 from halfstar.analysis.genres import genre_year_trends
 from halfstar.models import extensions, fitting, joint
-from halfstar.operators import skew
+from halfstar.operators import skew, splits
 from halfstar.plans import merge
 from halfstar.queries import evaluation, modelling
 from halfstar.sources.scratch import materialize
@@ -48,6 +50,7 @@ LONG_TAIL_SHUFFLES = {
     modelling.effect_single_genre: 1.6,
     modelling.score_request_batch: 1.9,
     modelling.fit_bias_model: 1.6,
+    evaluation.learned_effect_weights: 1.7,
 }
 
 
@@ -148,6 +151,13 @@ def test_rows_of_popular_films_are_not_shuffled_by_film(spark, long_tail_dir, qu
     assert times_shuffled(stages) < LONG_TAIL_SHUFFLES[query]
 
 
+def test_many_unseen_users_do_not_shuffle_the_held_rows_by_film(spark, ratings):
+    rows = ratings.withColumn("user_id", ratings.rating_id)
+    with recorded_stages(spark) as stages:
+        assert splits.holdout_split(rows, Fraction(1, 2)).dev.count() == N_RATINGS
+    assert times_shuffled(stages) < 2.3
+
+
 def test_four_effects_take_one_shuffle_by_film_and_one_by_user(spark, ratings, movies):
     with recorded_stages(spark) as stages:
         fitting.fit_full_model(ratings, movies)
