@@ -90,7 +90,7 @@ class ItemFit:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys the fit knows, with the columns that its SQL refers to."""
-        return lookup(rows, self.items, "item_id", "inner")
+        return lookup_each(rows, {"item_id": self.items}, "inner", counts=_FILM_COUNTS)
 
     def own_residuals(self, ratings: DataFrame, penalties: Penalties) -> DataFrame:
         """The fitted ratings with the `residual` that the mean and film and user effects leave.
@@ -148,7 +148,7 @@ class ItemUserFit(ItemFit):
 
     def attach(self, rows: DataFrame) -> DataFrame:
         tables = {"item_id": self._films.coded, "user_id": self.users}
-        return self._films.decode(lookup_each(rows, tables, "inner"))
+        return self._films.decode(lookup_each(rows, tables, "inner", counts=_FILM_COUNTS))
 
     def residuals(self, ratings: DataFrame, penalties: Penalties) -> DataFrame:
         """Add `residual`: what the mean and the film and user effects leave of each rating."""

@@ -67,7 +67,7 @@ class Ladder(NamedTuple):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with a known film and user, with each step's prediction in `pred_<step>`."""
-        known = self.fit.attach(rows).withColumn("week", nearest_week())
+        known = self.fit.attach(rows.withColumn("week", nearest_week()))
         steps = ladder_steps(self.fit, self.penalties)
         return lookup_each(known, effect_lookups(self.context)).selectExpr(
             *rows.columns, *[f"{step.prediction} AS pred_{i}" for i, step in steps.items()]

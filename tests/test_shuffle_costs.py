@@ -51,6 +51,7 @@ LONG_TAIL_SHUFFLES = {
     modelling.score_request_batch: 1.9,
     modelling.fit_bias_model: 1.6,
     evaluation.learned_effect_weights: 1.7,
+    evaluation.predict_ratings: 1.3,
 }
 
 
