@@ -52,6 +52,7 @@ LONG_TAIL_SHUFFLES = {
     modelling.fit_bias_model: 1.6,
     evaluation.learned_effect_weights: 1.7,
     evaluation.predict_ratings: 1.3,
+    evaluation.best_model: 1.3,
 }
 
 
