@@ -53,6 +53,7 @@ LONG_TAIL_SHUFFLES = {
     evaluation.learned_effect_weights: 1.7,
     evaluation.predict_ratings: 1.3,
     evaluation.best_model: 1.3,
+    evaluation.model_leaderboard: 1.3,
 }
 
 
