@@ -54,6 +54,7 @@ LONG_TAIL_SHUFFLES = {
     evaluation.predict_ratings: 1.3,
     evaluation.best_model: 1.3,
     evaluation.model_leaderboard: 1.3,
+    evaluation.predict_mixed: 1.5,
 }
 
 
