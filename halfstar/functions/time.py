@@ -13,6 +13,7 @@ EPOCH_YEAR = 1970
 
 # The epoch fell on a Thursday, twelve hours after the Wednesday noon at which weeks change.
 _EPOCH_AFTER_WEDNESDAY_NOON = DAY // 2
+_FIRST_SUNDAY = 3 * DAY
 
 
 def instant(ts: ColumnOrName = "ts") -> Column:
@@ -38,3 +39,13 @@ def nearest_week(ts: ColumnOrName = "ts") -> Column:
     week = F.lit(WEEK)
     since_wednesday_noon = F.pmod(F.pmod(ts, week) + _EPOCH_AFTER_WEDNESDAY_NOON, week)
     return F.try_add(ts, WEEK // 2 - since_wednesday_noon)
+
+
+def week_number(ts: ColumnOrName = "ts") -> Column:
+    """`nearest_week` in weeks since the first Sunday of 1970, which packs tighter in a shuffle."""
+    return F.call_function("div", nearest_week(ts) - _FIRST_SUNDAY, F.lit(WEEK))
+
+
+def week_of_number(number: ColumnOrName) -> Column:
+    """The `nearest_week` that a `week_number` stands for."""
+    return as_column(number) * WEEK + _FIRST_SUNDAY

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import ColumnOrName, as_column, double, exprs
-from halfstar.functions.time import nearest_week
+from halfstar.functions.time import nearest_week, week_number, week_of_number
 from halfstar.models.bias import BiasModel
 from halfstar.operators.clustering import with_totals
 from halfstar.operators.coding import Codebook
 from halfstar.operators.joins import lookup, lookup_each, shuffled
-from halfstar.operators.skew import hot_keys, tasks_for
+from halfstar.operators.skew import for_summing, hot_keys, tasks_for
 from halfstar.sources.scratch import materialize, materialize_measured
 from halfstar.sources.sizes import size_in_memory
 
@@ -175,12 +175,12 @@ def add_item_totals(totals: DataFrame) -> DataFrame:
 
 
 def fit_items(ratings: DataFrame, details: DataFrame | None = None) -> ItemFit:
-    """Fit the mean and the film effects in one pass over on-scale ratings.
+    """Fit the mean and the film effects from one sum per film over on-scale ratings.
 
     The columns of `details`, a table with one row per film, reach every row that the fit is
     attached to, without a further join of the ratings.
     """
-    totals = item_totals(ratings)
+    totals = item_totals(for_summing(ratings, ratings.count()))
     return ItemFit.of_totals(totals if details is None else totals.join(details, "item_id", "left"))
 
 
@@ -236,8 +236,8 @@ def residual_cells(
 
     Weeks and genres are not crossed: a task would leave a cell for every few of its ratings.
     """
-    dated = ratings.withColumn("week", nearest_week())
-    return fit_users_and_cells(dated, fit, settings, ["week", *keys], ["genres", *keys])
+    dated, week = ratings.withColumn("_week", week_number()), week_of_number("_week").alias("week")
+    return fit_users_and_cells(dated, fit, settings, [week, *keys], ["genres", *keys])
 
 
 def fit_week_and_genres(
@@ -251,9 +251,10 @@ def fit_week_and_genres(
     means = exprs("sum(total) / sum(n) AS estimate", "sum(n) AS n")
     weeks = materialize(by_week.groupBy("week").agg(*means))
     used = ratings.dropna(subset=["user_id", "rating"]).withColumn("week", nearest_week())
+    dated = for_summing(used.select("item_id", "week"), fit.n)
     films = fit.items.select("item_id", "genres")
     taken = (
-        lookup(used.select("item_id", "week"), weeks.selectExpr("week", "estimate AS b_t"), "week")
+        lookup(dated, weeks.selectExpr("week", "estimate AS b_t"), "week")
         .groupBy("item_id")
         .agg(F.expr("-sum(b_t) AS total"))
         .join(shuffled(films, size_in_memory(films)), "item_id")

@@ -8,7 +8,7 @@ import pytest
 from halfstar.functions.columns import double
 from halfstar.functions.films import genre_pieces, genre_tags, release_year
 from halfstar.functions.ratings import on_scale, rating_type, unusable
-from halfstar.functions.time import instant, nearest_week, utc_year
+from halfstar.functions.time import instant, nearest_week, utc_year, week_number, week_of_number
 from halfstar.sources.local import local_table
 from tests.comparison import rows_of
 
@@ -81,3 +81,11 @@ def test_unusable_is_the_complement_of_on_scale(check):
 def test_doubles_survive_sql_exactly(spark):
     values = [0.1 + 0.2, -1e-300, 2.5, 1e22, None]
     assert list(spark.range(1).selectExpr(*map(double, values)).first()) == values
+
+
+def test_a_week_number_gives_back_its_week_at_any_time(spark):
+    hours = "id * 3600"
+    times = f"array({hours}, -{hours}, {2**63 - 1}L - {hours}, {-(2**63)}L + {hours}, NULL)"
+    rows = spark.range(400).selectExpr(f"explode({times}) AS ts")
+    weeks = rows.select(week_of_number(week_number()), nearest_week()).collect()
+    assert [found for found, _ in weeks] == [expected for _, expected in weeks]

@@ -1,5 +1,6 @@
 """Fits and merges move the ratings only a few times, even when no table can be broadcast."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import pytest
@@ -112,6 +113,18 @@ def long_tail_dir(spark, tmp_path_factory, ratings) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def small_files_dir(spark, tmp_path, ratings) -> Iterator[str]:
+    """Ratings of 500 films in 40 files, which Spark would read in a task each."""
+    rated = ratings.selectExpr("* EXCEPT (item_id)", "pmod(xxhash64(rating_id, 4), 500) AS item_id")
+    films = spark.range(500).selectExpr("id AS item_id", "'Film' AS title", "'Drama' AS genres")
+    for name, rows in {"ratings": rated.repartition(40), "movies": films}.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    yield str(tmp_path)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(autouse=True)
 def many_users_and_films(spark, monkeypatch):
     """Only tables as short as those of weeks and genres may be broadcast."""
@@ -230,3 +243,10 @@ def test_a_joint_fit_shuffles_the_ratings_twice_however_long_it_takes(spark, rat
     with recorded_stages(spark) as stages:
         joint.fit_jointly(ratings, tolerance=1e-6)
     assert times_shuffled(stages) < 2.5
+
+
+def test_small_files_do_not_multiply_the_sums_per_film(spark, small_files_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    with recorded_stages(spark) as stages:
+        assert modelling.fit_bias_model(spark, small_files_dir).collect()
+    assert times_shuffled(stages) < 1.4
