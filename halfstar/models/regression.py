@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double, exprs
 from halfstar.functions.films import genre_tags
-from halfstar.functions.metrics import rmse
 from halfstar.models.bias import TERMS, BiasModel
 from halfstar.models.fitting import item_totals
 from halfstar.operators.joins import lookup
+from halfstar.sources.local import local_table
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 TAG_PENALTY = 5.0
@@ -139,24 +139,39 @@ def learn_effect_weights(
 
     One row: `intercept`, a weight per effect, and the validation errors with unit and with learned
     weights. A lacking effect is 0. Of equally good solutions, the smallest is taken.
+
+    Both sets meet the model in one pass, so its tables are moved once. Their sums are kept apart:
+    those of `test` give the weights, and those of `validation` the error of any weights.
     """
     features = ["1D", *(f"coalesce({term.column}, 0)" for term in TERMS.values())]
-    weights = _least_squares(model.with_terms(test, movies), features, "rating - mu")
-    names = ["intercept", *(f"w_{name}" for name in TERMS)]
-    learned = " + ".join(f"{double(w)} * {x}" for w, x in zip(weights, features, strict=True))
-    return model.with_terms(validation, movies).selectExpr(
-        *[f"{double(weight)} AS {name}" for weight, name in zip(weights, names, strict=True)],
-        "count(*) AS n",
-        f"{rmse(' - '.join(['rating', 'mu', *features[1:]]))} AS rmse_unit",
-        f"{rmse(f'rating - mu - ({learned})')} AS rmse_learned",
+    both = test.withColumn("_is_test", F.lit(True)).unionByName(
+        validation.withColumn("_is_test", F.lit(False)), allowMissingColumns=True
     )
+    sums = _products(model.with_terms(both, movies), "_is_test", [*features, "(rating - mu)"])
+    weights, checked = _least_squares(sums[True]), sums[False]
+    errors = [_error(checked, chosen) for chosen in ([0.0] + [1.0] * len(TERMS), weights)]
+    fields = ", ".join(f"w_{name} double" for name in TERMS)
+    schema = f"intercept double, {fields}, n bigint, rmse_unit double, rmse_learned double"
+    return local_table(test.sparkSession, [(*weights, int(checked[0, 0]), *errors)], schema)
 
 
-def _least_squares(rows: DataFrame, features: list[str], target: str) -> list[float]:
-    columns = [*features, f"({target})"]
+def _products(rows: DataFrame, flag: str, columns: list[str]) -> dict[bool, np.ndarray]:
+    """For either value of `flag`, the sums of the products of every two `columns`."""
     cells = list(combinations_with_replacement(range(len(columns)), 2))
-    sums = rows.selectExpr(*[f"coalesce(sum({columns[i]} * {columns[j]}), 0)" for i, j in cells])
-    products = np.zeros((len(columns), len(columns)))
-    for (i, j), total in zip(cells, sums.first(), strict=True):
-        products[i, j] = products[j, i] = total
+    sums = exprs(*[f"coalesce(sum({columns[i]} * {columns[j]}), 0)" for i, j in cells])
+    products = {value: np.zeros((len(columns), len(columns))) for value in (True, False)}
+    for value, *totals in rows.groupBy(flag).agg(*sums).collect():
+        for (i, j), total in zip(cells, totals, strict=True):
+            products[value][i, j] = products[value][j, i] = total
+    return products
+
+
+def _least_squares(products: np.ndarray) -> list[float]:
+    """The weights by which the other columns of `products` best predict the last."""
     return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=_RANK_TOLERANCE)[0].tolist()
+
+
+def _error(products: np.ndarray, weights: list[float]) -> float | None:
+    """The root mean squared error of that prediction. The first column is the constant 1."""
+    n, missed = products[0, 0], np.array([*weights, -1.0])
+    return float(np.sqrt(max(missed @ products @ missed, 0.0) / n)) if n else None

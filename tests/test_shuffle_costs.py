@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from halfstar.analysis.genres import genre_year_trends
-from halfstar.models import extensions, fitting, joint
+from halfstar.models import extensions, fitting, joint, regression
 from halfstar.operators import skew, splits
 from halfstar.plans import merge
 from halfstar.queries import evaluation, modelling
@@ -250,3 +250,17 @@ def test_small_files_do_not_multiply_the_sums_per_film(spark, small_files_dir):
     with recorded_stages(spark) as stages:
         assert modelling.fit_bias_model(spark, small_files_dir).collect()
     assert times_shuffled(stages) < 1.4
+
+
+def test_learning_weights_moves_the_user_effects_once(spark, ratings, movies):
+    rows = ratings.withColumn("user_id", ratings.rating_id)
+    model = fitting.fit_full_model(rows, movies, fitting.SHRUNK)
+    test, validation = ratings.where("rating_id < 200"), ratings.where("rating_id % 200 = 1")
+    with recorded_stages(spark) as stages:
+        found = regression.learn_effect_weights(model, test, validation, movies).first()
+    assert times_shuffled(stages) < 1.5
+    terms = zip(found[:5], ("1", "b_i", "b_u", "b_t", "b_g"), strict=True)
+    learned = " + ".join(f"double('{weight}') * {term}" for weight, term in terms)
+    errors = [f"sqrt(avg(pow(rating - ({pred}), 2)))" for pred in ("pred", f"mu + {learned}")]
+    expected = model.predict(validation, movies).selectExpr("count(*)", *errors).first()
+    assert found[5:] == pytest.approx(tuple(expected), abs=1e-9)
