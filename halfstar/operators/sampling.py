@@ -20,7 +20,7 @@ MAX_PREFIXES = 2**22
 BAND_DEVIATIONS = 6
 
 _DIGEST_LENGTH = 32
-_TICKET_LENGTH = 4
+_TICKET_LENGTH = 2
 _LAST_DIGEST = 16**_DIGEST_LENGTH - 1
 _LAST_ID = 2**63 - 1
 
@@ -31,7 +31,7 @@ def digest(salt: str) -> str:
 
 
 def ticket(salt: str) -> str:
-    """SQL for the first two bytes of `digest`, which are cheap to store and settle most rows."""
+    """SQL for the first byte of `digest`, which is cheap to store and settles nearly every row."""
     return f"CAST(conv(left({digest(salt)}, {_TICKET_LENGTH}), 16, 10) AS int)"
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 
 class Stage(NamedTuple):
-    """The tasks of one stage, what they wrote to and read from shuffles, and sent back."""
+    """The tasks of one stage, what they wrote to and read from shuffles, sent back and stored."""
 
     tasks: int
     rows_written: int
     bytes_written: int
     rows_read: int
     bytes_returned: int
+    bytes_stored: int
 
 
 @contextmanager
@@ -32,4 +33,5 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
             run = context.statusStore().lastStageAttempt(number)
             written = run.shuffleWriteRecords(), run.shuffleWriteBytes()
             read, returned = run.shuffleReadRecords(), run.resultSize()
-            stages.append(Stage(run.numCompleteTasks(), *written, read, returned))
+            tasks, stored = run.numCompleteTasks(), run.outputBytes()
+            stages.append(Stage(tasks, *written, read, returned, stored))

@@ -264,3 +264,10 @@ def test_learning_weights_moves_the_user_effects_once(spark, ratings, movies):
     errors = [f"sqrt(avg(pow(rating - ({pred}), 2)))" for pred in ("pred", f"mu + {learned}")]
     expected = model.predict(validation, movies).selectExpr("count(*)", *errors).first()
     assert found[5:] == pytest.approx(tuple(expected), abs=1e-9)
+
+
+def test_choosing_the_best_model_stores_little_beside_the_ratings(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    with recorded_stages(spark) as stages:
+        assert evaluation.best_model(spark, data_dir).collect()
+    assert sum(stage.bytes_stored for stage in stages) < 7.5 * N_RATINGS
