@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double
 from halfstar.functions.metrics import error_summary
-from halfstar.functions.time import nearest_week
+from halfstar.functions.time import week_number, week_of_number
 from halfstar.models.bias import BiasModel, effect_lookups
 from halfstar.models.fitting import (
     PLAIN,
@@ -67,9 +67,10 @@ class Ladder(NamedTuple):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with a known film and user, with each step's prediction in `pred_<step>`."""
-        known = self.fit.attach(rows.withColumn("week", nearest_week()))
+        known = self.fit.attach(rows.withColumn("week", week_number()))
+        dated = known.withColumn("week", week_of_number("week"))
         steps = ladder_steps(self.fit, self.penalties)
-        return lookup_each(known, effect_lookups(self.context)).selectExpr(
+        return lookup_each(dated, effect_lookups(self.context)).selectExpr(
             *rows.columns, *[f"{step.prediction} AS pred_{i}" for i, step in steps.items()]
         )
 

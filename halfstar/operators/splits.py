@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import fits_broadcast, lookup_each, union_all
 from halfstar.operators.sampling import stratified_draw, ticket
+from halfstar.operators.skew import for_summing
 from halfstar.sources.scratch import materialize
 
 # The share of all ratings kept for final validation, and the share of the rest kept for testing.
@@ -142,7 +143,8 @@ def _hand_back_unseen(drawn: DataFrame) -> HoldoutSplit:
 def _held_rows(drawn: DataFrame) -> DataFrame:
     """The held rows, with `known`: whether their user and their film each have an undrawn row."""
     unseen = materialize(
-        drawn.groupingSets([["user_id"], ["item_id"]], "user_id", "item_id")
+        for_summing(drawn, drawn.count(), keys_per_row=2)
+        .groupingSets([["user_id"], ["item_id"]], "user_id", "item_id")
         .agg(F.bool_and("held").alias("unseen"))
         .where("unseen")
     )

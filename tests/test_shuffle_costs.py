@@ -271,3 +271,10 @@ def test_choosing_the_best_model_stores_little_beside_the_ratings(spark, data_di
     with recorded_stages(spark) as stages:
         assert evaluation.best_model(spark, data_dir).collect()
     assert sum(stage.bytes_stored for stage in stages) < 7.5 * N_RATINGS
+
+
+def test_small_files_do_not_multiply_the_search_for_unseen_keys(spark, small_files_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    with recorded_stages(spark) as stages:
+        assert evaluation.model_leaderboard(spark, small_files_dir).collect()
+    assert times_shuffled(stages) < 1.25
