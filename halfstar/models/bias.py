@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import double
-from halfstar.functions.time import nearest_week
+from halfstar.functions.time import week_number, week_of_number
 from halfstar.operators.coding import Codebook
 from halfstar.operators.joins import lookup_each, union_all
 from halfstar.sources.local import local_table
@@ -64,7 +64,7 @@ class BiasModel:
         A week effect needs `ts` in the rows. A genres effect needs `genres`, or else `movies`.
         """
         if "week" in self.effects:
-            rows = rows.withColumn("week", nearest_week())
+            rows = rows.withColumn("week", week_number())
         tables = effect_lookups(self.effects)
         if movies is not None:
             # The genres travel with the film effect, as a code, so rows are joined by film once.
@@ -74,6 +74,8 @@ class BiasModel:
             tables["item_id"] = codebook.encode(films.join(genres, "item_id", "full"))
             by_id = {key: tables.pop(key) for key in ("item_id", "user_id") if key in tables}
             rows = codebook.decode(lookup_each(rows, by_id, counts={"item_id": "_n"}).drop("_n"))
+        if "week" in self.effects:
+            rows = rows.withColumn("week", week_of_number("week"))
         return lookup_each(rows, tables).withColumn("mu", F.expr(double(self.mu)))
 
     def predict(

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import fits_broadcast, lookup_each, union_all
+from halfstar.operators.joins import fits_broadcast, sparse_lookup_each, union_all
 from halfstar.operators.sampling import stratified_draw, ticket
 from halfstar.operators.skew import for_summing
 from halfstar.sources.scratch import materialize
@@ -156,7 +156,7 @@ def _held_rows(drawn: DataFrame) -> DataFrame:
         # Stored apart, each list is judged by its own size, and the shorter may still be broadcast.
         flags = {key: materialize(table) for key, table in flags.items()}
     return materialize(
-        lookup_each(drawn.where("held"), flags).selectExpr(
+        sparse_lookup_each(drawn.where("held"), flags).selectExpr(
             "* EXCEPT (held, unseen_user_id, unseen_item_id)",
             "unseen_user_id IS NULL AND unseen_item_id IS NULL AS known",
         )

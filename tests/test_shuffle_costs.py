@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.analysis.genres import genre_year_trends
 from halfstar.models import extensions, fitting, joint, regression
-from halfstar.operators import skew, splits
+from halfstar.operators import joins, skew, splits
 from halfstar.plans import merge
 from halfstar.queries import evaluation, modelling
 from halfstar.sources.scratch import materialize
@@ -278,3 +278,25 @@ def test_small_files_do_not_multiply_the_search_for_unseen_keys(spark, small_fil
     with recorded_stages(spark) as stages:
         assert evaluation.model_leaderboard(spark, small_files_dir).collect()
     assert times_shuffled(stages) < 1.25
+
+
+def test_held_rows_of_known_users_stay_in_place(spark, ratings):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    user = "if(rating_id % 10 = 1, 1000 + rating_id, user_id) AS user_id"
+    rows = ratings.selectExpr("* EXCEPT (user_id)", user)
+    split = splits.nested_split(rows, test_share=Fraction(1, 2))
+    with recorded_stages(spark) as stages:
+        test = split.test
+    assert times_shuffled(stages) < 0.4
+    known = split.held_out.join(split.train, "user_id", "semi").join(split.train, "item_id", "semi")
+    assert_same_rows(test.select("rating_id"), known.select("rating_id"))
+
+
+def test_a_sparse_lookup_equals_a_plain_one(spark, ratings):
+    rows = ratings.where("rating_id < 2000").selectExpr("nullif(user_id, 3) AS user_id", "item_id")
+    tables = {
+        "user_id": spark.range(-90, 200, 3).selectExpr("int(id) AS user_id", "id AS of_user"),
+        "item_id": spark.range(0, 900, 7).selectExpr("id AS item_id", "id AS of_film"),
+    }
+    assert not any(map(joins.fits_broadcast, tables.values()))
+    assert_same_rows(joins.sparse_lookup_each(rows, tables), joins.lookup_each(rows, tables))
